@@ -23,6 +23,7 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -62,7 +63,7 @@ def _compile(v: Column, flt: Any) -> Column:
         cond = _kind(v).startswith("ARRAY")
         elements = F.try_variant_get(v, "$", "array<variant>")
         for sub in flt:
-            cond = cond & F.exists(elements, lambda e, sub=sub: _compile(e, sub))
+            cond = cond & F.exists(elements, _element_test(sub))
         return cond
     if flt is None:
         return F.is_variant_null(v)
@@ -75,6 +76,13 @@ def _compile(v: Column, flt: Any) -> Column:
     raise TypeError(f"not a JSON value: {flt!r}")
 
 
+def _element_test(flt: Any):
+    def test(e: Column) -> Column:
+        return _compile(e, flt)
+
+    return test
+
+
 def contains_filter(doc: Column | str, flt: dict | str) -> Column:
     """Predicate: the JSON text in ``doc`` contains the filter document ``flt``.
 
@@ -134,7 +142,7 @@ def text_contains(doc_text: str | None, flt: Any) -> bool:
     return document_contains(doc, flt)
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def contains_udf(docs: pd.Series, filters: pd.Series) -> pd.Series:
     """Row-wise containment where both document and filter are JSON text columns.
 

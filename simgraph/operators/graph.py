@@ -32,7 +32,9 @@ from simgraph.operators.dedupe import distinct_copies, keep_first
 VERTEX_COLUMNS = ["id", "label", "name", "description", "type"]
 EDGE_COLUMNS = ["id", "src", "dst", "label", "props"]
 ENTITY_COLUMNS = ["id", "name", "description", "type"]
-EMPTY_PROPS = F.create_map().cast("map<string,string>")
+def empty_props():
+    """An empty map<string,string> literal."""
+    return F.create_map().cast("map<string,string>")
 
 
 @dataclass
@@ -125,7 +127,7 @@ def assign_types(memberships: DataFrame, entity_ids: DataFrame, type_names: Data
             F.col("entity_id").alias("src"),
             type_vertex_id("type_name").alias("dst"),
             F.lit(HAS_TYPE).alias("label"),
-            EMPTY_PROPS.alias("props"),
+            empty_props().alias("props"),
         )
     )
     reason = F.when(F.col("_ent").isNull(), F.lit("unknown entity")).otherwise(F.lit("unknown type"))
