@@ -188,13 +188,13 @@ def jaccard(edges: DataFrame, pairs: DataFrame, depth: int = 1, labels: list[str
     )
     small_a = sized.filter(F.col("na") <= F.col("nb"))
     small_b = sized.filter(F.col("na") > F.col("nb"))
-    na_ = n.select(F.col("seed").alias("s1"), F.col("neighbor"))
-    nb_ = n.select(F.col("seed").alias("s2"), F.col("neighbor"))
-    inter_a = small_a.join(na_, F.col("a") == F.col("s1")).join(
-        nb_, (F.col("b") == F.col("s2")) & (na_["neighbor"] == nb_["neighbor"]), "left_semi"
+    mine = n.select(F.col("seed").alias("s1"), F.col("neighbor").alias("n1"))
+    other = n.select(F.col("seed").alias("s2"), F.col("neighbor").alias("n2"))
+    inter_a = small_a.join(mine, F.col("a") == F.col("s1")).join(
+        other, (F.col("b") == F.col("s2")) & (F.col("n1") == F.col("n2")), "left_semi"
     )
-    inter_b = small_b.join(na_, F.col("b") == F.col("s1")).join(
-        nb_, (F.col("a") == F.col("s2")) & (na_["neighbor"] == nb_["neighbor"]), "left_semi"
+    inter_b = small_b.join(mine, F.col("b") == F.col("s1")).join(
+        other, (F.col("a") == F.col("s2")) & (F.col("n1") == F.col("n2")), "left_semi"
     )
     inter = inter_a.select("a", "b").unionByName(inter_b.select("a", "b")).groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("i")
@@ -302,6 +302,7 @@ def shortest_closed_trails(edges: DataFrame, seeds: DataFrame, max_depth: int =
         .select("seed", "length", "v", F.array("v").alias("nodes"), F.array().cast("array<string>").alias("edge_ids"))
     )
     dist = state.select("seed", F.col("v").alias("u"), F.col("dist").alias("du"))
+    closed = []
     for d in range(1, max_depth + 1):
         frontier = (
             frontier.filter(F.col("length") >= d)
@@ -318,8 +319,11 @@ def shortest_closed_trails(edges: DataFrame, seeds: DataFrame, max_depth: int =
             )
         )
         frontier = cut_lineage(frontier)
-    closed = frontier.filter(F.col("v") == F.col("seed"))
-    best = closed.groupBy("seed", "length").agg(F.min(F.struct("nodes", "edge_ids")).alias("_p"))
+        closed.append(frontier.filter((F.col("v") == F.col("seed")) & (F.col("length") == d)))
+    done = closed[0]
+    for c in closed[1:]:
+        done = done.unionByName(c)
+    best = done.groupBy("seed", "length").agg(F.min(F.struct("nodes", "edge_ids")).alias("_p"))
     return best.select(
         F.col("seed").alias("start_id"), F.col("seed").alias("end_id"), "_p.nodes", "_p.edge_ids", F.col("length").cast("int")
     )
