@@ -257,10 +257,13 @@ def trails(
     depth: int,
     direction: str = "both",
     labels: list[str] | None = None,
+    entities_only: bool = True,
 ) -> DataFrame:
     """Every trail of 1..depth edges from each seed: (seed, nodes, edge_ids, length).
 
-    Output grows exponentially with depth around hubs; restrict labels first.
+    Trails may pass through type vertices; with ``entities_only`` only trails ending at
+    an entity are returned.  Output grows exponentially with depth around hubs;
+    restrict labels first.
     """
     adj = cut_lineage(directed_adjacency(edges, direction, labels))
     frontier = seeds.select("seed").distinct().select(
@@ -283,6 +286,8 @@ def trails(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    if entities_only:
+        out = out.filter(is_entity("v"))
     return out.select("seed", "nodes", "edge_ids", F.col("length").cast("int"))
 
 

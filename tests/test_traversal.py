@@ -133,7 +133,12 @@ def test_trails_match_enumeration(spark, direction):
         e = spark.createDataFrame(edges, EDGE_SCHEMA)
         seeds = spark.createDataFrame([(v,) for v in verts], "seed string")
         got = sorted((r.seed, tuple(r.nodes), tuple(r.edge_ids)) for r in tr.trails(e, seeds, 3, direction, ["R", "S"]).collect())
-        want = sorted((s, nodes, ids) for s in verts for nodes, ids in all_trails(edges, s, 3, direction, ["R", "S"]))
+        want = sorted(
+            (s, nodes, ids)
+            for s in verts
+            for nodes, ids in all_trails(edges, s, 3, direction, ["R", "S"])
+            if not nodes[-1].startswith("type:")
+        )
         assert got == want
 
 
@@ -170,6 +175,6 @@ def test_jaccard_demo(spark):
     assert n3 == {"acme", "alice", "bob"}
     counts = {}
     for direction in ("both", "out", "in"):
-        t = tr.trails(e.filter(F.col("label") != "HAS_TYPE"), seeds, 3, direction)
+        t = tr.trails(e, seeds, 3, direction)
         counts[direction] = [t.filter(F.col("length") <= d).count() for d in (1, 2, 3)]
     assert counts == {"both": [2, 5, 10], "out": [2, 3, 3], "in": [0, 0, 0]}
