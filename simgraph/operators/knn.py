@@ -124,17 +124,35 @@ class _TopK:
         ids = np.array(batch.column(names.index("id")).to_pylist(), dtype=object)
         cmat, ok = _list_matrix(batch.column(names.index("embedding")), q.dim)
         cnorm = np.sqrt(np.einsum("ij,ij->i", cmat, cmat))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            scores = 1.0 - (q.mat @ cmat.T) / (q.norm[:, None] * cnorm[None, :])
+        cells = (
+            np.array(batch.column(names.index("cell")).to_pylist(), dtype=object) if "cell" in names else None
+        )
+        probing = any(p is not None for p in q.probe)
+        if probing and cells is None:
+            raise ValueError("probe cells given but candidates carry no cell column")
+        eligible = None
+        if not probing:
+            with np.errstate(divide="ignore", invalid="ignore"):
+                scores = 1.0 - (q.mat @ cmat.T) / (q.norm[:, None] * cnorm[None, :])
+        else:
+            # Score each cell's candidates only against the queries that probe it.
+            scores = np.full((len(q.ids), len(ids)), np.nan)
+            eligible = np.zeros((len(q.ids), len(ids)), dtype=bool)
+            for cell in set(cells.tolist()):
+                cj = np.nonzero(cells == cell)[0]
+                qi = np.array([i for i, p in enumerate(q.probe) if p is None or cell in p], dtype=int)
+                if len(qi) == 0:
+                    continue
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    sub = 1.0 - (q.mat[qi] @ cmat[cj].T) / (q.norm[qi][:, None] * cnorm[cj][None, :])
+                scores[np.ix_(qi, cj)] = sub
+                eligible[np.ix_(qi, cj)] = True
         scores = np.clip(scores, 0.0, 2.0)
         bad = ~ok | ~np.isfinite(cnorm) | (cnorm == 0)
         scores[:, bad] = np.nan
         scores[q.norm == 0, :] = np.nan
 
         metadata = batch.column(names.index("metadata")).to_pylist() if "metadata" in names else None
-        cells = (
-            np.array(batch.column(names.index("cell")).to_pylist(), dtype=object) if "cell" in names else None
-        )
         docs: list | None = None
         filter_masks: dict[str, np.ndarray] = {}
         exact_cnorm: dict[int, float] = {}
@@ -146,10 +164,8 @@ class _TopK:
             mask = np.ones(len(ids), dtype=bool)
             if q.exclude[i] is not None:
                 mask &= ids != q.exclude[i]
-            if q.probe[i] is not None:
-                if cells is None:
-                    raise ValueError("probe cells given but candidates carry no cell column")
-                mask &= np.array([c in q.probe[i] for c in cells], dtype=bool)
+            if eligible is not None:
+                mask &= eligible[i]
             if q.filters[i] is not None:
                 key = q.filters[i]
                 if key not in filter_masks:
