@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 # A decimal number in plain or exponent form, as accepted inside vector text.
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-# Vector text: '[' numbers separated by commas ']', spaces around numbers ignored.
-VECTOR_TEXT_PATTERN = (
-    r"^\[\s*(?:" + NUMBER_PATTERN + r"\s*(?:,\s*" + NUMBER_PATTERN + r"\s*)*)?\]$"
-)
+# One element of vector text: a number with optional surrounding whitespace.
+ELEMENT_PATTERN = r"^\s*" + NUMBER_PATTERN + r"\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,17 +46,20 @@ def parse_vector_text(text: Column | str) -> Column:
     """Parse '[a, b, ...]' text into ``array<float>``; null when the text is malformed.
 
     '[]' gives an empty array.  Numbers are decimal or exponent form; words such as
-    NaN or inf are not numbers.
+    NaN or inf are not numbers.  Each element is checked on its own, so long vectors
+    never meet a deeply nested pattern.
     """
     t = _col(text)
-    body = F.regexp_replace(t, r"[\[\]\s]", "")
-    parts = F.transform(F.split(body, ","), lambda x: x.cast("float"))
-    empty = F.regexp_replace(t, r"\s", "") == "[]"
+    bracketed = t.startswith("[") & t.endswith("]") & (F.length(t) >= 2)
+    inner = F.substring(t, F.lit(2), F.length(t) - 2)
+    parts = F.split(inner, ",")
+    empty = F.regexp_replace(inner, r"\s", "") == ""
+    numbers = F.forall(parts, lambda x: x.rlike(ELEMENT_PATTERN))
+    values = F.transform(parts, lambda x: F.regexp_replace(x, r"\s", "").cast("float"))
     return (
-        F.when(t.isNull(), F.lit(None))
-        .when(~t.rlike(VECTOR_TEXT_PATTERN), F.lit(None))
+        F.when(t.isNull() | ~bracketed, F.lit(None))
         .when(empty, F.array().cast("array<float>"))
-        .otherwise(parts)
+        .when(numbers, values)
     )
 
 
