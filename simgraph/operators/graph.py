@@ -28,6 +28,7 @@ from simgraph.functions.ids import (
     type_vertex_id,
 )
 from simgraph.operators.dedupe import distinct_copies, keep_first
+from simgraph.sources.tables import cut_lineage
 
 VERTEX_COLUMNS = ["id", "label", "name", "description", "type"]
 EDGE_COLUMNS = ["id", "src", "dst", "label", "props"]
@@ -176,6 +177,7 @@ def accept_relationships(relationships: DataFrame, entity_ids: DataFrame) -> tup
 def load_graph(entities: DataFrame, kg_types: DataFrame, memberships: DataFrame, relationships: DataFrame) -> GraphLoad:
     """Validate raw requests into a graph (see the module docstring)."""
     kept, entity_rejects = keep_entities(entities)
+    kept = cut_lineage(kept)
     names = declared_types(kg_types)
     has_type, membership_rejects = assign_types(memberships, kept, names)
     rels, relationship_rejects, _ = accept_relationships(relationships, kept)

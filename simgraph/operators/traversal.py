@@ -22,14 +22,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simgraph.functions.ids import TYPE_PREFIX
-from simgraph.sources.tables import shared_dir
+from simgraph.sources.tables import cut_lineage as checkpoint_shared
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder when the session has one."""
-    if shared_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+SHALLOW_HOPS = 2
+"""Plans up to this many hops deep keep their lineage; deeper hops are checkpointed."""
+
+
+def cut_lineage(df: DataFrame, hop: int | None = None) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder when the session has one.
+
+    With ``hop`` given, only hops beyond :data:`SHALLOW_HOPS` are checkpointed: short
+    plans are cheaper to recompute than to write out.
+    """
+    if hop is not None and hop <= SHALLOW_HOPS:
+        return df
+    return checkpoint_shared(df)
 
 
 def adjacency(edges: DataFrame, labels: list[str] | None = None) -> DataFrame:
@@ -70,7 +78,7 @@ def bfs(adj: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
         F.lit(None).cast("string").alias("branch"),
         F.lit(None).cast("string").alias("peid"),
     )
-    visited = cut_lineage(start)
+    visited = start
     frontier = visited
     for d in range(1, depth + 1):
         step = frontier.select("seed", "v", "branch").join(adj, "v").select(
@@ -83,8 +91,8 @@ def bfs(adj: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
         frontier = step.groupBy("seed", "v").agg(F.min(F.struct("branch", "peid")).alias("_p")).select(
             "seed", "v", F.lit(d).alias("dist"), F.col("_p.branch").alias("branch"), F.col("_p.peid").alias("peid")
         )
-        frontier = cut_lineage(frontier)
-        visited = cut_lineage(visited.unionByName(frontier))
+        frontier = cut_lineage(frontier, d)
+        visited = cut_lineage(visited.unionByName(frontier), d)
     return visited
 
 
@@ -132,7 +140,7 @@ def neighbors(edges: DataFrame, seeds: DataFrame, depth: int = 1, labels: list[s
     Trails may pass through type vertices; only entities are returned.  The seed is its
     own neighbour when it lies on a closed trail of at most ``depth`` edges.
     """
-    adj = cut_lineage(adjacency(edges, labels))
+    adj = cut_lineage(adjacency(edges, labels), depth)
     state = bfs(adj, seeds, depth)
     others = state.filter((F.col("dist") >= 1) & is_entity("v")).select("seed", F.col("v").alias("neighbor"))
     selves = seeds_on_closed_trails(adj, state, depth).select("seed", F.col("seed").alias("neighbor"))
@@ -213,15 +221,15 @@ def shortest_paths(edges: DataFrame, pairs: DataFrame, max_depth: int = 5) -> Da
     closed trail is returned (see :func:`shortest_closed_trails`).  No trail within
     ``max_depth``: no row.
     """
-    adj = cut_lineage(adjacency(edges))
-    p = pairs.select("start_id", "end_id").distinct()
+    adj = cut_lineage(adjacency(edges), max_depth)
+    p = cut_lineage(pairs.select("start_id", "end_id").distinct(), max_depth)
     open_pairs = p.filter(F.col("start_id") != F.col("end_id"))
     starts = open_pairs.select(F.col("start_id").alias("seed")).distinct()
     state = starts.select(
         "seed", F.col("seed").alias("v"), F.array("seed").alias("nodes"), F.array().cast("array<string>").alias("edge_ids")
     )
-    visited = cut_lineage(state.select("seed", "v"))
-    frontier = cut_lineage(state)
+    visited = state.select("seed", "v")
+    frontier = state
     found = []
     targets = open_pairs.select(F.col("start_id").alias("seed"), F.col("end_id").alias("v"))
     pending = targets
@@ -236,11 +244,11 @@ def shortest_paths(edges: DataFrame, pairs: DataFrame, max_depth: int = 5) -> Da
         frontier = step.groupBy("seed", "v").agg(F.min(F.struct("nodes", "edge_ids")).alias("_p")).select(
             "seed", "v", "_p.nodes", "_p.edge_ids"
         )
-        frontier = cut_lineage(frontier)
+        frontier = cut_lineage(frontier, d)
         hit = frontier.join(pending, ["seed", "v"], "left_semi")
         found.append(hit.withColumn("length", F.lit(d)))
-        pending = cut_lineage(pending.join(hit.select("seed", "v"), ["seed", "v"], "left_anti"))
-        visited = cut_lineage(visited.unionByName(frontier.select("seed", "v")))
+        pending = cut_lineage(pending.join(hit.select("seed", "v"), ["seed", "v"], "left_anti"), d)
+        visited = cut_lineage(visited.unionByName(frontier.select("seed", "v")), d)
     out = found[0] if found else None
     for f in found[1:]:
         out = out.unionByName(f)
@@ -248,6 +256,8 @@ def shortest_paths(edges: DataFrame, pairs: DataFrame, max_depth: int = 5) -> Da
         F.col("seed").alias("start_id"), F.col("v").alias("end_id"), "nodes", "edge_ids", F.col("length").cast("int")
     )
     closed = p.filter(F.col("start_id") == F.col("end_id"))
+    if closed.isEmpty():
+        return result
     return result.unionByName(shortest_closed_trails(edges, closed.select(F.col("start_id").alias("seed")), max_depth))
 
 
@@ -265,7 +275,7 @@ def trails(
     an entity are returned.  Output grows exponentially with depth around hubs;
     restrict labels first.
     """
-    adj = cut_lineage(directed_adjacency(edges, direction, labels))
+    adj = cut_lineage(directed_adjacency(edges, direction, labels), depth)
     frontier = seeds.select("seed").distinct().select(
         "seed", F.col("seed").alias("v"), F.array("seed").alias("nodes"), F.array().cast("array<string>").alias("edge_ids")
     )
@@ -281,7 +291,7 @@ def trails(
                 F.concat("edge_ids", F.array("eid")).alias("edge_ids"),
             )
         )
-        frontier = cut_lineage(frontier)
+        frontier = cut_lineage(frontier, d)
         parts.append(frontier.withColumn("length", F.lit(d)))
     out = parts[0]
     for p in parts[1:]:
@@ -298,9 +308,9 @@ def shortest_closed_trails(edges: DataFrame, seeds: DataFrame, max_depth: int =
     edges only, keeping at hop d just vertices within L - d of the seed, and the
     smallest (nodes, edge_ids) that returns to the seed is kept.
     """
-    adj = cut_lineage(adjacency(edges))
-    state = cut_lineage(bfs(adj, seeds, max_depth))
-    lengths = cut_lineage(closed_trail_lengths(adj, state, max_depth))
+    adj = cut_lineage(adjacency(edges), max_depth)
+    state = cut_lineage(bfs(adj, seeds, max_depth), max_depth)
+    lengths = cut_lineage(closed_trail_lengths(adj, state, max_depth), max_depth)
     frontier = (
         state.filter(F.col("dist") == 0)
         .join(lengths, "seed")
@@ -323,7 +333,7 @@ def shortest_closed_trails(edges: DataFrame, seeds: DataFrame, max_depth: int =
                 F.concat("edge_ids", F.array("eid")).alias("edge_ids"),
             )
         )
-        frontier = cut_lineage(frontier)
+        frontier = cut_lineage(frontier, d)
         closed.append(frontier.filter((F.col("v") == F.col("seed")) & (F.col("length") == d)))
     done = closed[0]
     for c in closed[1:]:
@@ -337,7 +347,7 @@ def shortest_closed_trails(edges: DataFrame, seeds: DataFrame, max_depth: int =
 def subgraph(edges: DataFrame, centres: DataFrame, depth: int) -> DataFrame:
     """(center, kind, id): vertices within ``depth`` of each centre and the edges with
     an endpoint closer than ``depth``.  Centres without edges give nothing."""
-    adj = cut_lineage(adjacency(edges))
+    adj = cut_lineage(adjacency(edges), depth)
     state = bfs(adj, centres.select(F.col("center").alias("seed")), depth)
     has_edges = adj.select(F.col("v").alias("seed")).distinct()
     state = state.join(has_edges, "seed", "left_semi")

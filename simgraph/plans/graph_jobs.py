@@ -27,23 +27,33 @@ from simgraph.operators.graph import (
     load_graph,
     type_vertices,
 )
+from simgraph.operators.traversal import cut_lineage
 from simgraph.sources.tables import output_dir, read_table, write_table
 
 
-def load_raw_graph(spark: SparkSession, root: str) -> GraphLoad:
-    """Validate the raw request tables under ``root`` into a graph."""
+def load_raw_graph(spark: SparkSession, root: str, materialize: bool = True) -> GraphLoad:
+    """Validate the raw request tables under ``root`` into a graph.
+
+    With ``materialize`` the vertex and edge tables are checkpointed once, so the
+    queries that read them several times do not rebuild them.
+    """
     names = ("entities", "kg_types", "memberships", "relationships")
-    return load_graph(*(read_table(spark, root, n) for n in names))
+    loaded = load_graph(*(read_table(spark, root, n) for n in names))
+    if materialize:
+        loaded.graph = Graph(cut_lineage(loaded.graph.vertices), cut_lineage(loaded.graph.edges))
+    return loaded
 
 
-def kept_entities(spark: SparkSession, root: str) -> DataFrame:
+def kept_entities(spark: SparkSession, root: str, materialize: bool = True) -> DataFrame:
     """Kept entity rows (id, name, description, type, ingested_at)."""
-    return keep_entities(read_table(spark, root, "entities"))[0]
+    kept = keep_entities(read_table(spark, root, "entities"))[0]
+    return cut_lineage(kept) if materialize else kept
 
 
-def accepted_edges(spark: SparkSession, root: str) -> DataFrame:
+def accepted_edges(spark: SparkSession, root: str, materialize: bool = True) -> DataFrame:
     """Accepted relationship edges (id, src, dst, label, props) between kept entities."""
-    return accept_relationships(read_table(spark, root, "relationships"), kept_entities(spark, root))[0]
+    edges = accept_relationships(read_table(spark, root, "relationships"), kept_entities(spark, root, materialize))[0]
+    return cut_lineage(edges) if materialize else edges
 
 
 def write_graph(graph: Graph, folder: str | None) -> None:
@@ -57,7 +67,7 @@ def graph_load(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     Writes ``vertices``, ``edges`` and per-input ``*_rejects`` tables.  Generated edge
     ids come from row content, so a rerun writes the same tables.
     """
-    loaded = load_raw_graph(spark, root)
+    loaded = load_raw_graph(spark, root, materialize=False)
     folder = output_dir(spark, "graph_load", out)
     if folder is None:
         return graph_elements(loaded.graph)

@@ -45,3 +45,15 @@ def write_table(df: DataFrame, folder: str | None, name: str, partition_by: list
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder when the session has one.
+
+    Used where a result feeds several consumers or ends a long chain of iterations, so
+    it is computed once and recovery after a lost executor starts from stable storage.
+    Without a shared folder the plan is returned unchanged.
+    """
+    if shared_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df
