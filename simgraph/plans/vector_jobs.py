@@ -120,3 +120,25 @@ def vector_apply_changes(spark: SparkSession, root: str, out: str | None = None,
     """Apply the whole change log in seq order; invalid rows are set aside (or raise)."""
     table, rejects = vo.apply_changes(_vectors(spark, root), read_table(spark, root, "vector_ops"), on_error=on_error)
     return _persist(spark, "vector_apply_changes", out, table, rejects)
+
+
+def dataset_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Create a dataset, save the loaded graph and vector tables into it, read them
+    back, then drop it; one row per table with rows written and read, and whether the
+    dataset still exists after the drop."""
+    from simgraph.plans.graph_jobs import load_raw_graph
+    from simgraph.sources.dataset import create_dataset, dataset_exists, drop_dataset
+
+    graph = load_raw_graph(spark, root).graph
+    vectors, _ = vo.load_vectors(_vectors(spark, root))
+    ds = create_dataset(spark, output_dir(spark, "dataset", None))
+    written = {"vertices": graph.vertices, "edges": graph.edges, "vectors": vectors}
+    counts = []
+    for table, df in written.items():
+        ds.save(table, df)
+        counts.append((table, df.count(), ds.load(table).count()))
+    drop_dataset(ds)
+    gone = not dataset_exists(spark, ds.name)
+    return spark.createDataFrame(
+        [(t, w, r, gone) for t, w, r in counts], "table string, rows_written bigint, rows_read bigint, dropped boolean"
+    )
