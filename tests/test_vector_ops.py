@@ -111,7 +111,7 @@ def test_apply_changes_equals_replay(spark, data_dir, folder):
     assert set(got) == set(want)
     for i, (e, m) in want.items():
         assert [float(np.float32(x)) for x in got[i][0]] == [float(np.float32(x)) for x in e]
-        assert json.loads(got[i][1]) == json.loads(m)
+        assert (None if got[i][1] is None else json.loads(got[i][1])) == (None if m is None else json.loads(m))
 
 
 def test_ingest_and_export_laws(spark, sf001):
