@@ -157,50 +157,62 @@ class _TopK:
         filter_masks: dict[str, np.ndarray] = {}
         exact_cnorm: dict[int, float] = {}
 
-        for i in range(len(q.ids)):
-            k = q.k[i]
-            if k is None or k <= 0:
+        nq, nc = scores.shape
+        allowed = np.ones((nq, nc), dtype=bool) if eligible is None else eligible.copy()
+        kvec = np.array([k if k is not None else 0 for k in q.k], dtype=np.int64)
+        allowed[kvec <= 0, :] = False
+        if any(x is not None for x in q.exclude):
+            where: dict[str, list[int]] = {}
+            for j, cid in enumerate(ids.tolist()):
+                where.setdefault(cid, []).append(j)
+            for i, x in enumerate(q.exclude):
+                if x is not None and x in where:
+                    allowed[i, where[x]] = False
+        for i, key in enumerate(q.filters):
+            if key is None:
                 continue
-            mask = np.ones(len(ids), dtype=bool)
-            if q.exclude[i] is not None:
-                mask &= ids != q.exclude[i]
-            if eligible is not None:
-                mask &= eligible[i]
-            if q.filters[i] is not None:
-                key = q.filters[i]
-                if key not in filter_masks:
-                    if metadata is None:
-                        raise ValueError("metadata filter given but candidates carry no metadata column")
-                    if docs is None:
-                        docs = [_parse_json(m) for m in metadata]
-                    flt = q.filter_doc(i)
-                    filter_masks[key] = np.array(
-                        [d is not _BROKEN and d is not None and document_contains(d, flt) for d in docs], dtype=bool
-                    )
-                mask &= filter_masks[key]
-            idx = np.nonzero(mask)[0]
-            if len(idx) == 0:
+            if key not in filter_masks:
+                if metadata is None:
+                    raise ValueError("metadata filter given but candidates carry no metadata column")
+                if docs is None:
+                    docs = [_parse_json(m) for m in metadata]
+                flt = q.filter_doc(i)
+                filter_masks[key] = np.array(
+                    [d is not _BROKEN and d is not None and document_contains(d, flt) for d in docs], dtype=bool
+                )
+            allowed[i] &= filter_masks[key]
+
+        # Pre-select with matrix scores for all queries at once: per query keep what is
+        # within a margin of both this batch's k-th score and the running k-th score.
+        finite = allowed & ~np.isnan(scores)
+        masked = np.where(finite, scores, np.inf)
+        kmax = int(min(max(kvec.max(initial=0), 1), nc))
+        part = np.partition(masked, kmax - 1, axis=1)[:, :kmax]
+        part.sort(axis=1)
+        thr = part[np.arange(nq), np.clip(kvec, 1, kmax) - 1]
+        running = np.array(
+            [b[k - 1][1] if k > 0 and len(b) >= k and not b[k - 1][0] else np.inf for b, k in zip(self.best, kvec)]
+        )
+        cut = np.minimum(thr, running) + _MARGIN
+        qi, cj = np.nonzero(finite & (masked <= cut[:, None]))
+        picked: dict[int, list[tuple]] = {}
+        for i, j in zip(qi.tolist(), cj.tolist()):
+            if j not in exact_cnorm:
+                exact_cnorm[j] = _exact_norm(cmat[j])
+            sc = _exact_distance(q.mat[i], q.exact_norm[i], cmat[j], exact_cnorm[j])
+            picked.setdefault(i, []).append((sc is None, sc if sc is not None else 0.0, ids[j]))
+        nulls = allowed & np.isnan(scores)
+        for i in range(nq):
+            k = int(kvec[i])
+            if k <= 0:
                 continue
-            vals = scores[i, idx]
-            fin = ~np.isnan(vals)
-            fidx, fvals = idx[fin], vals[fin]
-            if len(fidx) > k:
-                thr = np.partition(fvals, k - 1)[k - 1]
-                fidx = fidx[fvals <= thr + _MARGIN]
-            picked = []
-            for j in fidx:
-                if j not in exact_cnorm:
-                    exact_cnorm[j] = _exact_norm(cmat[j])
-                s = _exact_distance(q.mat[i], q.exact_norm[i], cmat[j], exact_cnorm[j])
-                picked.append((s is None, s if s is not None else 0.0, ids[j]))
-            if len(picked) < k:
-                nidx = idx[~fin]
-                if len(nidx):
-                    null_ids = sorted(ids[nidx].tolist())[: k - len(picked)]
-                    picked.extend((True, 0.0, x) for x in null_ids)
-            merged = self.best[i] + picked
-            merged.sort()
-            self.best[i] = merged[:k]
+            merged = self.best[i] + picked.get(i, [])
+            if sum(1 for r in merged if not r[0]) < k and nulls[i].any():
+                null_ids = sorted(ids[nulls[i]].tolist())[:k]
+                merged.extend((True, 0.0, x) for x in null_ids)
+            if len(merged) != len(self.best[i]):
+                merged.sort()
+                self.best[i] = merged[:k]
 
     def result(self) -> pa.RecordBatch:
         qid, cid, score, ks = [], [], [], []
@@ -262,10 +274,8 @@ def _candidate_columns(candidates: DataFrame, queries: DataFrame) -> list[str]:
     return cols
 
 
-def _broadcast_pass(queries: DataFrame, candidates: DataFrame, id_type: str) -> DataFrame:
-    spark = queries.sparkSession
-    table = queries.toArrow()
-    payload = spark.sparkContext.broadcast(table)
+def _broadcast_pass(table: pa.Table, candidates: DataFrame, id_type: str) -> DataFrame:
+    payload = candidates.sparkSession.sparkContext.broadcast(table)
 
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = _TopK(_Queries(payload.value, id_type))
@@ -276,11 +286,23 @@ def _broadcast_pass(queries: DataFrame, candidates: DataFrame, id_type: str) ->
     return candidates.mapInArrow(score_partition, _output_schema(id_type))
 
 
+def _bounded_collect(queries: DataFrame, max_bytes: int) -> pa.Table | None:
+    """The whole query table when it fits in ``max_bytes`` as doubles, else None.
+
+    At most one row more than the bound is ever read, so the check itself is bounded.
+    """
+    first = queries.select(F.size("query_vector").alias("d")).first()
+    dim = max(first["d"] if first is not None else 1, 1)
+    max_rows = min(max(1, max_bytes // (8 * dim)), 2**31 - 2)
+    table = queries.limit(max_rows + 1).toArrow()
+    return table if table.num_rows <= max_rows else None
+
+
 def _blocked_pass(queries: DataFrame, candidates: DataFrame, id_type: str, q_blocks: int, c_blocks: int) -> DataFrame:
-    q = queries.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(q_blocks))).withColumn(
+    q = queries.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(q_blocks)).cast("int")).withColumn(
         "_cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1)))
     )
-    c = candidates.withColumn("_cb", F.pmod(F.xxhash64("id"), F.lit(c_blocks))).withColumn(
+    c = candidates.withColumn("_cb", F.pmod(F.xxhash64("id"), F.lit(c_blocks)).cast("int")).withColumn(
         "_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))
     )
 
@@ -329,12 +351,12 @@ def nearest(
     qcols = _query_columns(queries)
     queries = queries.select(*qcols).withColumn("k", F.col("k").cast("int"))
     candidates = candidates.select(*_candidate_columns(candidates, queries))
-    if strategy == "auto":
-        stats = queries.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("query_vector")).alias("d")).first()
-        n, d = stats["n"], stats["d"] or 0
-        strategy = "broadcast" if n * max(d, 1) * 8 <= max_broadcast_bytes else "blocked"
+    table = None
+    if strategy in ("auto", "broadcast"):
+        table = _bounded_collect(queries, max_broadcast_bytes if strategy == "auto" else 2**62)
+        strategy = "broadcast" if table is not None else "blocked"
     if strategy == "broadcast":
-        hits = _broadcast_pass(queries, candidates, id_type)
+        hits = _broadcast_pass(table, candidates, id_type)
     elif strategy == "blocked":
         nq = queries.count()
         nc = candidates.count()
@@ -411,10 +433,9 @@ def within_distance(
     q = queries.select("query_id", "query_vector").withColumn("k", F.lit(0))
     c = candidates.select("id", "embedding")
     schema = T.StructType([f for f in _output_schema(id_type).fields if f.name != "k"])
-    stats = q.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("query_vector")).alias("d")).first()
-    n, d = stats["n"], stats["d"] or 0
-    if n * max(d, 1) * 8 <= max_broadcast_bytes:
-        payload = q.sparkSession.sparkContext.broadcast(q.toArrow())
+    table = _bounded_collect(q, max_broadcast_bytes)
+    if table is not None:
+        payload = q.sparkSession.sparkContext.broadcast(table)
 
         def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             acc = _Within(_Queries(payload.value, id_type), max_distance)
@@ -423,12 +444,12 @@ def within_distance(
             yield acc.result()
 
         return c.mapInArrow(score_partition, schema)
-    q_blocks = max(1, math.ceil(n / block_rows))
+    q_blocks = max(1, math.ceil(q.count() / block_rows))
     c_blocks = max(1, math.ceil(c.count() / block_rows))
-    qb = q.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(q_blocks))).withColumn(
+    qb = q.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(q_blocks)).cast("int")).withColumn(
         "_cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1)))
     )
-    cb = c.withColumn("_cb", F.pmod(F.xxhash64("id"), F.lit(c_blocks))).withColumn(
+    cb = c.withColumn("_cb", F.pmod(F.xxhash64("id"), F.lit(c_blocks)).cast("int")).withColumn(
         "_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))
     )
 

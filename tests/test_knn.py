@@ -125,3 +125,18 @@ def test_filtered_and_by_id_match_brute_force(spark, data_dir):
             f = None
         want = [] if k <= 0 else brute_force(vec, stored[r["source_id"]], k, f if isinstance(f, dict) else None, r["source_id"])
         assert [i for _, i in sorted(got.get(r["request_id"], []))] == [i for i, _ in want]
+
+
+def test_strategies_agree_on_random_data(spark):
+    rng = np.random.default_rng(5)
+    cands = [(f"c{i:03d}", rng.standard_normal(6).round(2).tolist(), "{}") for i in range(300)]
+    cands += [("dup-a", cands[0][1], "{}"), ("zero", [0.0] * 6, "{}")]
+    v = spark.createDataFrame(cands, SCHEMA)
+    q = spark.createDataFrame(
+        [(i, rng.standard_normal(6).tolist(), int(rng.integers(1, 30)), None, None) for i in range(40)], QSCHEMA
+    )
+    a = sorted(tuple(r) for r in nearest(q, v, strategy="broadcast").collect())
+    b = sorted(tuple(r) for r in nearest(q, v, strategy="blocked", block_rows=50).collect())
+    c = sorted(tuple(r) for r in nearest(q, v, max_broadcast_bytes=100, block_rows=70).collect())
+    assert a == b == c
+    assert len(a) == sum(min(r.k, len(cands)) for r in q.collect())
