@@ -207,3 +207,45 @@ def graph_schema(graph: Graph) -> DataFrame:
     v = graph.vertices.select(F.lit("vertex").alias("kind"), "label")
     e = graph.edges.select(F.lit("edge").alias("kind"), "label")
     return v.unionByName(e).unionByName(builtin).distinct()
+
+
+def add_entities(graph: Graph, requests: DataFrame) -> tuple[Graph, DataFrame]:
+    """Add entity create requests (id, name, description, type, ingested_at) to a graph.
+
+    The load rules apply to the requests; a request whose id is already a vertex is
+    rejected as 'repeat', so existing entities never change.
+    """
+    from simgraph.operators.graph import entity_vertices, keep_entities
+
+    kept, rejects = keep_entities(requests)
+    existing = graph.vertices.select("id").withColumn("_old", F.lit(True))
+    tagged = kept.join(existing, "id", "left")
+    new = tagged.filter(F.col("_old").isNull()).drop("_old")
+    clash = tagged.filter(F.col("_old").isNotNull()).drop("_old").withColumn("reason", F.lit("repeat"))
+    return Graph(graph.vertices.unionByName(entity_vertices(new)), graph.edges), rejects.unionByName(clash)
+
+
+def add_edges(graph: Graph, requests: DataFrame) -> tuple[Graph, DataFrame]:
+    """Add relationship create requests to a graph whose entities are already stored.
+
+    Both endpoints must be entities of the graph ('dangling' otherwise); an id already
+    used by an edge is rejected as 'repeat'.
+    """
+    from simgraph.operators.graph import EDGE_COLUMNS, accept_relationships
+
+    edges, rejects, _ = accept_relationships(requests, graph.entities().select("id"))
+    existing = graph.edges.select("id").withColumn("_old", F.lit(True))
+    tagged = edges.join(existing, "id", "left")
+    new = tagged.filter(F.col("_old").isNull()).select(*EDGE_COLUMNS)
+    clash = tagged.filter(F.col("_old").isNotNull()).select(*EDGE_COLUMNS).withColumn("reason", F.lit("repeat"))
+    return Graph(graph.vertices, graph.edges.unionByName(new)), rejects.unionByName(clash, allowMissingColumns=True)
+
+
+def assign_types_to(graph: Graph, requests: DataFrame) -> tuple[Graph, DataFrame]:
+    """Link entities to types of the graph, idempotently: existing links are not repeated."""
+    from simgraph.operators.graph import assign_types
+
+    names = graph.types().select("name")
+    edges, rejects = assign_types(requests, graph.entities().select("id"), names)
+    fresh = edges.join(graph.edges.select("id"), "id", "left_anti")
+    return Graph(graph.vertices, graph.edges.unionByName(fresh)), rejects

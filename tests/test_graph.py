@@ -91,3 +91,23 @@ def test_membership_rules(spark):
     assert sorted(r.id for r in edges.collect()) == ["a/HAS_TYPE/type:Person", "a/HAS_TYPE/type:person"]
     assert sorted(r.reason for r in rejects.collect()) == ["unknown entity", "unknown type"]
     assert edges.filter(F.col("label") != "HAS_TYPE").count() == 0
+
+
+def test_incremental_adds_to_a_stored_graph(spark):
+    ents = spark.createDataFrame([("a", "A", None, None, ts(0)), ("b", "B", None, None, ts(0))], ENT)
+    types = spark.createDataFrame([("T",)], "name string")
+    none_m = spark.createDataFrame([], "entity_id string, type_name string, assigned_at timestamp")
+    rels = spark.createDataFrame([("r1", "a", "b", "KNOWS", None, ts(1))], REL)
+    graph = load_graph(ents, types, none_m, rels).graph
+    more = spark.createDataFrame([("a", "A2", None, None, ts(5)), ("c", "C", None, None, ts(5))], ENT)
+    g2, rej = ops.add_entities(graph, more)
+    assert sorted(r.id for r in g2.entities().collect()) == ["a", "b", "c"]
+    assert [(r.id, r.reason) for r in rej.collect()] == [("a", "repeat")]
+    new_rels = spark.createDataFrame([("r1", "a", "c", "KNOWS", None, ts(6)), ("r2", "b", "c", "KNOWS", None, ts(6)), ("r3", "c", "zz", "KNOWS", None, ts(6))], REL)
+    g3, rej = ops.add_edges(g2, new_rels)
+    assert sorted(r.id for r in g3.edges.collect()) == ["r1", "r2"]
+    assert sorted(r.reason for r in rej.collect()) == ["dangling", "repeat"]
+    req = spark.createDataFrame([("c", "T", ts(7)), ("c", "T", ts(8))], "entity_id string, type_name string, assigned_at timestamp")
+    g4, _ = ops.assign_types_to(g3, req)
+    g5, _ = ops.assign_types_to(g4, req)
+    assert g5.memberships().count() == 1
