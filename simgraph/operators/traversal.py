@@ -249,6 +249,8 @@ def shortest_paths(edges: DataFrame, pairs: DataFrame, max_depth: int = 5) -> Da
         found.append(hit.withColumn("length", F.lit(d)))
         pending = cut_lineage(pending.join(hit.select("seed", "v"), ["seed", "v"], "left_anti"), d)
         visited = cut_lineage(visited.unionByName(frontier.select("seed", "v")), d)
+        if d < max_depth and pending.isEmpty():
+            break
     out = found[0] if found else None
     for f in found[1:]:
         out = out.unionByName(f)

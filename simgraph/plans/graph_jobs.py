@@ -34,13 +34,14 @@ from simgraph.sources.tables import output_dir, read_table, write_table
 def load_raw_graph(spark: SparkSession, root: str, materialize: bool = True) -> GraphLoad:
     """Validate the raw request tables under ``root`` into a graph.
 
-    With ``materialize`` the vertex and edge tables are checkpointed once, so the
-    queries that read them several times do not rebuild them.
+    With ``materialize`` the edge table is checkpointed once, so queries that read it
+    several times do not rebuild it; vertices come from the kept entities, which the
+    loader already checkpoints, and the few type rows.
     """
     names = ("entities", "kg_types", "memberships", "relationships")
     loaded = load_graph(*(read_table(spark, root, n) for n in names))
     if materialize:
-        loaded.graph = Graph(cut_lineage(loaded.graph.vertices), cut_lineage(loaded.graph.edges))
+        loaded.graph = Graph(loaded.graph.vertices, cut_lineage(loaded.graph.edges))
     return loaded
 
 
