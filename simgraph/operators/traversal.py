@@ -164,19 +164,24 @@ def neighbor_counts(edges: DataFrame, seeds: DataFrame, depth: int = 1, labels:
 def neighbors_by_depth(edges: DataFrame, seeds: DataFrame, labels: list[str] | None = None) -> DataFrame:
     """(seed, depth, neighbor) for seeds carrying their own ``depth``.
 
-    Seeds are grouped by depth, so each group runs one breadth-first search.
+    One breadth-first search serves every depth (see :func:`neighbor_counts_by_depth`).
     """
-    depths = [r["depth"] for r in seeds.select("depth").distinct().collect()]
-    parts = []
-    for d in sorted(depths):
-        group = seeds.filter(F.col("depth") == d).select("seed")
-        parts.append(neighbors(edges, group, d, labels).withColumn("depth", F.lit(d)))
-    if not parts:
-        return seeds.sparkSession.createDataFrame([], "seed string, depth int, neighbor string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("seed", F.col("depth").cast("int").alias("depth"), "neighbor")
+    pairs = seeds.select("seed", F.col("depth").cast("int").alias("depth")).distinct()
+    adj = cut_lineage(adjacency(edges, labels))
+    state = bfs_limited(adj, pairs)
+    top = pairs.agg(F.max("depth")).first()[0] or 0
+    others = (
+        pairs.join(state.filter((F.col("dist") >= 1) & is_entity("v")), "seed")
+        .filter(F.col("dist") <= F.col("depth"))
+        .select("seed", "depth", F.col("v").alias("neighbor"))
+    )
+    if top < 1:
+        return others
+    lengths = closed_trail_lengths(adj, state, top)
+    selves = pairs.join(lengths, "seed").filter(F.col("length") <= F.col("depth")).select(
+        "seed", "depth", F.col("seed").alias("neighbor")
+    )
+    return others.unionByName(selves).distinct()
 
 
 def jaccard(edges: DataFrame, pairs: DataFrame, depth: int = 1, labels: list[str] | None = None) -> DataFrame:
@@ -357,3 +362,62 @@ def subgraph(edges: DataFrame, centres: DataFrame, depth: int) -> DataFrame:
     inner = state.filter(F.col("dist") < depth).select("seed", "v")
     es = inner.join(adj, "v").select(F.col("seed").alias("center"), F.lit("edge").alias("kind"), F.col("eid").alias("id"))
     return verts.unionByName(es).distinct()
+
+
+def bfs_limited(adj: DataFrame, limits: DataFrame) -> DataFrame:
+    """Breadth-first state like :func:`bfs`, each seed expanding only to its own depth.
+
+    ``limits`` has (seed, depth).  One loop over hops serves every depth at once.
+    """
+    lim = cut_lineage(limits.groupBy("seed").agg(F.max("depth").alias("_limit")))
+    top = lim.agg(F.max("_limit")).first()[0] or 0
+    start = lim.select(
+        "seed",
+        F.col("seed").alias("v"),
+        F.lit(0).alias("dist"),
+        F.lit(None).cast("string").alias("branch"),
+        F.lit(None).cast("string").alias("peid"),
+    )
+    visited, frontier = start, start
+    for d in range(1, top + 1):
+        step = (
+            frontier.join(lim.filter(F.col("_limit") >= d).select("seed"), "seed", "left_semi")
+            .select("seed", "v", "branch")
+            .join(adj, "v")
+            .select("seed", F.col("u").alias("v"), F.coalesce(F.col("branch"), F.col("u")).alias("branch"), F.col("eid").alias("peid"))
+        )
+        step = step.join(visited.select("seed", "v"), ["seed", "v"], "left_anti")
+        frontier = step.groupBy("seed", "v").agg(F.min(F.struct("branch", "peid")).alias("_p")).select(
+            "seed", "v", F.lit(d).alias("dist"), F.col("_p.branch").alias("branch"), F.col("_p.peid").alias("peid")
+        )
+        frontier = cut_lineage(frontier, d)
+        visited = cut_lineage(visited.unionByName(frontier), d)
+    return visited
+
+
+def neighbor_counts_by_depth(edges: DataFrame, seeds: DataFrame, labels: list[str] | None = None) -> DataFrame:
+    """(seed, depth, neighbor_count) for seeds that carry their own ``depth``.
+
+    One breadth-first search serves every depth: the count at depth d is the entities
+    at distance 1..d, plus the seed itself when its shortest closed trail has at most d
+    edges.  Seeds with nothing in reach count 0.
+    """
+    pairs = seeds.select("seed", F.col("depth").cast("int").alias("depth")).distinct()
+    adj = cut_lineage(adjacency(edges, labels))
+    state = bfs_limited(adj, pairs)
+    top = pairs.agg(F.max("depth")).first()[0] or 0
+    lengths = closed_trail_lengths(adj, state, top) if top >= 1 else None
+    reach = state.filter((F.col("dist") >= 1) & is_entity("v")).select("seed", "dist")
+    others = (
+        pairs.join(reach, "seed")
+        .filter(F.col("dist") <= F.col("depth"))
+        .groupBy("seed", "depth")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    out = pairs.join(others, ["seed", "depth"], "left")
+    if lengths is not None:
+        out = out.join(lengths.withColumnRenamed("length", "_self"), "seed", "left")
+        self_count = F.when(F.col("_self") <= F.col("depth"), 1).otherwise(0)
+    else:
+        self_count = F.lit(0)
+    return out.select("seed", "depth", (F.coalesce(F.col("n"), F.lit(0)) + self_count).cast("bigint").alias("neighbor_count"))

@@ -178,3 +178,27 @@ def test_jaccard_demo(spark):
         t = tr.trails(e, seeds, 3, direction)
         counts[direction] = [t.filter(F.col("length") <= d).count() for d in (1, 2, 3)]
     assert counts == {"both": [2, 5, 10], "out": [2, 3, 3], "in": [0, 0, 0]}
+
+
+def test_counts_by_depth_match_trails(spark):
+    for verts, edges in GRAPHS[:4]:
+        e = spark.createDataFrame(edges, EDGE_SCHEMA)
+        pairs = [(v, 1 + i % 4) for i, v in enumerate(verts)] + [(verts[0], 2), ("lonely", 2)]
+        seeds = spark.createDataFrame(pairs, "seed string, depth int")
+        got = {(r.seed, r.depth): r.neighbor_count for r in tr.neighbor_counts_by_depth(e, seeds).collect()}
+        want = {
+            (s, d): len({nodes[-1] for nodes, _ in all_trails(edges, s, d) if not nodes[-1].startswith("type:")})
+            for s, d in pairs
+        }
+        assert got == want
+
+
+def test_neighbors_by_depth_match_trails(spark):
+    verts, edges = GRAPHS[1]
+    e = spark.createDataFrame(edges, EDGE_SCHEMA)
+    pairs = [(v, 1 + i % 3) for i, v in enumerate(verts)]
+    got = {(r.seed, r.depth, r.neighbor) for r in tr.neighbors_by_depth(e, spark.createDataFrame(pairs, "seed string, depth int")).collect()}
+    want = {
+        (s, d, nodes[-1]) for s, d in pairs for nodes, _ in all_trails(edges, s, d) if not nodes[-1].startswith("type:")
+    }
+    assert got == want
