@@ -54,13 +54,26 @@ def test_vector_stream_equals_batch_and_resumes(spark, sf001):
     assert rows_of_spark(again) == rows_of_spark(want)
 
 
-def test_graph_stream_equals_batch(spark, sf001):
-    src = split_source(sf001, ["entities", "memberships", "relationships"])
-    got = graph_changes_stream(spark, sf001, out=out_dir(), source=src, max_files_per_trigger=1)
-    want = graph_jobs.graph_load(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_graph_stream_equals_batch(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    if not os.path.exists(root):
+        pytest.skip("no such table folder")
+    src = split_source(root, ["entities", "memberships", "relationships"])
+    got = graph_changes_stream(spark, root, out=out_dir(), source=src, max_files_per_trigger=1)
+    want = graph_jobs.graph_load(spark, root)
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_vector_stream_on_repeated_rows(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    if not os.path.exists(root):
+        pytest.skip("no such table folder")
+    src = split_source(root, ["vector_ops"])
+    got = vector_changes_stream(spark, root, out=out_dir(), source=src, max_files_per_trigger=1)
+    assert rows_of_spark(got) == rows_of_spark(vector_jobs.vector_apply_changes(spark, root))
+
+
 @pytest.mark.parametrize("parts", [2])
 def test_embed_stream_equals_batch(spark, sf001, parts):
     src = split_source(sf001, ["texts"], parts)
