@@ -1,12 +1,14 @@
 """Keeping the graph tables current while entity, membership and relationship requests
 arrive as streams.
 
-The three streams are tagged, carried as typed struct columns and unioned into one, so one micro-batch sees whatever
-arrived of each.  Raw requests are kept as appended batches, and after each batch the
-graph is rebuilt from all requests so far with the batch rules, which is what makes an
-edge that arrived before its entity appear once the entity does, and makes arrival
-order and timestamp lateness irrelevant.  Generated edge ids come from row content, so
-they never change once written.
+The three streams are tagged, carried as typed struct columns and unioned into one, so
+one micro-batch sees whatever arrived of each.  Raw requests are kept as appended
+batches.  Each batch recomputes, with the batch rules, only the elements it can change
+and writes them as an overlay; the current graph is the newest row per element.  That
+is what lets an edge that arrived before its entity appear once the entity does, and
+makes arrival order and timestamp lateness irrelevant.  Generated edge ids come from
+row content, so they never change once written.  Each batch's ``rejects`` hold the
+rejected rows among the keys that batch recomputed.
 """
 
 from __future__ import annotations
@@ -21,6 +23,15 @@ from simgraph.streaming.common import read_batches, run_until_caught_up, stream_
 KINDS = ("entities", "memberships", "relationships")
 
 
+def _latest(changes: DataFrame | None, key: list[str], cols: list[str]) -> DataFrame | None:
+    """The newest row per key across per-batch overlays."""
+    if changes is None:
+        return None
+    rest = [c for c in cols if c not in key]
+    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col("batch")).alias("_l"))
+    return latest.select(*key, *[F.col(f"_l.{c}").alias(c) for c in cols if c not in key])
+
+
 def graph_changes_stream(
     spark: SparkSession,
     root: str,
@@ -29,7 +40,14 @@ def graph_changes_stream(
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> DataFrame:
-    """Maintain vertices and edges from request streams; returns the current elements."""
+    """Maintain vertices and edges from request streams; returns the current elements.
+
+    Loading is monotone (a kept entity stays kept, an accepted edge stays accepted), so
+    each batch recomputes only what it can change: the entities it names, memberships of
+    those entities, and relationships that touch them or share an id with a new row.
+    Those rows are written as the batch's overlay; the current graph is the newest row
+    per element over all overlays.
+    """
     folder = stream_folder(spark, "graph_changes_stream", out)
     src = source or root
     tagged = None
@@ -43,19 +61,57 @@ def graph_changes_stream(
             rows = batch.filter(F.col("kind") == kind).select(f"{kind}.*")
             write_batch(rows, folder, f"raw_{kind}", batch_id)
         raw = {k: spark.read.parquet(f"{folder}/raw_{k}").drop("batch") for k in KINDS}
-        loaded = load_graph(raw["entities"], kg_types, raw["memberships"], raw["relationships"])
-        write_batch(loaded.graph.vertices.select(*VERTEX_COLUMNS), folder, "vertices", batch_id)
-        write_batch(loaded.graph.edges.select(*EDGE_COLUMNS), folder, "edges", batch_id)
-        rejects = loaded.entity_rejects.select(F.lit("entities").alias("input"), F.to_json(F.struct("*")).alias("row"))
-        rejects = rejects.unionByName(loaded.membership_rejects.select(F.lit("memberships").alias("input"), F.to_json(F.struct("*")).alias("row")))
-        rejects = rejects.unionByName(loaded.relationship_rejects.select(F.lit("relationships").alias("input"), F.to_json(F.struct("*")).alias("row")))
+        new = {k: spark.read.parquet(f"{folder}/raw_{k}/batch={batch_id}") for k in KINDS}
+        ent_ids = new["entities"].select("id").distinct()
+        mem_ids = ent_ids.unionByName(new["memberships"].select(F.col("entity_id").alias("id"))).distinct()
+        rels = raw["relationships"]
+        src_new = ent_ids.select(F.col("id").alias("src"))
+        dst_new = ent_ids.select(F.col("id").alias("dst"))
+        near_ids = (
+            rels.join(src_new, "src", "left_semi").select("id")
+            .unionByName(rels.join(dst_new, "dst", "left_semi").select("id"))
+            .unionByName(new["relationships"].select("id"))
+            .filter(F.col("id").isNotNull())
+            .distinct()
+        )
+        unnamed = rels.filter(F.col("id").isNull())
+        touched_rels = (
+            rels.join(near_ids, "id", "left_semi")
+            .unionByName(unnamed.join(src_new, "src", "left_semi"))
+            .unionByName(unnamed.join(dst_new, "dst", "left_semi"))
+            .unionByName(new["relationships"].filter(F.col("id").isNull()))
+        )
+        # Entities: the loader's rules over every row of the named ids.
+        ent_rows = raw["entities"].join(ent_ids, "id", "left_semi")
+        part = load_graph(ent_rows, kg_types, raw["memberships"].join(mem_ids.withColumnRenamed("id", "entity_id"), "entity_id", "left_semi"), touched_rels.limit(0))
+        current = read_batches(spark, folder, "vertices")
+        known = part.graph.entities().select("id")
+        if current is not None:
+            known = known.unionByName(current.filter(F.col("label") == "Entity").select("id")).distinct()
+        kept_all = known.withColumn("name", F.lit(None).cast("string"))
+        edges_part = load_graph(
+            kept_all.select("id", "name", F.lit(None).cast("string").alias("description"), F.lit(None).cast("string").alias("type"),
+                            F.lit(None).cast("timestamp").alias("ingested_at")),
+            kg_types,
+            raw["memberships"].join(mem_ids.withColumnRenamed("id", "entity_id"), "entity_id", "left_semi"),
+            touched_rels,
+        )
+        write_batch(part.graph.vertices.select(*VERTEX_COLUMNS), folder, "vertices", batch_id)
+        write_batch(edges_part.graph.edges.select(*EDGE_COLUMNS), folder, "edges", batch_id)
+        rejects = part.entity_rejects.select(F.lit("entities").alias("input"), F.to_json(F.struct("*")).alias("row"))
+        rejects = rejects.unionByName(edges_part.membership_rejects.select(F.lit("memberships").alias("input"), F.to_json(F.struct("*")).alias("row")))
+        rejects = rejects.unionByName(edges_part.relationship_rejects.select(F.lit("relationships").alias("input"), F.to_json(F.struct("*")).alias("row")))
         write_batch(rejects, folder, "rejects", batch_id)
 
     run_until_caught_up(tagged, handle, f"{folder}/_checkpoint", processing_time)
-    vertices = read_batches(spark, folder, "vertices")
+    vertices = _latest(read_batches(spark, folder, "vertices"), ["id"], VERTEX_COLUMNS)
     if vertices is None:
         return spark.createDataFrame([], "kind string, id string, label string, src string, dst string")
-    last = vertices.agg(F.max("batch")).first()[0]
-    v = vertices.filter(F.col("batch") == last).drop("batch")
-    e = spark.read.parquet(f"{folder}/edges").filter(F.col("batch") == last).drop("batch")
-    return graph_elements(Graph(v, e))
+    types = load_graph(spark.createDataFrame([], read_table(spark, root, "entities").schema), kg_types,
+                       spark.createDataFrame([], read_table(spark, root, "memberships").schema),
+                       spark.createDataFrame([], read_table(spark, root, "relationships").schema)).graph.vertices
+    vertices = vertices.filter(F.col("label") == "Entity").unionByName(types.select(*VERTEX_COLUMNS))
+    edges = _latest(read_batches(spark, folder, "edges"), ["id"], EDGE_COLUMNS)
+    if edges is None:
+        edges = spark.createDataFrame([], "id string, src string, dst string, label string, props map<string,string>")
+    return graph_elements(Graph(vertices, edges))
