@@ -22,6 +22,7 @@ def counting_embedder(spark, dim):
 
 def test_cache_hits_misses_and_rerun(spark):
     dim = 8
+    # Texts and cache entries are made up for the test.
     texts = spark.createDataFrame(
         [(1, "m", "hello"), (2, "m", "hello"), (3, "m", "Hello"), (4, "m", None), (5, "m", ""), (6, "m", "bad"), (6, "m", "bad"), (7, "n", "hello")],
         "text_id bigint, model string, content string",

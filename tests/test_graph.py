@@ -19,6 +19,7 @@ def ts(minutes):
 
 
 def test_entity_keep_rules(spark):
+    # Names and descriptions below are made up for the test.
     rows = [
         ("e1", "Alpha", "First", None, ts(1)),
         ("e1", "Alpha", "First", None, ts(1)),   # exact repeat

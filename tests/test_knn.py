@@ -16,6 +16,7 @@ from simgraph.operators import hybrid as hy
 from simgraph.operators.knn import nearest, within_distance
 from simgraph.plans import search_jobs
 
+# Vectors and metadata are made up for the test.
 VECTORS = [
     ("v1", [1.0, 0.0], '{"team":"eng","tags":["x","y"],"n":1}'),
     ("v2", [1.0, 1.0], '{"team":"design","n":"1"}'),

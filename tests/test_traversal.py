@@ -159,7 +159,7 @@ def test_subgraph_matches_distances(spark, depth):
 
 
 def test_jaccard_demo(spark):
-    # The demo graph: alice and bob work at acme and collaborate; both are persons.
+    # Made-up demo graph for the test: alice and bob work at acme and collaborate; both are persons.
     edges = [
         ("r1", "alice", "acme", "EMPLOYED_AT"), ("r2", "bob", "acme", "EMPLOYED_AT"), ("r3", "alice", "bob", "COLLABORATES_WITH"),
         ("m1", "alice", "type:Person", "HAS_TYPE"), ("m2", "bob", "type:Person", "HAS_TYPE"), ("m3", "acme", "type:Company", "HAS_TYPE"),
