@@ -1,7 +1,8 @@
-"""Reading input tables and choosing where job outputs go."""
+"""Reading input tables, choosing where job outputs go, and cutting lineage."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,34 +13,50 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, or None when the session names none."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all executors share, as ``spark.checkpoint.dir`` or the context names it.
+
+    A session on one machine that names none gets a new temporary folder.  On a cluster
+    a missing folder is an error: executors could not see each other's files.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="simgraph-"))
     return spark.sparkContext.getCheckpointDir()
 
 
-def output_dir(spark: SparkSession, job: str, out: str | None = None) -> str | None:
+def output_dir(spark: SparkSession, job: str, out: str | None = None) -> str:
     """Folder for a job's written tables.
 
     ``out`` wins when given.  Otherwise a new folder under the shared checkpoint folder
-    is used, so concurrent runs never collide.  Returns None when neither exists; jobs
-    then skip their writes and only return results.
+    is used, so concurrent runs never collide.
+    """
+    return out.rstrip("/") if out else f"{shared_dir(spark).rstrip('/')}/simgraph-out/{job}-{uuid.uuid4().hex}"
+
+
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+    """Version numbers under ``path`` and whether each was written to its end."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return []
+    names = [s.getPath() for s in store.listStatus(folder) if s.getPath().getName().startswith("version-")]
+    done = [store.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in names]
+    return sorted((int(p.getName()[8:]), ok) for p, ok in zip(names, done, strict=True))
+
+
+def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet to a new version under ``<folder>/<name>``; return its path.
+
+    Earlier versions stay as they are, so a job can run again with the same folder, and
+    a run that was stopped while writing leaves nothing that a reader would take.
     """
-    if out:
-        return out.rstrip("/")
-    base = shared_dir(spark)
-    if not base:
-        return None
-    return f"{base.rstrip('/')}/simgraph-out/{job}-{uuid.uuid4().hex}"
-
-
-def write_table(df: DataFrame, folder: str | None, name: str, partition_by: list[str] | None = None) -> str | None:
-    """Write ``df`` as Parquet to ``<folder>/<name>``; no-op when folder is None."""
-    if folder is None:
-        return None
-    path = f"{folder}/{name}"
+    versions = _versions(df.sparkSession, f"{folder}/{name}")
+    path = f"{folder}/{name}/version-{versions[-1][0] + 1 if versions else 1:06d}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -47,13 +64,19 @@ def write_table(df: DataFrame, folder: str | None, name: str, partition_by: list
     return path
 
 
+def latest_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The newest complete version of a table that :func:`write_table` wrote, or None."""
+    done = [n for n, ok in _versions(spark, f"{folder}/{name}") if ok]
+    return spark.read.parquet(f"{folder}/{name}/version-{done[-1]:06d}") if done else None
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder when the session has one.
+    """Checkpoint ``df`` to the shared folder.
 
     Used where a result feeds several consumers or ends a long chain of iterations, so
     it is computed once and recovery after a lost executor starts from stable storage.
-    Without a shared folder the plan is returned unchanged.
     """
-    if shared_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    shared_dir(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
