@@ -5,13 +5,14 @@
 2. A class gets a signature of ``CHUNKS * CHUNK`` minhash values cut to 16 bits.  Two
    sets of similarity J agree at each place with probability J.
 3. Multi-index join: the signature is split into chunks.  When two signatures differ at
-   no more than ``CHUNKS * (ERRORS + 1) - 1`` places, some chunk has at most ``ERRORS``
-   differences (pigeonhole).  So each chunk is indexed once for each way to leave
-   ``ERRORS`` places out, and every such pair meets under a key.
+   no more than ``2 * CHUNKS - 1`` places, some chunk has at most one difference
+   (pigeonhole).  So each chunk is indexed once for each place that may differ, and every
+   such pair meets under a key.
 4. Only links between classes that are not connected yet matter for the groups.  Each
-   class is first compared with the class that it meets most often among the smallest of
-   its keys; connected classes then drop out, and what still meets across two groups is
-   compared pair by pair.  Every link is confirmed on the full shingle sets.
+   class is first compared with the best-connected class that it shares most keys with.
+   Connected classes then drop out, and what still meets across two groups is compared
+   within the keys: each pair under its first common key only, large keys in blocks.
+   Every link is confirmed on the full shingle sets, and only links leave a task.
 
 For a similarity of exactly 0.8, a pair lies outside the guaranteed distance with a
 probability of about 1e-4, and meets under no key at all with one of about 1e-8.
@@ -19,8 +20,7 @@ probability of about 1e-4, and meets under no key at all with one of about 1e-8.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,9 @@ from simgraph.sources.tables import cut_lineage
 
 CHUNKS = 14
 CHUNK = 5
-ERRORS = 1
 FARTHEST = 30
 """Signature distance beyond which a pair is not confirmed; 4.8 standard deviations above the mean at 0.8."""
-BLOCK = 1024
+BLOCK = 512
 """Classes of one key that are compared with each other in one go; larger keys are split."""
 
 _RNG = np.random.Generator(np.random.PCG64(7))
@@ -74,17 +73,28 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def chunk_keys(signatures: np.ndarray) -> np.ndarray:
-    """All keys of each signature: one for every chunk and every way to leave ``ERRORS`` places out."""
+    """All keys of each signature, one for every place: its chunk without that place.
+
+    The lowest 7 bits of a key tell the place.
+    """
     keys = []
-    for c in range(CHUNKS):
-        for kept in combinations(range(CHUNK), CHUNK - ERRORS):
-            key = np.full(len(signatures), len(keys) + 1, dtype=np.uint64)
-            for place in kept:
-                key = mix(key * np.uint64(31) + signatures[:, c * CHUNK + place])
-            keys.append(key)
+    for place in range(CHUNKS * CHUNK):
+        start = place - place % CHUNK
+        key = np.full(len(signatures), place, dtype=np.uint64)
+        for other in range(start, start + CHUNK):
+            if other != place:
+                key = mix(key * np.uint64(31) + signatures[:, other])
+        keys.append(key & ~np.uint64(127) | np.uint64(place))
     return np.stack(keys, axis=1)
 
 
+def first_common_key(differ: np.ndarray) -> np.ndarray:
+    """The place of the first key that two signatures share, from where they differ (one row for each pair)."""
+    chunks = differ.reshape(len(differ), CHUNKS, CHUNK)
+    chunk = (chunks.sum(axis=2) <= 1).argmax(axis=1)
+    return chunk * CHUNK + chunks[np.arange(len(chunks)), chunk].argmax(axis=1)
+
+
 def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
     """id, n_shingles, the set's identity (two hashes) and its signature."""
 
@@ -140,56 +150,75 @@ def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return docs.dropDuplicates(["id"]).join(wanted, "id", "left_semi").mapInArrow(run, "id long, shingles binary")
 
 
-def _across(members: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of classes that share a key, lie in different groups and have near signatures."""
-    grouped = members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n")).where("lo <> hi")
-    cells = (
-        grouped.join(mixed.select("key", F.expr(f"cast(ceil(n / {BLOCK}) as int)").alias("blocks")), "key")
-        .withColumn("own", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("key", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"), "own", "id", "component")
-        .join(classes.select("id", "signature"), "id")
-    )
+def _by_cell(rows: DataFrame, check: Callable[[pa.Table, np.ndarray], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Bring the rows of each cell together and hand whole cells to ``check``, with where each begins."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([held, table]) if held is not None else table
-            cell = np.stack([table[c].to_numpy() for c in ("key", "row", "col")])
+            held = pa.concat_tables([held, table]) if held is not None else table
+            cell = np.stack([held[c].to_numpy() for c in ("key", "row", "col")])
             cuts = np.flatnonzero((cell[:, 1:] != cell[:, :-1]).any(axis=0)) + 1
-            last = int(cuts[-1]) if len(cuts) else 0
-            yield from _near(table.slice(0, last), cuts[:-1])
-            held = table.slice(last)
-        if held is not None:
-            yield from _near(held, np.zeros(0, dtype=np.int64))
+            if len(cuts):
+                yield from check(held.slice(0, cuts[-1]), np.concatenate([[0], cuts]))
+                held = held.slice(cuts[-1])
+        if held is not None and held.num_rows:
+            yield from check(held, np.array([0, held.num_rows]))
+
+    return rows.repartition("key", "row", "col").sortWithinPartitions("key", "row", "col").mapInArrow(run, schema)
 
-    return cells.repartition("key", "row", "col").sortWithinPartitions("key", "row", "col").mapInArrow(run, "a long, b long").distinct()
 
+def _near(table: pa.Table, cuts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row the later ones of its cell that it must be compared with.
 
-def _near(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Near pairs across groups within each run of rows that ``cuts`` delimit."""
-    if not table.num_rows:
-        return
+    These are in another group, have a near signature, and share no earlier key.
+    """
     sig = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint16).reshape(table.num_rows, -1)
-    ids, component, own, row, col = (table[c].to_numpy() for c in ("id", "component", "own", "row", "col"))
-    found = []
-    for a, b in zip([0, *cuts], [*cuts, table.num_rows], strict=True):
+    key, component, own, row, col = (table[c].to_numpy() for c in ("key", "component", "own", "row", "col"))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         for i in range(a, b):
-            if row[i] == col[i]:
-                others = np.arange(i + 1, b)
-            elif own[i] == row[i]:
-                others = a + np.flatnonzero(own[a:b] == col[i])
-            else:
-                continue
+            others = np.arange(i + 1, b) if row[i] == col[i] else a + np.flatnonzero(own[a:b] == col[i]) if own[i] == row[i] else np.zeros(0, np.int64)
             others = others[component[others] != component[i]]
-            near = others[(sig[others] != sig[i]).sum(axis=1) <= FARTHEST]
-            if len(near):
-                found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])]))
-    if found:
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            differ = sig[others] != sig[i]
+            near = differ.sum(axis=1) <= FARTHEST
+            others, differ = others[near], differ[near]
+            if len(others) and len(others := others[first_common_key(differ) == key[i] & 127]):
+                yield i, others
+
+
+def _across(members: DataFrame, groups: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between classes that share a key and lie in different groups."""
+    grouped = members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n")).where("lo <> hi")
+    cells = (
+        grouped.join(mixed.select("key", F.expr(f"cast(ceil(n / {BLOCK}) as int)").alias("blocks")), "key")
+        .withColumn("own", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .select("key", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"), "own", "id", "component")
+        .join(classes.select("id", "signature"), "id")
+    )
+    columns = ["id", "key", "row", "col", "own", "component", "signature"]
+
+    def involved(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(table.num_rows, dtype=bool)
+        for i, others in _near(table, cuts):
+            wanted[i] = wanted[others] = True
+        yield from table.select(columns).filter(pa.array(wanted)).to_batches()
+
+    def confirmed(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        full = [np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in table["shingles"]]
+        size, ids = np.array([len(v) for v in full]), table["id"].to_numpy()
+        links = []
+        for i, others in _near(table, cuts):
+            values = np.concatenate([full[j] for j in others])
+            found = full[i][np.minimum(np.searchsorted(full[i], values), size[i] - 1)] == values
+            shared = np.add.reduceat(found, np.concatenate([[0], np.cumsum(size[others])[:-1]]), dtype=np.int64)
+            links += [(ids[i], ids[j]) for j in others[100 * shared >= percent * (size[i] + size[others] - shared)]]
+        yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    rows = _by_cell(cells.select(columns), involved, "id long, key long, row int, col int, own int, component long, signature binary")
+    return _by_cell(rows.join(sets, "id"), confirmed, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -207,13 +236,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
     classes = cut_lineage(prints.where("n_shingles > 0 and id is not null").groupBy(*identity).agg(F.min("id").alias("id"), F.min("signature").alias("signature")))
 
     keys = _keys(classes)
-    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1")
-    members = cut_lineage(keys.join(shared.select("key", "hub"), "key"))
+    members = cut_lineage(keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
     sets = cut_lineage(_sets(docs, members.select("id").distinct(), width))
 
-    nearest = members.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n")).groupBy("id").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("hub"))
+    degree = members.groupBy("id").agg(F.sum("n").alias("degree"))
+    hubs = members.join(degree, "id").groupBy("key").agg(F.max(F.struct("degree", -F.col("id"))).alias("hub")).select("key", (-F.col("hub.col2")).alias("hub"))
+    nearest = members.join(hubs, "key").where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n")).groupBy("id").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("hub"))
     links = cut_lineage(_confirm(nearest.select(F.col("hub").alias("a"), F.col("id").alias("b")), sets, percent))
-    rest = _confirm(_across(members.select("key", "id"), connected_components(links), classes), sets, percent)
+    rest = _across(members.select("key", "id"), connected_components(links), classes, sets, percent)
     groups = connected_components(links.union(rest))
 
     of_class = classes.join(groups, "id", "left").select(*identity, F.coalesce("component", "id").alias("component"))
