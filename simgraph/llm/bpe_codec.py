@@ -31,7 +31,7 @@ from simgraph.llm.words import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the public byte-level tokenizers split text before merging."""
 
-LONG = 16_384
+LONG = 65_536
 """Characters beyond which an unsplit part is halved."""
 
 
@@ -143,7 +143,7 @@ def encode(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     strings of special tokens in a text become those tokens.  Each row gives one row.
     """
     kind = docs.schema["id"].dataType.simpleString()
-    unsplit = F.coalesce(F.length("text") > LONG, F.lit(False)) & F.coalesce(F.regexp_like("text", F.lit(rf"[^\s]{{{LONG}}}|\s{{{LONG}}}")), F.lit(False))
+    unsplit = F.coalesce(F.octet_length("text") > LONG, F.lit(False)) & F.coalesce(F.regexp_like("text", F.lit(rf"[^\s]{{{LONG}}}|\s{{{LONG}}}")), F.lit(False))
 
     def plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

@@ -25,6 +25,8 @@ LENGTH = 2048
 """Tokens in a sequence."""
 SHARD_SLOTS = 4096
 """Sequences in a shard: 16 MiB at the default length."""
+LEVEL = 3
+"""Effort of the Zstandard compression of sequences on their way to a shard."""
 
 
 def token_type(largest: int) -> str:
@@ -83,20 +85,29 @@ def materialise(tokens: DataFrame, folder: str, key: bytes, end_token: int, larg
     stride = length * np.dtype(token_type(largest)).itemsize + 1
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=LEVEL)
         for batch in batches:
             number = np.array([first[p] for p in batch["part"].to_pylist()], dtype=np.int64) + batch["place"].to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(order.many(number)), *batch.columns[2:]], ["slot", *batch.schema.names[2:]])
+            column = batch.column(2)
+            if pa.types.is_binary(column.type):  # sequences travel compressed
+                column = pa.array([codec.compress(s.as_buffer(), asbytes=True) for s in column], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(order.many(number)), column], ["slot", batch.schema.names[2]])
 
-    def placed(*columns: str) -> DataFrame:
-        fields = ", ".join(["slot long", *columns])
-        return packed.select("part", "place", *(c.split()[0] for c in columns)).mapInArrow(slots, fields).withColumn("shard", F.expr(f"slot div {shard_slots}"))
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["shard"], pa.array([codec.decompress(s.as_buffer(), stride - 1, asbytes=True) for s in batch["sequence"]], pa.binary())], ["shard", "sequence"])
+
+    def placed(column: str, kind: str) -> DataFrame:
+        return packed.select("part", "place", column).mapInArrow(slots, f"slot long, {column} {kind}").withColumn("shard", F.expr(f"slot div {shard_slots}"))
 
     if total:
         tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        ranges = placed("sequence binary").repartitionById(tasks, F.expr(f"cast(shard * {tasks} div {shards} as int)")).sortWithinPartitions("shard", "slot")
+        ranges = placed("sequence", "binary").repartitionById(tasks, F.expr(f"cast(shard * {tasks} div {shards} as int)")).sortWithinPartitions("shard", "slot")
         # The text writer puts the bytes of a string out as they are, valid or not.
-        ranges.select("shard", F.col("sequence").cast("string")).write.partitionBy("shard").option("lineSep", "\n").text(f"{folder}/shards")
-    return placed("n_tokens int").select("slot", "shard", F.expr(f"slot % {shard_slots} * {stride}").alias("offset"), "n_tokens")
+        records = ranges.select("shard", "sequence").mapInArrow(unpack, "shard long, sequence binary")
+        records.select("shard", F.col("sequence").cast("string")).write.partitionBy("shard").option("lineSep", "\n").text(f"{folder}/shards")
+    return placed("n_tokens", "int").select("slot", "shard", F.expr(f"slot % {shard_slots} * {stride}").alias("offset"), "n_tokens")
 
 
 def read_slots(spark: SparkSession, folder: str, largest: int, first: int = 0, length: int = LENGTH, shard_slots: int = SHARD_SLOTS) -> DataFrame:
