@@ -57,7 +57,7 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
     """
     versions = _versions(df.sparkSession, f"{folder}/{name}")
     path = f"{folder}/{name}/version-{versions[-1][0] + 1 if versions else 1:06d}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
