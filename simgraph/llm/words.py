@@ -27,19 +27,23 @@ _LOWER[65:91] += 32
 
 @dataclass(frozen=True)
 class WordRule:
-    """Which bytes of UTF-8 text belong to words; A-Z always counts as a-z."""
+    """Which bytes of UTF-8 text belong to words, and whether A-Z counts as a-z."""
 
     separators: frozenset[int]
+    fold: bool = True
 
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
         inside = np.ones(256, dtype=bool)
         inside[list(self.separators)] = False
-        return inside, _BYTE[_LOWER]
+        return inside, _BYTE[_LOWER] if self.fold else _BYTE
 
 
 BETWEEN_SPACES = WordRule(frozenset({0x20, *range(0x09, 0x0E)}))
 """Words are runs without ASCII white space."""
 
+AS_WRITTEN = WordRule(BETWEEN_SPACES.separators, fold=False)
+"""The same words with upper and lower case told apart."""
+
 LETTERS_AND_DIGITS = WordRule(frozenset({*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}))
 """Words are runs of a-z, A-Z, 0-9 and every non-ASCII character."""
 
