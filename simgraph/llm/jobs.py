@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simgraph.llm import bpe_codec, contamination, main_text, near_duplicates, pseudonyms, toxicity, training_order
+from simgraph.llm import bpe_codec, contamination, main_text, maxent_lm, near_duplicates, pseudonyms, token_counts, toxicity, training_order
 from simgraph.sources.tables import output_dir, read_table
 
 PSEUDONYM_KEY = "SIMGRAPH_PSEUDONYM_KEY"
@@ -15,6 +15,7 @@ PSEUDONYM_KEY = "SIMGRAPH_PSEUDONYM_KEY"
 ORDER_KEY = b"epoch-1"
 """Another key gives another training order."""
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, root: str, id: str = "id") -> DataFrame:
@@ -88,6 +89,22 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(F.col("id").alias("doc_id"), toxicity_fold().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probabilities of every document under a model learned from all but a held-out seventh."""
+    docs = _documents(spark, root)
+    held_out = F.crc32(F.col("id").cast("string")) % 7 == 2
+    model = maxent_lm.fit(docs.where(~held_out))
+    scored = maxent_lm.score(docs, model)
+    return scored.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_token_counts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Words and unigram tokens of every document: doc_id, n_words, n_tokens."""
+    scores = token_counts.zipf_scores(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    counted = token_counts.count_tokens(_documents(spark, root), token_counts.UnigramVocabulary(scores))
+    return counted.select(F.col("id").alias("doc_id"), "n_words", "n_tokens")
+
+
 def document_bpe(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document: token count and digests of the ids and the decoded text."""
     pairs = spark.sparkContext.broadcast(vocabulary())
