@@ -35,7 +35,7 @@ CLASSES = 64
 NEIGHBOURS = 64
 """Groups of keys that neighbours are told apart by."""
 HEAD = 1 << 20
-FEATURES = 1 << 13
+FEATURES = 1 << 12
 """Rows of the weight table that features are hashed to."""
 SHARED = 6
 """Features that each prediction adds up."""
@@ -154,19 +154,19 @@ def train(events: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
 
     The gradient of a weight is how often its feature and class were seen together, less
     how often the model expects them.  Each round, tasks compute both for their share of
-    the contexts, Spark adds them up by weight, and the driver moves every weight by the
+    the contexts, the driver adds up these few tables of fixed size and moves every weight by the
     gradient over the logarithmic mean of the two, shared among the features of a
     prediction; no such step lowers the likelihood.  Contexts are at most
     ``CLASSES ** 3``, however large the corpus is.
     """
     tasks = min(12, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     events = cut_lineage(events.repartition(tasks, F.expr(f"event div {CLASSES}")))
-    weights = np.zeros((FEATURES, CLASSES))
+    weights = np.zeros((FEATURES, CLASSES), dtype=np.float32)
     for _ in range(rounds):
         shipped = events.sparkSession.sparkContext.broadcast(weights)
 
         def gradient(batches: Iterator[pa.RecordBatch], shipped=shipped) -> Iterator[pa.RecordBatch]:
-            found, expected = np.zeros((FEATURES, CLASSES)), np.zeros((FEATURES, CLASSES))
+            found, expected = np.zeros((2, FEATURES, CLASSES))
             for batch in batches:
                 event, n = batch["event"].to_numpy(), batch["n"].to_numpy()
                 contexts, at = np.unique(event // CLASSES, return_inverse=True)
@@ -177,12 +177,11 @@ def train(events: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
                     first = np.flatnonzero(np.concatenate([[True], np.diff(row[order]) > 0]))
                     found[row[order][first]] += np.add.reduceat(seen[order], first)
                     expected[row[order][first]] += np.add.reduceat(thought[order], first)
-            rows = np.flatnonzero(found.any(axis=1))
-            yield from _tally({"row": np.repeat(rows, CLASSES), "class": np.tile(np.arange(CLASSES), len(rows)), "seen": found[rows].ravel(), "expected": expected[rows].ravel()})
+            yield pa.RecordBatch.from_arrays([pa.array([t.astype(np.float32).tobytes()], pa.binary()) for t in (found, expected)], ["seen", "expected"])
 
-        sums = events.mapInArrow(gradient, "row long, class long, seen double, expected double").groupBy("row", "class").agg(F.sum("seen").alias("seen"), F.sum("expected").alias("expected")).toArrow()
-        row, column, seen, expected = (sums[c].to_numpy() for c in ("row", "class", "seen", "expected"))
-        weights[row, column] += np.log((seen + 0.5) / (expected + 0.5)) / SHARED
+        parts = events.mapInArrow(gradient, "seen binary, expected binary").toArrow()
+        seen, expected = (np.sum([np.frombuffer(t.as_buffer(), np.float32).astype(float) for t in parts[c]], axis=0).reshape(weights.shape) for c in ("seen", "expected"))
+        weights = weights + (np.log((seen + 0.5) / (expected + 0.5)) / SHARED).astype(np.float32)
     return weights
 
 

@@ -35,8 +35,11 @@ CHUNKS = 14
 CHUNK = 5
 FARTHEST = 30
 """Signature distance beyond which a pair is not confirmed; 4.8 standard deviations above the mean at 0.8."""
-BLOCK = 512
-"""Classes of one key that are compared with each other in one go; larger keys are split."""
+BLOCK = 4096
+"""Classes of one key that are compared with each other in one go.
+
+Larger keys are split, and each class is copied once for every block that it must meet.
+"""
 
 _RNG = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _RNG.integers(0, 2**63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
