@@ -21,7 +21,7 @@ from simgraph import DIM
 from simgraph.functions.embedders import Embedder
 from simgraph.functions.ids import content_hash
 from simgraph.functions.vectors import is_valid_vector, vector_problem
-from simgraph.operators.traversal import cut_lineage
+from simgraph.sources.tables import cut_lineage, latest_table, write_table
 
 CACHE_KEY = ["model", "content_hash"]
 
@@ -58,13 +58,22 @@ def embed_keys(keys: DataFrame, embedder: Embedder) -> DataFrame:
     return keys.select("model", "content_hash", "content").mapInPandas(run, schema)
 
 
-def materialize(df: DataFrame, folder: str | None, name: str) -> DataFrame:
-    """Compute ``df`` once: write it under ``folder`` (or checkpoint it) and read it back."""
-    if folder is not None:
-        path = f"{folder}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return df.sparkSession.read.parquet(path)
-    return cut_lineage(df)
+def model_outputs(needed: DataFrame, embedder: Embedder, folder: str | None) -> DataFrame:
+    """The embedder's output for every needed key, called once for each.
+
+    With a ``folder``, outputs are kept there, invalid ones too, and a later run with the
+    same folder reads them instead of calling the embedder again.
+    """
+    if folder is None:
+        return cut_lineage(embed_keys(needed, embedder))
+    spark = needed.sparkSession
+    known = latest_table(spark, folder, "model_outputs")
+    if known is None:
+        fresh = embed_keys(needed, embedder)
+    else:
+        fresh = known.unionByName(embed_keys(needed.join(known.select(*CACHE_KEY), CACHE_KEY, "left_anti"), embedder))
+    write_table(fresh, folder, "model_outputs")
+    return latest_table(spark, folder, "model_outputs").join(needed.select(*CACHE_KEY), CACHE_KEY, "left_semi")
 
 
 @dataclass
@@ -103,7 +112,7 @@ def embed_texts(
         .agg(F.first(text).alias("content"))
         .join(counting.select(*CACHE_KEY), CACHE_KEY, "left_anti")
     )
-    fresh = materialize(embed_keys(needed, embedder), folder, "new_embeddings")
+    fresh = model_outputs(needed, embedder, folder)
     fresh = fresh.withColumn("reason", F.when(~is_valid_vector("embedding", dim), vector_problem("embedding", dim)))
     good = fresh.filter(F.col("reason").isNull()).drop("reason")
     bad = fresh.filter(F.col("reason").isNotNull()).select(*CACHE_KEY, F.concat(F.lit("invalid embedding: "), F.col("reason")).alias("reason"))

@@ -162,7 +162,7 @@ def accept_relationships(relationships: DataFrame, entity_ids: DataFrame) -> tup
     no_id = accepted.filter(F.col("id").isNull())
     unique, copies = distinct_copies(no_id)
     generated = unique.withColumn(
-        "id", derived_id("rel-", F.col("src"), F.col("dst"), F.col("label"), F.to_json("props"), F.col("created_at"))
+        "id", derived_id("rel-", F.col("src"), F.col("dst"), F.col("label"), F.to_json("props"), F.unix_micros("created_at"))
     )
 
     def to_map(df: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def merge_edge_props(edges: DataFrame, patches: DataFrame, order: str = "created
     """Merge property patches (id, props, ``order``) into edges (id, ..., props).
 
     Patches apply in ``order``: each patch's keys overwrite the edge's keys, other keys
-    stay, a null patch changes nothing.  Unknown ids are ignored; id and label never
+    stay, a key with a null value is removed, a null patch changes nothing.  Unknown ids are ignored; id and label never
     change.  Work is per (edge, key), so a heavily patched edge stays spread out.
     """
     per_key = (
@@ -82,7 +82,7 @@ def merge_edge_props(edges: DataFrame, patches: DataFrame, order: str = "created
     )
     joined = edges.join(per_key, "id", "left")
     kept_old = F.map_filter(F.col("props"), lambda k, v: ~F.array_contains(F.map_keys(F.col("_patch")), k))
-    merged = F.when(F.col("_patch").isNull(), F.col("props")).otherwise(F.map_concat(kept_old, F.col("_patch")))
+    merged = F.when(F.col("_patch").isNull(), F.col("props")).otherwise(F.map_concat(F.coalesce(kept_old, F.create_map().cast("map<string,string>")), F.map_filter("_patch", lambda k, v: v.isNotNull())))
     return joined.withColumn("props", merged).drop("_patch")
 
 
@@ -151,8 +151,8 @@ def find_edges(
 ) -> DataFrame:
     """Entity-to-entity edges by label and endpoint.
 
-    ``endpoints`` holds ``source_id`` (and optionally ``target_id``) rows; without
-    ``directed`` an endpoint may sit at either end.  Each edge is listed once per
+    ``endpoints`` holds ``source_id`` (and optionally ``target_id``) rows; a null one
+    leaves that end open.  Without ``directed`` an endpoint may sit at either end.  Each edge is listed once per
     request row.  Membership edges never match.
     """
     rel = edges.filter(F.col("label") != HAS_TYPE)
@@ -167,11 +167,15 @@ def find_edges(
     if has_target:
         fwd = fwd & (F.col("target_id").isNull() | (F.col("dst") == F.col("target_id")))
         rev = rev & (F.col("target_id").isNull() | (F.col("src") == F.col("target_id")))
+        alone = req.where("source_id is null and target_id is not null")
+        at_target = rel.join(alone, F.col("dst") == F.col("target_id"))
+        if not directed:
+            at_target = at_target.unionByName(rel.join(alone, (F.col("src") == F.col("target_id")) & (F.col("src") != F.col("dst"))))
     # Two equi-joins instead of one join on an OR condition, which Spark cannot hash.
     a = rel.join(req, fwd)
     b = rel.join(req, rev) if not directed else None
     out = a if b is None else a.unionByName(b).dropDuplicates(["id", "source_id"])
-    return out
+    return out.unionByName(at_target) if has_target else out
 
 
 def endpoint_degrees(edges: DataFrame) -> DataFrame:

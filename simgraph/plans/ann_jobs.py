@@ -9,7 +9,7 @@ from simgraph.operators import ann
 from simgraph.operators.knn import nearest
 from simgraph.plans.search_jobs import vector_queries, vectors
 from simgraph.plans.vector_jobs import vector_apply_changes
-from simgraph.sources.tables import output_dir, write_table
+from simgraph.sources.tables import latest_table, output_dir, write_table
 
 DEFAULT_CELLS = 64
 DEFAULT_NPROBE = 16
@@ -18,16 +18,14 @@ DEFAULT_NPROBE = 16
 def build(spark: SparkSession, root: str, cells: int = DEFAULT_CELLS, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Train and assign the index; write ``centroids`` and ``vectors`` laid out by cell.
 
-    Returns (centroids, indexed vectors), read back from the written tables when the
-    session has a shared folder, so later stages do not retrain.
+    Returns (centroids, indexed vectors), read back from the written tables, so
+    later stages do not retrain.
     """
     centroids, indexed = ann.build_index(vectors(spark, root), cells)
     folder = output_dir(spark, "ann_index", out)
-    if folder is None:
-        return centroids, indexed
     write_table(centroids, folder, "centroids")
     write_table(indexed, folder, "vectors", partition_by=["cell"])
-    return spark.read.parquet(f"{folder}/centroids"), spark.read.parquet(f"{folder}/vectors")
+    return latest_table(spark, folder, "centroids"), latest_table(spark, folder, "vectors")
 
 
 def ann_index_build(spark: SparkSession, root: str, cells: int = DEFAULT_CELLS, out: str | None = None) -> DataFrame:

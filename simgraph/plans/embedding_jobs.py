@@ -13,7 +13,7 @@ from simgraph.functions.embedders import Embedder, hashing_embedder
 from simgraph.operators import embedding as em
 from simgraph.operators.knn import nearest
 from simgraph.plans.graph_jobs import kept_entities
-from simgraph.sources.tables import output_dir, read_table, write_table
+from simgraph.sources.tables import latest_table, output_dir, read_table, write_table
 
 ENTITY_MODEL = "embed-small-v1"
 
@@ -56,10 +56,8 @@ def embed_entities(spark: SparkSession, root: str, embedder: Embedder | None = N
     grown = vectors.select("id", "embedding", "metadata").unionByName(added)
     write_table(res.cache, folder, "embedding_cache")
     write_table(res.rejects, folder, "rejects")
-    if folder is None:
-        return grown
     write_table(grown, folder, "vectors")
-    return spark.read.parquet(f"{folder}/vectors")
+    return latest_table(spark, folder, "vectors")
 
 
 def text_knn(spark: SparkSession, root: str, embedder: Embedder | None = None, k: int = 10) -> DataFrame:

@@ -26,9 +26,10 @@ from simgraph.operators.graph import (
     keep_entities,
     load_graph,
     type_vertices,
+    entity_vertices,
 )
 from simgraph.operators.traversal import cut_lineage
-from simgraph.sources.tables import output_dir, read_table, write_table
+from simgraph.sources.tables import latest_table, output_dir, read_table, write_table
 
 
 def load_raw_graph(spark: SparkSession, root: str, materialize: bool = True) -> GraphLoad:
@@ -70,13 +71,11 @@ def graph_load(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     """
     loaded = load_raw_graph(spark, root, materialize=False)
     folder = output_dir(spark, "graph_load", out)
-    if folder is None:
-        return graph_elements(loaded.graph)
     write_graph(loaded.graph, folder)
     write_table(loaded.entity_rejects, folder, "entity_rejects")
     write_table(loaded.membership_rejects, folder, "membership_rejects")
     write_table(loaded.relationship_rejects, folder, "relationship_rejects")
-    stored = Graph(spark.read.parquet(f"{folder}/vertices"), spark.read.parquet(f"{folder}/edges"))
+    stored = Graph(latest_table(spark, folder, "vertices"), latest_table(spark, folder, "edges"))
     return graph_elements(stored)
 
 
@@ -166,6 +165,36 @@ def edge_update(spark: SparkSession, root: str) -> DataFrame:
     return ops.merge_edge_props(edges, patches).select("id", "props")
 
 
+def edge_find_by_target(spark: SparkSession, root: str) -> DataFrame:
+    """Every relationship of each entity that search requests anchor on, whichever end it is."""
+    targets = read_table(spark, root, "search_requests").select(F.col("source_id").alias("target_id")).where("target_id is not null").distinct()
+    found = ops.find_edges(accepted_edges(spark, root), targets.withColumn("source_id", F.lit(None).cast("string")))
+    return found.select("target_id", "id", "src", "dst", "label")
+
+
+def edge_redact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Remove the property ``note`` from every relationship that touches an inactive person."""
+    edges = accepted_edges(spark, root)
+    inactive = read_table(spark, root, "people").where("active = false").select("id").distinct()
+    ends = edges.select("id", F.explode(F.array("src", "dst")).alias("end"))
+    touched = ends.join(inactive.withColumnRenamed("id", "end"), "end", "left_semi").select("id").distinct()
+    change = touched.select("id", F.create_map(F.lit("note"), F.lit(None).cast("string")).alias("props"), F.lit(0).alias("created_at"))
+    folder = output_dir(spark, "edge_redact", out)
+    write_table(ops.merge_edge_props(edges, change).select(*EDGE_COLUMNS), folder, "edges")
+    no_props = F.create_map().cast("map<string,string>")
+    return latest_table(spark, folder, "edges").select("id", F.coalesce("props", no_props).alias("props"))
+
+
+def type_members_by_property(spark: SparkSession, root: str) -> DataFrame:
+    """Members of each type by the entities' own type property, next to those by membership edges."""
+    kept = kept_entities(spark, root)
+    declared = declared_types(read_table(spark, root, "kg_types"))
+    assigned = assign_types(read_table(spark, root, "memberships"), kept, declared)[0]
+    by_membership = ops.type_members(Graph(None, assigned)).select("type_name", "entity_id", F.lit(False).alias("p"), F.lit(True).alias("m"))
+    by_property = kept.where("type is not null").select(F.col("type").alias("type_name"), F.col("id").alias("entity_id"), F.lit(True).alias("p"), F.lit(False).alias("m"))
+    return by_property.union(by_membership).groupBy("type_name", "entity_id").agg(F.max("p").alias("by_property"), F.max("m").alias("by_membership"))
+
+
 def edge_delete(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Delete edges whose request rows carry source=crawler; report counts."""
     rels = read_table(spark, root, "relationships")
@@ -187,22 +216,27 @@ def edge_delete(spark: SparkSession, root: str, out: str | None = None) -> DataF
     )
 
 
+def _vertices_only(spark: SparkSession, root: str) -> Graph:
+    """The entities of the graph, for lookups that need no edges."""
+    return Graph(entity_vertices(kept_entities(spark, root, materialize=False)), None)
+
+
 def entity_get(spark: SparkSession, root: str) -> DataFrame:
     """Entities whose id is a search request's anchor id."""
-    graph = load_raw_graph(spark, root).graph
+    graph = _vertices_only(spark, root)
     ids = read_table(spark, root, "search_requests").select(F.col("source_id").alias("id")).filter(F.col("id").isNotNull())
     return ops.get_entities(graph, ids)
 
 
 def entity_find(spark: SparkSession, root: str) -> DataFrame:
     """Organisations (type property) whose description contains 'ka', first 50 by id."""
-    graph = load_raw_graph(spark, root).graph
+    graph = _vertices_only(spark, root)
     return ops.find_entities(graph, type="Organization", description_contains="ka", limit=50)
 
 
 def type_get(spark: SparkSession, root: str) -> DataFrame:
     """Declared types named by membership requests."""
-    graph = load_raw_graph(spark, root).graph
+    graph = Graph(type_vertices(declared_types(read_table(spark, root, "kg_types"))), None)
     names = read_table(spark, root, "memberships").select(F.col("type_name").alias("name"))
     return ops.get_types(graph, names)
 

@@ -15,7 +15,7 @@ from simgraph.functions.vectors import cosine_similarity, is_valid_vector, vecto
 from simgraph.operators import hybrid as hy
 from simgraph.operators.knn import nearest, within_distance
 from simgraph.plans.graph_jobs import kept_entities, load_raw_graph
-from simgraph.sources.tables import output_dir, read_table, write_table
+from simgraph.sources.tables import latest_table, output_dir, read_table, write_table
 
 PEOPLE_TIES = ["region", "role", "level", "active"]
 
@@ -192,11 +192,9 @@ def search_requests_serve(spark: SparkSession, root: str, out: str | None = None
     """Answer the whole request log; writes answers and rejected requests."""
     answers, rejects = serve_plan(spark, requests(spark, root), root)
     folder = output_dir(spark, "search_requests_serve", out)
-    if folder is None:
-        return answers
     write_table(answers, folder, "answers")
     write_table(rejects, folder, "rejects")
-    return spark.read.parquet(f"{folder}/answers")
+    return latest_table(spark, folder, "answers")
 
 
 def similar_entities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

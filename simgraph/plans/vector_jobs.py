@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from simgraph.functions.vectors import is_zero_vector, vector_to_text
 from simgraph.operators import vector_ops as vo
 from simgraph.plans.graph_jobs import kept_entities
-from simgraph.sources.tables import output_dir, read_table, write_table
+from simgraph.sources.tables import latest_table, output_dir, read_table, write_table
 
 
 def _vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -25,12 +25,10 @@ def _ops(spark: SparkSession, root: str) -> DataFrame:
 
 def _persist(spark: SparkSession, job: str, out: str | None, table: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
     folder = output_dir(spark, job, out)
-    if folder is None:
-        return table
     write_table(table, folder, "vectors")
     if rejects is not None:
         write_table(rejects, folder, "rejects")
-    return spark.read.parquet(f"{folder}/vectors")
+    return latest_table(spark, folder, "vectors")
 
 
 def vector_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -78,10 +76,17 @@ def vector_export(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Stored vectors with embeddings as '[a,b,...]' text that reads back exactly."""
     exported = _vectors(spark, root).select("id", vector_to_text("embedding").alias("embedding_text"), "metadata")
     folder = output_dir(spark, "vector_export", out)
-    if folder is None:
-        return exported
     write_table(exported, folder, "export")
-    return spark.read.parquet(f"{folder}/export")
+    return latest_table(spark, folder, "export")
+
+
+def vector_bulk_delete_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, the distinct ids that its deletes name and how many of them it was the first to remove."""
+    deletes = read_table(spark, root, "vector_ops").where("lower(trim(op)) = 'delete'").groupBy("seq").agg(F.min("batch_id").alias("batch_id"), F.min("id").alias("id"))
+    requested = deletes.groupBy("batch_id").agg(F.count_distinct("id").alias("requested"))
+    first = deletes.where("id is not null").groupBy("id").agg(F.min_by("batch_id", "seq").alias("batch_id"))
+    deleted = first.join(_vectors(spark, root).select("id"), "id", "left_semi").groupBy("batch_id").agg(F.count("*").alias("deleted"))
+    return requested.join(deleted, "batch_id", "left").select("batch_id", "requested", F.coalesce("deleted", F.lit(0)).cast("long").alias("deleted"))
 
 
 def orphan_vectors(spark: SparkSession, root: str) -> DataFrame:

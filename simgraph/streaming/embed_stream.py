@@ -3,7 +3,7 @@
 Each micro-batch embeds its new text ids against the start cache plus every entry
 written by earlier batches, then appends its new entries.  The new embeddings of a
 batch are written before anything reads them; a replayed batch reuses them instead of
-calling the embedder again.
+calling the embedder again, and a write that was cut short is not read.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simgraph.functions.embedders import Embedder, hashing_embedder
-from simgraph.operators.embedding import embed_texts, valid_cache
+from simgraph.operators.embedding import embed_texts
 from simgraph.sources.tables import read_table
 from simgraph.streaming.common import read_batches, run_until_caught_up, stream_folder, table_stream, write_batch
 
@@ -42,15 +42,9 @@ def embed_text_stream(
         if grown is not None:
             cache = cache.unionByName(grown.filter(F.col("batch") != batch_id).drop("batch"))
         batch_dir = f"{folder}/work/batch={batch_id}"
-        reuse = read_batches(spark, batch_dir, "new_embeddings")
-        if reuse is not None:
-            cache = cache.unionByName(reuse.drop("batch").withColumn("created_at", F.current_timestamp()))
-        res = embed_texts(fresh, cache, model, folder=None if reuse is not None else batch_dir)
-        added = res.new_entries
-        if reuse is not None:
-            added = valid_cache(reuse.drop("batch")).withColumn("created_at", F.current_timestamp())
+        res = embed_texts(fresh, cache, model, folder=batch_dir)
         write_batch(res.rows, folder, "answers", batch_id)
-        write_batch(added, folder, "cache_added", batch_id)
+        write_batch(res.new_entries, folder, "cache_added", batch_id)
         write_batch(res.rejects, folder, "rejects", batch_id)
 
     run_until_caught_up(stream, handle, f"{folder}/_checkpoint", processing_time)
