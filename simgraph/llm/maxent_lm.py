@@ -16,7 +16,7 @@ the ``HEAD`` most frequent words are shipped to every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,6 +41,8 @@ SHARED = 6
 """Features that each prediction adds up."""
 ROUNDS = 10
 """Gradient updates."""
+TASKS = 6
+"""Tasks that share the contexts of an update; each sends a table of 1 MiB to the driver."""
 
 END = np.uint64(0xE0D)
 LAST = CLASSES - 1
@@ -149,6 +151,25 @@ def _sequences(texts: DataFrame, classes: np.ndarray) -> DataFrame:
     return texts.mapInArrow(run, "event long, n long").groupBy("event").agg(F.sum("n").alias("n"))
 
 
+def _feature_sums(events: DataFrame, counts: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up ``counts`` of classes after each context by the features of the context."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((FEATURES, CLASSES))
+        for batch in batches:
+            event, n = batch["event"].to_numpy(), batch["n"].to_numpy()
+            contexts, at = np.unique(event // CLASSES, return_inverse=True)
+            value = counts(np.bincount(at * CLASSES + event % CLASSES, n, minlength=len(contexts) * CLASSES).reshape(-1, CLASSES), contexts)
+            for row in features(contexts).T:
+                order = np.argsort(row, kind="stable")
+                first = np.flatnonzero(np.concatenate([[True], np.diff(row[order]) > 0]))
+                sums[row[order][first]] += np.add.reduceat(value[order], first)
+        yield pa.RecordBatch.from_arrays([pa.array([sums.astype(np.float32).tobytes()], pa.binary())], ["sums"])
+
+    parts = events.mapInArrow(run, "sums binary").toArrow()["sums"]
+    return np.sum([np.frombuffer(t.as_buffer(), np.float32).astype(float) for t in parts], axis=0).reshape(FEATURES, CLASSES)
+
+
 def train(events: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     """Fit the weight table to counted class sequences.
 
@@ -159,28 +180,12 @@ def train(events: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     prediction; no such step lowers the likelihood.  Contexts are at most
     ``CLASSES ** 3``, however large the corpus is.
     """
-    tasks = min(12, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    events = cut_lineage(events.repartition(tasks, F.expr(f"event div {CLASSES}")))
+    events = cut_lineage(events.repartition(TASKS, F.expr(f"event div {CLASSES}")).coalesce(TASKS))
+    seen = _feature_sums(events, lambda seen, contexts: seen)
     weights = np.zeros((FEATURES, CLASSES), dtype=np.float32)
     for _ in range(rounds):
         shipped = events.sparkSession.sparkContext.broadcast(weights)
-
-        def gradient(batches: Iterator[pa.RecordBatch], shipped=shipped) -> Iterator[pa.RecordBatch]:
-            found, expected = np.zeros((2, FEATURES, CLASSES))
-            for batch in batches:
-                event, n = batch["event"].to_numpy(), batch["n"].to_numpy()
-                contexts, at = np.unique(event // CLASSES, return_inverse=True)
-                seen = np.bincount(at * CLASSES + event % CLASSES, n, minlength=len(contexts) * CLASSES).reshape(-1, CLASSES)
-                thought = np.exp(log_probabilities(shipped.value, contexts)) * seen.sum(axis=1, keepdims=True)
-                for row in features(contexts).T:
-                    order = np.argsort(row, kind="stable")
-                    first = np.flatnonzero(np.concatenate([[True], np.diff(row[order]) > 0]))
-                    found[row[order][first]] += np.add.reduceat(seen[order], first)
-                    expected[row[order][first]] += np.add.reduceat(thought[order], first)
-            yield pa.RecordBatch.from_arrays([pa.array([t.astype(np.float32).tobytes()], pa.binary()) for t in (found, expected)], ["seen", "expected"])
-
-        parts = events.mapInArrow(gradient, "seen binary, expected binary").toArrow()
-        seen, expected = (np.sum([np.frombuffer(t.as_buffer(), np.float32).astype(float) for t in parts[c]], axis=0).reshape(weights.shape) for c in ("seen", "expected"))
+        expected = _feature_sums(events, lambda seen, contexts, shipped=shipped: np.exp(log_probabilities(shipped.value, contexts)) * seen.sum(axis=1, keepdims=True))
         weights = weights + (np.log((seen + 0.5) / (expected + 0.5)) / SHARED).astype(np.float32)
     return weights
 

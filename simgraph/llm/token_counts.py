@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from simgraph.llm.words import AS_WRITTEN, slices, word_hashes, word_spans
 
-STRETCH = 16 << 20
+STRETCH = 8 << 20
 """Bytes of text whose distinct words share a trie; bounds its memory."""
 SPACE = "▁"
 """Stands in front of every word, as pieces have it."""

@@ -14,8 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SEGMENT = 4 << 20
-"""Bytes of text that are hashed at once; bounds the working memory."""
+SEGMENT = 1 << 20
+"""Bytes of text that are hashed at once; the working memory is about 50 times as much."""
+SLICE = 4 << 20
+"""Bytes of text that operators take from a record batch at once."""
 
 _RNG = np.random.Generator(np.random.PCG64(20240607))
 _BYTE = _RNG.integers(0, 2**64, 256, dtype=np.uint64)
@@ -114,7 +116,7 @@ def word_hashes(texts: pa.Array, rule: WordRule = BETWEEN_SPACES) -> tuple[np.nd
     return mix(out), bounds
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = SEGMENT) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = SLICE) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds at most about ``most_bytes`` of text (one row at least)."""
     for batch in batches:
         if not batch.num_rows:
