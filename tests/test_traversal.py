@@ -158,26 +158,18 @@ def test_subgraph_matches_distances(spark, depth):
         assert got == want
 
 
-def test_jaccard_demo(spark):
-    # Made-up demo graph for the test: alice and bob work at acme and collaborate; both are persons.
+def test_jaccard_matches_trails(spark):
+    # A small made-up graph of river traffic.
     edges = [
-        ("r1", "alice", "acme", "EMPLOYED_AT"), ("r2", "bob", "acme", "EMPLOYED_AT"), ("r3", "alice", "bob", "COLLABORATES_WITH"),
-        ("m1", "alice", "type:Person", "HAS_TYPE"), ("m2", "bob", "type:Person", "HAS_TYPE"), ("m3", "acme", "type:Company", "HAS_TYPE"),
+        ("f1", "lock", "mill", "FEEDS"), ("f2", "mill", "weir", "FEEDS"), ("f3", "weir", "lock", "FEEDS"), ("f4", "weir", "quay", "FEEDS"),
+        ("f5", "quay", "quay", "FEEDS"), ("t1", "mill", "type:Site", "HAS_TYPE"), ("t2", "quay", "type:Site", "HAS_TYPE"),
     ]
     e = spark.createDataFrame(edges, EDGE_SCHEMA)
-    pairs = spark.createDataFrame([("alice", "bob")], "a string, b string")
-    for depth, want in [(1, 1 / 3), (2, 1 / 3), (3, 1.0)]:
-        assert tr.jaccard(e, pairs, depth).collect()[0].jaccard == pytest.approx(want)
-    empty = spark.createDataFrame([("x", "y")], "a string, b string")
-    assert tr.jaccard(e, empty, 1).collect()[0].jaccard == 0.0
-    seeds = spark.createDataFrame([("alice",)], "seed string")
-    n3 = {r.neighbor for r in tr.neighbors(e, seeds, 3).collect()}
-    assert n3 == {"acme", "alice", "bob"}
-    counts = {}
-    for direction in ("both", "out", "in"):
-        t = tr.trails(e, seeds, 3, direction)
-        counts[direction] = [t.filter(F.col("length") <= d).count() for d in (1, 2, 3)]
-    assert counts == {"both": [2, 5, 10], "out": [2, 3, 3], "in": [0, 0, 0]}
+    pairs = [("lock", "mill"), ("mill", "quay"), ("lock", "nowhere")]
+    for depth in (1, 2, 3):
+        near = {v: {nodes[-1] for nodes, _ in all_trails(edges, v, depth) if not nodes[-1].startswith("type:")} for pair in pairs for v in pair}
+        got = {(r.a, r.b): r.jaccard for r in tr.jaccard(e, spark.createDataFrame(pairs, "a string, b string"), depth).collect()}
+        assert got == {(a, b): pytest.approx(len(near[a] & near[b]) / len(near[a] | near[b])) for a, b in pairs}
 
 
 def test_counts_by_depth_match_trails(spark):
