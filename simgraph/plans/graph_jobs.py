@@ -22,11 +22,11 @@ from simgraph.operators.graph import (
     accept_relationships,
     assign_types,
     declared_types,
+    entity_vertices,
     graph_elements,
     keep_entities,
     load_graph,
     type_vertices,
-    entity_vertices,
 )
 from simgraph.operators.traversal import cut_lineage
 from simgraph.sources.tables import latest_table, output_dir, read_table, write_table

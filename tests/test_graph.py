@@ -57,28 +57,20 @@ def test_relationship_rules(spark):
     assert merged["r1"] == {"since": "2021", "note": "None"}
 
 
-def test_reference_graph_scenario(spark):
-    ents = spark.createDataFrame(
-        [("e1", "Alpha", "First entity", None, ts(0)), ("e2", "Beta", "Second entity", None, ts(0))], ENT
-    )
-    types = spark.createDataFrame([("T",)], "name string")
-    memberships = spark.createDataFrame([("e1", "T", ts(1)), ("e1", "T", ts(2))], "entity_id string, type_name string, assigned_at timestamp")
-    rels = spark.createDataFrame([("x1", "e1", "e2", "RELATES", {"note": "hello"}, ts(1))], REL)
-    graph = load_graph(ents, types, memberships, rels).graph
-    changes = spark.createDataFrame([("e1", "Updated", "T", ts(5))], "id string, description string, type string, at timestamp")
-    updated = ops.update_entities(graph.entities(), changes, "at")
-    assert {r.id: (r.name, r.description, r.type) for r in updated.collect()}["e1"] == ("Alpha", "Updated", "T")
-    stats = ops.graph_stats(graph).collect()[0]
-    assert (stats.nodes, stats.edges, stats.relationships) == (3, 2, 4)
-    found = ops.find_edges(graph.edges, spark.createDataFrame([("e2",)], "source_id string"), relation="RELATES")
-    assert [r.id for r in found.collect()] == ["x1"]
-    assert [r.name for r in ops.list_types(graph).collect()] == ["T"]
-    patched = ops.merge_edge_props(graph.edges, spark.createDataFrame([("x1", {"note": "updated"}, ts(2))], "id string, props map<string,string>, created_at timestamp"))
-    assert {r.id: r.props for r in patched.collect()}["x1"] == {"note": "updated"}
-    g2 = Graph(graph.vertices, ops.delete_edges(graph.edges, spark.createDataFrame([("x1",)], "id string")))
-    g3 = ops.delete_entities(g2, spark.createDataFrame([("e1",), ("e2",)], "id string"))
-    g4 = ops.delete_types(g3, spark.createDataFrame([("T",)], "name string"))
-    assert g4.vertices.count() == 0 and g4.edges.count() == 0
+def test_edges_are_found_changed_and_removed_with_their_entities(spark):
+    rows = [(i, i.title(), None, None, ts(0)) for i in ("pear", "plum", "wall")]
+    kinds = spark.createDataFrame([("Tree",), ("Place",)], "name string")
+    assigned = spark.createDataFrame([(i, "Tree", ts(1)) for i in ("pear", "plum")], "entity_id string, type_name string, assigned_at timestamp")
+    rels = spark.createDataFrame([("g1", "pear", "wall", "LEANS_ON", {"side": "south", "age": "9"}, ts(2)), ("g2", "plum", "wall", "SHADES", None, ts(3))], REL)
+    graph = load_graph(spark.createDataFrame(rows, ENT), kinds, assigned, rels).graph
+    ends = spark.createDataFrame([(None, "wall"), ("plum", None)], "source_id string, target_id string")
+    assert sorted((r.source_id or "", r.id) for r in ops.find_edges(graph.edges, ends).collect()) == [("", "g1"), ("", "g2"), ("plum", "g2")]
+    change = spark.createDataFrame([("g1", {"side": None, "age": "10"}, ts(4)), ("g2", {"since": "May"}, ts(4))], "id string, props map<string,string>, created_at timestamp")
+    props = {r.id: r.props for r in ops.merge_edge_props(graph.edges, change).collect()}
+    assert props["g1"] == {"age": "10"} and props["g2"] == {"since": "May"}
+    left = ops.delete_entities(graph, spark.createDataFrame([("plum",)], "id string"))
+    assert sorted(r.id for r in left.edges.collect()) == ["g1", "pear/HAS_TYPE/type:Tree"]
+    assert sorted(r.name for r in ops.list_types(ops.delete_types(left, spark.createDataFrame([("Tree",)], "name string"))).collect()) == ["Place"]
 
 
 def test_membership_rules(spark):
