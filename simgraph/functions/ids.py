@@ -33,11 +33,6 @@ def sorted_props(props: Column | str) -> Column:
     return F.array_sort(F.map_entries(F.coalesce(p, F.create_map().cast("map<string,string>"))))
 
 
-def props_text(props: Column | str) -> Column:
-    """A map<string,string> as canonical text: JSON of its entries sorted by key."""
-    return F.to_json(sorted_props(props))
-
-
 def derived_id(prefix: str, *parts: Column) -> Column:
     """prefix + 32 hex characters of SHA-256 over the given parts (nulls kept distinct)."""
     fields = [F.coalesce(p.cast("string"), F.lit("\u0000")) for p in parts]

@@ -11,8 +11,8 @@ Containment follows the usual document-store rule:
 
 Two forms are offered.  ``contains_filter`` compiles a filter known when the plan is
 built into a Catalyst expression over ``VARIANT`` values, so it runs inside whole-stage
-code generation.  ``document_contains`` evaluates already-parsed Python values and backs
-``contains_udf``, for filters that arrive as data, one per row.
+code generation.  ``document_contains`` evaluates already-parsed Python values, for
+filters that arrive as data, one per row.
 """
 
 from __future__ import annotations
@@ -20,10 +20,8 @@ from __future__ import annotations
 import json
 from typing import Any
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -118,47 +116,3 @@ def document_contains(doc: Any, flt: Any) -> bool:
     if isinstance(doc, (dict, list)):
         return False
     return _same_scalar(doc, flt)
-
-
-def parse_object(text: str | None) -> dict | None:
-    """Parse JSON text; return the object, or None when null, broken or not an object."""
-    if text is None:
-        return None
-    try:
-        value = json.loads(text)
-    except (ValueError, TypeError):
-        return None
-    return value if isinstance(value, dict) else None
-
-
-def text_contains(doc_text: str | None, flt: Any) -> bool:
-    """Containment for a JSON document given as text; null or broken text contains nothing."""
-    if doc_text is None:
-        return False
-    try:
-        doc = json.loads(doc_text)
-    except (ValueError, TypeError):
-        return False
-    return document_contains(doc, flt)
-
-
-@F.pandas_udf(T.BooleanType())
-def contains_udf(docs: pd.Series, filters: pd.Series) -> pd.Series:
-    """Row-wise containment where both document and filter are JSON text columns.
-
-    A null or unparsable filter yields null; callers decide what that means.
-    """
-    cache: dict[str, Any] = {}
-    out = []
-    for d, f in zip(docs, filters):
-        if f is None:
-            out.append(None)
-            continue
-        if f not in cache:
-            try:
-                cache[f] = json.loads(f)
-            except ValueError:
-                cache[f] = ValueError
-        flt = cache[f]
-        out.append(None if flt is ValueError else text_contains(d, flt))
-    return pd.Series(out, dtype="object")

@@ -21,12 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simgraph.functions.vectors import is_zero_vector
 from simgraph.operators.knn import _exact_norm, _list_matrix, nearest
+from simgraph.sources.tables import cut_lineage
 
 
 def train_centroids(vectors: DataFrame, cells: int = 64, seed: int = 7, max_iter: int = 20) -> DataFrame:
@@ -85,42 +86,29 @@ def build_index(vectors: DataFrame, cells: int = 64, seed: int = 7) -> tuple[Dat
     return centroids, assign_cells(vectors, centroids)
 
 
-def probe_cells(queries: DataFrame, centroids: DataFrame, nprobe: int, sizes: DataFrame | None = None) -> DataFrame:
-    """Add ``probe``: the ``nprobe`` cells nearest each query.
-
-    With ``sizes`` (cell, n) more cells are added, nearest first, until the probed cells
-    hold at least the query's ``k`` vectors, so every query can fill its top k.
-    """
-    cands = centroids.select(F.col("cell").cast("string").alias("id"), F.col("centroid").cast("array<float>").alias("embedding"))
-    total = centroids.count()
-    q = queries.select("query_id", "query_vector", F.lit(total).alias("k"))
-    near = nearest(q, cands).withColumn("cell", F.col("id").cast("int"))
-    if sizes is not None:
-        w = Window.partitionBy("query_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-        near = near.join(sizes, "cell", "left").fillna(0, ["n"]).withColumn(
-            "_before", F.coalesce(F.sum("n").over(w), F.lit(0))
-        ).join(queries.select("query_id", F.col("k").alias("_k")), "query_id")
-        near = near.filter((F.col("rank") <= nprobe) | (F.col("_before") < F.col("_k")))
-    else:
-        near = near.filter(F.col("rank") <= nprobe)
-    probes = near.groupBy("query_id").agg(F.collect_list("cell").alias("probe"))
-    return queries.join(probes, "query_id", "left").withColumn(
-        "probe", F.coalesce(F.col("probe"), F.array().cast("array<int>"))
-    )
+def probe_cells(queries: DataFrame, centroids: DataFrame, nprobe: int) -> DataFrame:
+    """Add ``probe``: the ``nprobe`` cells nearest each query."""
+    cells = centroids.select(F.col("cell").cast("string").alias("id"), F.col("centroid").cast("array<float>").alias("embedding"))
+    near = nearest(queries.select("query_id", "query_vector", F.lit(nprobe).alias("k")), cells)
+    probes = near.groupBy("query_id").agg(F.collect_list(F.col("id").cast("int")).alias("probe"))
+    return queries.join(probes, "query_id", "left").withColumn("probe", F.coalesce("probe", F.array().cast("array<int>")))
 
 
-def approximate_nearest(
-    queries: DataFrame, indexed: DataFrame, centroids: DataFrame, nprobe: int = 16
-) -> DataFrame:
-    """Top-k through the cell index: (query_id, rank, id, score) with exact scores.
+def approximate_nearest(queries: DataFrame, indexed: DataFrame, centroids: DataFrame, nprobe: int = 16) -> DataFrame:
+    """Top k through the cell index: (query_id, rank, id, score) with exact scores.
 
-    Zero vectors sit in no cell and are never returned; use exact search to rank them.
+    ``queries`` are those of :func:`simgraph.operators.knn.nearest`, filters included.
+    A query whose cells hold fewer than ``k`` vectors that it may return is answered by
+    exact search, so every query gets as many rows as there.
     """
-    sizes = indexed.filter(F.col("cell").isNotNull()).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-    probed = probe_cells(queries, centroids, nprobe, sizes)
-    wanted = probed.select(F.explode("probe").alias("cell")).distinct()
-    cands = indexed.join(wanted, "cell", "left_semi")
-    return nearest(probed, cands)
+    probed = cut_lineage(probe_cells(queries, centroids, nprobe))
+    wanted = [r.cell for r in probed.select(F.explode("probe").alias("cell")).distinct().collect()]
+    hits = cut_lineage(nearest(probed, indexed.where(F.col("cell").isin(wanted))))
+    found = hits.groupBy("query_id").agg(F.count("*").alias("found"))
+    short = cut_lineage(queries.join(found, "query_id", "left").where("coalesce(found, 0) < k").drop("found"))
+    if short.isEmpty():
+        return hits
+    return hits.join(short.select("query_id"), "query_id", "left_anti").select(hits.columns).unionByName(nearest(short, indexed))
 
 
 def recall(approx: DataFrame, exact: DataFrame) -> DataFrame:

@@ -27,12 +27,15 @@ candidate's metadata must contain, an ``exclude_id`` (the anchor of a by-id sear
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +45,8 @@ from simgraph.functions.jsondoc import document_contains
 _MARGIN = 1e-9
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_BLOCK_ROWS = 20_000
+QUERY_TILE, CANDIDATE_TILE = 1_000, 4_000
+"""Queries and candidates that are scored in one matrix, about 100 MB of working memory."""
 
 
 def _exact_norm(v: np.ndarray) -> float:
@@ -78,8 +83,11 @@ class _Queries:
     """A block of queries held as NumPy arrays inside a task."""
 
     def __init__(self, table: pa.Table, id_type: str):
-        self.id_type = id_type
-        self.ids = table.column("query_id").to_pylist()
+        def column(name: str) -> list:
+            return table.column(name).to_pylist() if name in table.column_names else [None] * table.num_rows
+
+        self.id_type = pa.int64() if id_type == "bigint" else pa.string()
+        self.ids = column("query_id")
         vecs = table.column("query_vector").combine_chunks()
         self.dim = int(vecs.value_lengths().to_numpy(zero_copy_only=False)[0]) if len(vecs) else 0
         self.mat, ok = _list_matrix(vecs, self.dim)
@@ -87,160 +95,142 @@ class _Queries:
             raise ValueError("query vectors must all have the same length")
         self.norm = np.sqrt(np.einsum("ij,ij->i", self.mat, self.mat))
         self.exact_norm = [_exact_norm(v) for v in self.mat]
-        names = table.column_names
-        self.k = table.column("k").to_pylist()
-        self.filters = table.column("filter").to_pylist() if "filter" in names else [None] * len(self.ids)
-        self.exclude = table.column("exclude_id").to_pylist() if "exclude_id" in names else [None] * len(self.ids)
-        self.probe = (
-            [set(p) if p is not None else None for p in table.column("probe").to_pylist()]
-            if "probe" in names
-            else [None] * len(self.ids)
-        )
-        self._parsed: dict[str, Any] = {}
-
-    def filter_doc(self, i: int) -> Any:
-        f = self.filters[i]
-        if f is None:
-            return None
-        if f not in self._parsed:
-            import json
-
-            self._parsed[f] = json.loads(f)
-        return self._parsed[f]
+        self.k = np.array([k or 0 for k in column("k")], dtype=np.int64)
+        self.filters = column("filter")
+        self.exclude = column("exclude_id")
+        self.asking = np.flatnonzero(self.k > 0)
+        self.of_cell: dict[int, list[int]] | None = None
+        if "probe" in table.column_names:
+            self.of_cell = {}
+            for i, cells in enumerate(column("probe")):
+                for cell in set(cells) if self.k[i] > 0 else ():
+                    self.of_cell.setdefault(cell, []).append(i)
+
+
+class _Candidates:
+    """A tile of candidate rows with their norms."""
+
+    def __init__(self, rows: pa.RecordBatch | pa.Table, dim: int):
+        names = rows.schema.names
+        self.ids = rows.column(names.index("id")).to_pylist()
+        self.mat, whole = _list_matrix(rows.column(names.index("embedding")), dim)
+        self.norm = np.sqrt(np.einsum("ij,ij->i", self.mat, self.mat))
+        self.scored = whole & np.isfinite(self.norm) & (self.norm > 0)
+        self._exact_norms: dict[int, float] = {}
+        self._metadata = rows.column(names.index("metadata")) if "metadata" in names else None
+
+    @cached_property
+    def places(self) -> dict[str, list[int]]:
+        where: dict[str, list[int]] = {}
+        for j, cid in enumerate(self.ids):
+            where.setdefault(cid, []).append(j)
+        return where
+
+    @cached_property
+    def documents(self) -> list[Any]:
+        if self._metadata is None:
+            raise ValueError("metadata filter given but candidates carry no metadata column")
+        return [_parse_json(m) for m in self._metadata.to_pylist()]
+
+    def distances(self, q: _Queries, rows: np.ndarray) -> np.ndarray:
+        """Cosine distance of each of these queries from each candidate, nan where a norm is zero."""
+        with np.errstate(divide="ignore", invalid="ignore"):
+            d = q.mat[rows] @ self.mat.T
+            d /= q.norm[rows, None]
+            d /= self.norm
+        np.subtract(1.0, d, out=d)
+        np.clip(d, 0.0, 2.0, out=d)
+        d[:, ~self.scored] = np.nan
+        d[q.norm[rows] == 0] = np.nan
+        return d
+
+    def exact_distance(self, q: _Queries, i: int, j: int) -> float | None:
+        if j not in self._exact_norms:
+            self._exact_norms[j] = _exact_norm(self.mat[j])
+        return _exact_distance(q.mat[i], q.exact_norm[i], self.mat[j], self._exact_norms[j])
+
+    def allowed(self, q: _Queries, rows: np.ndarray) -> np.ndarray:
+        """Which candidates each query may return, by its filter and its excluded id."""
+        out = np.ones((len(rows), len(self.ids)), dtype=bool)
+        masks: dict[str, np.ndarray] = {}
+        for at, i in enumerate(rows.tolist()):
+            if (text := q.filters[i]) is not None:
+                if text not in masks:
+                    wanted = json.loads(text)
+                    masks[text] = np.array([d is not None and document_contains(d, wanted) for d in self.documents], dtype=bool)
+                out[at] = masks[text]
+            if q.exclude[i] is not None:
+                out[at, self.places.get(q.exclude[i], [])] = False
+        return out
+
+
+def _tiles(q: _Queries, rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, _Candidates]]:
+    """Cut queries x candidates so that one matrix of scores stays small.
+
+    When queries probe cells, the candidates of a cell meet only the queries that probe it.
+    """
+    for start in range(0, rows.num_rows, CANDIDATE_TILE):
+        part = rows.slice(start, CANDIDATE_TILE)
+        groups = [(part, q.asking)]
+        if q.of_cell is not None:
+            if "cell" not in part.schema.names:
+                raise ValueError("probe cells given but candidates carry no cell column")
+            cells = part.column(part.schema.names.index("cell"))
+            groups = [(part.filter(pc.equal(cells, c)), np.array(q.of_cell[c])) for c in pc.unique(cells).to_pylist() if c in q.of_cell]
+        for group, asking in groups:
+            if len(asking):
+                candidates = _Candidates(group, q.dim)
+                for first in range(0, len(asking), QUERY_TILE):
+                    yield asking[first : first + QUERY_TILE], candidates
 
 
 class _TopK:
-    """Running per-query top k over candidate batches of one task."""
+    """Running per-query top k over the candidate batches of one task."""
 
     def __init__(self, q: _Queries):
         self.q = q
         self.best: list[list[tuple]] = [[] for _ in q.ids]
+        self.last = np.full(len(q.ids), np.inf)
 
     def add(self, batch: pa.RecordBatch | pa.Table) -> None:
-        q = self.q
-        if batch.num_rows == 0 or not q.ids:
-            return
-        names = batch.schema.names
-        ids = np.array(batch.column(names.index("id")).to_pylist(), dtype=object)
-        cmat, ok = _list_matrix(batch.column(names.index("embedding")), q.dim)
-        cnorm = np.sqrt(np.einsum("ij,ij->i", cmat, cmat))
-        cells = (
-            np.array(batch.column(names.index("cell")).to_pylist(), dtype=object) if "cell" in names else None
-        )
-        probing = any(p is not None for p in q.probe)
-        if probing and cells is None:
-            raise ValueError("probe cells given but candidates carry no cell column")
-        eligible = None
-        if not probing:
-            with np.errstate(divide="ignore", invalid="ignore"):
-                scores = 1.0 - (q.mat @ cmat.T) / (q.norm[:, None] * cnorm[None, :])
-        else:
-            # Score each cell's candidates only against the queries that probe it.
-            scores = np.full((len(q.ids), len(ids)), np.nan)
-            eligible = np.zeros((len(q.ids), len(ids)), dtype=bool)
-            for cell in set(cells.tolist()):
-                cj = np.nonzero(cells == cell)[0]
-                qi = np.array([i for i, p in enumerate(q.probe) if p is None or cell in p], dtype=int)
-                if len(qi) == 0:
-                    continue
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    sub = 1.0 - (q.mat[qi] @ cmat[cj].T) / (q.norm[qi][:, None] * cnorm[cj][None, :])
-                scores[np.ix_(qi, cj)] = sub
-                eligible[np.ix_(qi, cj)] = True
-        scores = np.clip(scores, 0.0, 2.0)
-        bad = ~ok | ~np.isfinite(cnorm) | (cnorm == 0)
-        scores[:, bad] = np.nan
-        scores[q.norm == 0, :] = np.nan
-
-        metadata = batch.column(names.index("metadata")).to_pylist() if "metadata" in names else None
-        docs: list | None = None
-        filter_masks: dict[str, np.ndarray] = {}
-        exact_cnorm: dict[int, float] = {}
-
-        nq, nc = scores.shape
-        allowed = np.ones((nq, nc), dtype=bool) if eligible is None else eligible.copy()
-        kvec = np.array([k if k is not None else 0 for k in q.k], dtype=np.int64)
-        allowed[kvec <= 0, :] = False
-        if any(x is not None for x in q.exclude):
-            where: dict[str, list[int]] = {}
-            for j, cid in enumerate(ids.tolist()):
-                where.setdefault(cid, []).append(j)
-            for i, x in enumerate(q.exclude):
-                if x is not None and x in where:
-                    allowed[i, where[x]] = False
-        for i, key in enumerate(q.filters):
-            if key is None:
-                continue
-            if key not in filter_masks:
-                if metadata is None:
-                    raise ValueError("metadata filter given but candidates carry no metadata column")
-                if docs is None:
-                    docs = [_parse_json(m) for m in metadata]
-                flt = q.filter_doc(i)
-                filter_masks[key] = np.array(
-                    [d is not _BROKEN and d is not None and document_contains(d, flt) for d in docs], dtype=bool
-                )
-            allowed[i] &= filter_masks[key]
-
-        # Pre-select with matrix scores for all queries at once: per query keep what is
-        # within a margin of both this batch's k-th score and the running k-th score.
-        finite = allowed & ~np.isnan(scores)
-        masked = np.where(finite, scores, np.inf)
-        kmax = int(min(max(kvec.max(initial=0), 1), nc))
-        part = np.partition(masked, kmax - 1, axis=1)[:, :kmax]
-        part.sort(axis=1)
-        thr = part[np.arange(nq), np.clip(kvec, 1, kmax) - 1]
-        running = np.array(
-            [b[k - 1][1] if k > 0 and len(b) >= k and not b[k - 1][0] else np.inf for b, k in zip(self.best, kvec)]
-        )
-        cut = np.minimum(thr, running) + _MARGIN
-        qi, cj = np.nonzero(finite & (masked <= cut[:, None]))
-        picked: dict[int, list[tuple]] = {}
-        for i, j in zip(qi.tolist(), cj.tolist()):
-            if j not in exact_cnorm:
-                exact_cnorm[j] = _exact_norm(cmat[j])
-            sc = _exact_distance(q.mat[i], q.exact_norm[i], cmat[j], exact_cnorm[j])
-            picked.setdefault(i, []).append((sc is None, sc if sc is not None else 0.0, ids[j]))
-        nulls = allowed & np.isnan(scores)
-        for i in range(nq):
-            k = int(kvec[i])
-            if k <= 0:
-                continue
-            merged = self.best[i] + picked.get(i, [])
-            if sum(1 for r in merged if not r[0]) < k and nulls[i].any():
-                null_ids = sorted(ids[nulls[i]].tolist())[:k]
-                merged.extend((True, 0.0, x) for x in null_ids)
-            if len(merged) != len(self.best[i]):
-                merged.sort()
-                self.best[i] = merged[:k]
+        for rows, candidates in _tiles(self.q, batch):
+            self._merge(rows, candidates)
+
+    def _merge(self, rows: np.ndarray, c: _Candidates) -> None:
+        # Matrix scores select what lies within a margin of both this tile's k-th score and
+        # the running one; only that is scored exactly.
+        scores, allowed = c.distances(self.q, rows), c.allowed(self.q, rows)
+        undefined = allowed & np.isnan(scores)
+        scores[~allowed | undefined] = np.inf
+        k = self.q.k[rows]
+        most = int(min(k.max(), len(c.ids)))
+        least = np.sort(np.partition(scores, most - 1, axis=1)[:, :most], axis=1)
+        cut = np.minimum(least[np.arange(len(rows)), np.minimum(k, most) - 1], self.last[rows]) + _MARGIN
+        found: dict[int, list[tuple]] = {at: [] for at in np.flatnonzero(undefined.any(axis=1)).tolist()}
+        for at, j in zip(*(x.tolist() for x in np.nonzero((scores <= cut[:, None]) & (scores < np.inf))), strict=True):
+            s = c.exact_distance(self.q, int(rows[at]), j)
+            found.setdefault(at, []).append((s is None, s or 0.0, c.ids[j]))
+        for at, more in found.items():
+            i, most = int(rows[at]), int(k[at])
+            merged = self.best[i] + more
+            if sum(not r[0] for r in merged) < most:
+                merged += [(True, 0.0, x) for x in sorted(c.ids[j] for j in np.flatnonzero(undefined[at]))[:most]]
+            self.best[i] = sorted(merged)[:most]
+            if len(self.best[i]) == most and not self.best[i][-1][0]:
+                self.last[i] = self.best[i][-1][1]
 
     def result(self) -> pa.RecordBatch:
-        qid, cid, score, ks = [], [], [], []
-        for i, rows in enumerate(self.best):
-            for is_null, s, c in rows:
-                qid.append(self.q.ids[i])
-                cid.append(c)
-                score.append(None if is_null else s)
-                ks.append(self.q.k[i])
-        qtype = pa.int64() if self.q.id_type == "bigint" else pa.string()
-        return pa.RecordBatch.from_arrays(
-            [pa.array(qid, qtype), pa.array(cid, pa.string()), pa.array(score, pa.float64()), pa.array(ks, pa.int32())],
-            names=["query_id", "id", "score", "k"],
-        )
-
-
-_BROKEN = object()
+        rows = [(self.q.ids[i], c, None if is_null else s, int(self.q.k[i])) for i, best in enumerate(self.best) for is_null, s, c in best]
+        types = (self.q.id_type, pa.string(), pa.float64(), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in enumerate(types)], names=["query_id", "id", "score", "k"])
 
 
 def _parse_json(text: str | None) -> Any:
-    import json
-
-    if text is None:
-        return None
+    """The document, or None for a missing or broken one (and for JSON null, which contains nothing)."""
     try:
-        return json.loads(text)
+        return json.loads(text) if text is not None else None
     except ValueError:
-        return _BROKEN
+        return None
 
 
 def _arrow_schema(id_type: str) -> pa.Schema:
@@ -333,6 +323,7 @@ def nearest(
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     strategy: str = "auto",
+    returning: Sequence[str] = (),
 ) -> DataFrame:
     """Top-k candidates per query by cosine distance.
 
@@ -342,8 +333,11 @@ def nearest(
     when filters are used and ``cell`` when probes are used.
 
     Returns (query_id, rank, id, score) with ``min(k, eligible candidates)`` rows per
-    query.  ``strategy`` is 'auto', 'broadcast' or 'blocked'.
+    query, and the candidates' columns named in ``returning``, such as ``metadata`` or
+    ``embedding``.  ``strategy`` is 'auto', 'broadcast' (an error when the queries exceed
+    ``max_broadcast_bytes``) or 'blocked'.
     """
+    stored = candidates
     id_type = queries.schema["query_id"].dataType.simpleString()
     if id_type not in ("bigint", "string"):
         queries = queries.withColumn("query_id", F.col("query_id").cast("bigint"))
@@ -353,7 +347,9 @@ def nearest(
     candidates = candidates.select(*_candidate_columns(candidates, queries))
     table = None
     if strategy in ("auto", "broadcast"):
-        table = _bounded_collect(queries, max_broadcast_bytes if strategy == "auto" else 2**62)
+        table = _bounded_collect(queries, max_broadcast_bytes)
+        if table is None and strategy == "broadcast":
+            raise ValueError(f"the queries take more than {max_broadcast_bytes} bytes; use the blocked strategy")
         strategy = "broadcast" if table is not None else "blocked"
     if strategy == "broadcast":
         hits = _broadcast_pass(table, candidates, id_type)
@@ -365,54 +361,18 @@ def nearest(
         )
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
-    return rank_hits(hits)
+    ranked = rank_hits(hits)
+    return ranked.join(stored.select("id", *returning), "id").select("query_id", "rank", "id", "score", *returning) if returning else ranked
 
 
-def validated_queries(df: DataFrame, dim: int, vector: str = "query_vector") -> DataFrame:
-    """Rows whose query vector has ``dim`` finite, non-null elements."""
-    from simgraph.functions.vectors import is_valid_vector
-
-    return df.filter(is_valid_vector(vector, dim))
-
-
-def clamp_k(k: Any, default: int = 10, max_k: int = 200) -> Any:
-    """k as a column: null becomes ``default``, then clamped to 1..``max_k``."""
-    col = F.coalesce(k, F.lit(default))
-    return F.least(F.greatest(col, F.lit(1)), F.lit(max_k))
-
-
-class _Within:
-    """All candidates within a distance of each query, over batches of one task."""
-
-    def __init__(self, q: _Queries, max_distance: float):
-        self.q = q
-        self.max_distance = max_distance
-        self.rows: list[tuple] = []
-
-    def add(self, batch: pa.RecordBatch | pa.Table) -> None:
-        q = self.q
-        if batch.num_rows == 0 or not q.ids:
-            return
-        names = batch.schema.names
-        ids = batch.column(names.index("id")).to_pylist()
-        cmat, ok = _list_matrix(batch.column(names.index("embedding")), q.dim)
-        cnorm = np.sqrt(np.einsum("ij,ij->i", cmat, cmat))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            scores = 1.0 - (q.mat @ cmat.T) / (q.norm[:, None] * cnorm[None, :])
-        scores[:, ~ok] = np.nan
-        qi, ci = np.nonzero(scores <= self.max_distance + _MARGIN)
-        for i, j in zip(qi.tolist(), ci.tolist()):
-            s = _exact_distance(q.mat[i], q.exact_norm[i], cmat[j], _exact_norm(cmat[j]))
-            if s is not None and s <= self.max_distance:
-                self.rows.append((q.ids[i], ids[j], s))
-
-    def result(self) -> pa.RecordBatch:
-        qtype = pa.int64() if self.q.id_type == "bigint" else pa.string()
-        cols = list(zip(*self.rows)) if self.rows else [[], [], []]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(cols[0], qtype), pa.array(cols[1], pa.string()), pa.array(cols[2], pa.float64())],
-            names=["query_id", "id", "score"],
-        )
+def _within(q: _Queries, batch: pa.RecordBatch | pa.Table, max_distance: float) -> Iterator[pa.RecordBatch]:
+    """The pairs within a distance, one record batch for each tile."""
+    for rows, c in _tiles(q, batch):
+        near = np.nonzero(c.distances(q, rows) <= max_distance + _MARGIN)
+        scored = [(q.ids[i], c.ids[j], c.exact_distance(q, i, j)) for i, j in zip(rows[near[0]].tolist(), near[1].tolist(), strict=True)]
+        pairs = [p for p in scored if p[2] is not None and p[2] <= max_distance]
+        types = (q.id_type, pa.string(), pa.float64())
+        yield pa.RecordBatch.from_arrays([pa.array([p[n] for p in pairs], t) for n, t in enumerate(types)], names=["query_id", "id", "score"])
 
 
 def within_distance(
@@ -430,7 +390,7 @@ def within_distance(
     strategies as :func:`nearest`.
     """
     id_type = queries.schema["query_id"].dataType.simpleString()
-    q = queries.select("query_id", "query_vector").withColumn("k", F.lit(0))
+    q = queries.select("query_id", "query_vector").withColumn("k", F.lit(1))
     c = candidates.select("id", "embedding")
     schema = T.StructType([f for f in _output_schema(id_type).fields if f.name != "k"])
     table = _bounded_collect(q, max_broadcast_bytes)
@@ -438,10 +398,9 @@ def within_distance(
         payload = q.sparkSession.sparkContext.broadcast(table)
 
         def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            acc = _Within(_Queries(payload.value, id_type), max_distance)
+            block = _Queries(payload.value, id_type)
             for b in batches:
-                acc.add(b)
-            yield acc.result()
+                yield from _within(block, b, max_distance)
 
         return c.mapInArrow(score_partition, schema)
     q_blocks = max(1, math.ceil(q.count() / block_rows))
@@ -454,10 +413,7 @@ def within_distance(
     )
 
     def score_block(qt: pa.Table, ct: pa.Table) -> pa.Table:
-        if qt.num_rows == 0 or ct.num_rows == 0:
-            return pa.schema([(f.name, f.type) for f in _arrow_schema(id_type) if f.name != "k"]).empty_table()
-        acc = _Within(_Queries(qt, id_type), max_distance)
-        acc.add(ct)
-        return pa.Table.from_batches([acc.result()])
+        columns = pa.schema([f for f in _arrow_schema(id_type) if f.name != "k"])
+        return pa.Table.from_batches(_within(_Queries(qt, id_type), ct, max_distance) if qt.num_rows else [], columns)
 
     return qb.groupBy("_qb", "_cb").cogroup(cb.groupBy("_qb", "_cb")).applyInArrow(score_block, schema)

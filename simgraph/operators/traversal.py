@@ -59,7 +59,7 @@ def directed_adjacency(edges: DataFrame, direction: str = "both", labels: list[s
         return fwd
     if direction == "in":
         return rev
-    return fwd.unionByName(rev.join(e.filter(F.col("src") == F.col("dst")).select(F.col("id").alias("eid")), "eid", "left_anti"))
+    return fwd.unionByName(rev.filter(F.col("v") != F.col("u")))
 
 
 def is_entity(col: str) -> F.Column:
@@ -112,7 +112,8 @@ def closed_trail_lengths(adj: DataFrame, state: DataFrame, depth: int) -> DataFr
     )
     if depth < 2:
         return loops
-    x = near.select("seed", F.col("v").alias("x"), F.col("dist").alias("dx"), F.col("branch").alias("bx"), F.col("peid").alias("px"))
+    # Each edge is there both ways, so only its end nearer to the seed needs expanding.
+    x = near.filter(F.col("dist") <= (depth - 1) // 2).select("seed", F.col("v").alias("x"), F.col("dist").alias("dx"), F.col("branch").alias("bx"), F.col("peid").alias("px"))
     y = near.select("seed", F.col("v").alias("y"), F.col("dist").alias("dy"), F.col("branch").alias("by"), F.col("peid").alias("py"))
     cycles = (
         x.join(adj.select(F.col("v").alias("x"), F.col("u").alias("y"), "eid"), "x")
@@ -120,6 +121,7 @@ def closed_trail_lengths(adj: DataFrame, state: DataFrame, depth: int) -> DataFr
         .filter(
             (F.col("x") != F.col("y"))
             & ~F.col("bx").eqNullSafe(F.col("by"))
+            & (F.col("dx") <= F.col("dy"))
             & (F.col("dx") + F.col("dy") + 1 <= depth)
             & ~F.col("eid").eqNullSafe(F.col("px"))
             & ~F.col("eid").eqNullSafe(F.col("py"))

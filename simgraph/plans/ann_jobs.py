@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simgraph.operators import ann
-from simgraph.operators.knn import nearest
-from simgraph.plans.search_jobs import vector_queries, vectors
+from simgraph.plans.search_jobs import filtered_queries, knn, knn_filtered, vector_queries, vectors
 from simgraph.plans.vector_jobs import vector_apply_changes
 from simgraph.sources.tables import latest_table, output_dir, write_table
 
@@ -24,7 +23,9 @@ def build(spark: SparkSession, root: str, cells: int = DEFAULT_CELLS, out: str |
     centroids, indexed = ann.build_index(vectors(spark, root), cells)
     folder = output_dir(spark, "ann_index", out)
     write_table(centroids, folder, "centroids")
-    write_table(indexed, folder, "vectors", partition_by=["cell"])
+    # A few files for each cell, so that a probe opens no more than it must.
+    spread = F.expr("pmod(xxhash64(id), 4)")
+    write_table(indexed.repartition("cell", spread), folder, "vectors", partition_by=["cell"])
     return latest_table(spark, folder, "centroids"), latest_table(spark, folder, "vectors")
 
 
@@ -34,21 +35,47 @@ def ann_index_build(spark: SparkSession, root: str, cells: int = DEFAULT_CELLS,
     return indexed.select("id", "cell").join(centroids, "cell", "left").select("id", "cell", "centroid")
 
 
-def ann_knn(spark: SparkSession, root: str, nprobe: int = DEFAULT_NPROBE, cells: int = DEFAULT_CELLS) -> DataFrame:
-    """Approximate 10 nearest vectors per request vector through the cell index."""
-    centroids, indexed = build(spark, root, cells)
+def stored_index(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(centroids, vectors with cell) of the index that :func:`build` wrote to ``folder``."""
+    stored = latest_table(spark, folder, "centroids"), latest_table(spark, folder, "vectors")
+    if any(table is None for table in stored):
+        raise ValueError(f"no complete index in {folder}")
+    return stored
+
+
+def _index(spark: SparkSession, root: str, cells: int, index: str | None) -> tuple[DataFrame, DataFrame]:
+    return build(spark, root, cells) if index is None else stored_index(spark, index)
+
+
+def ann_knn(spark: SparkSession, root: str, nprobe: int = DEFAULT_NPROBE, cells: int = DEFAULT_CELLS, index: str | None = None) -> DataFrame:
+    """Approximate 10 nearest vectors per request vector through the cell index (a stored one, if named)."""
+    centroids, indexed = _index(spark, root, cells, index)
     q = vector_queries(spark, root, k=10).drop("metadata_filter")
     hits = ann.approximate_nearest(q, indexed, centroids, nprobe)
     return hits.select(F.col("query_id").alias("request_id"), "rank", "id", "score")
 
 
-def ann_recall(spark: SparkSession, root: str, nprobe: int = DEFAULT_NPROBE, cells: int = DEFAULT_CELLS) -> DataFrame:
+def ann_knn_filtered(
+    spark: SparkSession, root: str, nprobe: int = DEFAULT_NPROBE, cells: int = DEFAULT_CELLS, index: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Approximate top k among the vectors whose metadata contains the request's filter.
+
+    Also writes ``recall``: that of each request against exact filtered search, and the mean.
+    """
+    centroids, indexed = _index(spark, root, cells, index)
+    hits = ann.approximate_nearest(filtered_queries(spark, root), indexed, centroids, nprobe)
+    folder = output_dir(spark, "ann_knn_filtered", out)
+    write_table(hits.select(F.col("query_id").alias("request_id"), "rank", "id", "score"), folder, "hits")
+    hits = latest_table(spark, folder, "hits")
+    exact = knn_filtered(spark, root)
+    write_table(ann.recall(*(d.withColumnRenamed("request_id", "query_id") for d in (hits, exact))), folder, "recall")
+    return hits
+
+
+def ann_recall(spark: SparkSession, root: str, nprobe: int = DEFAULT_NPROBE, cells: int = DEFAULT_CELLS, index: str | None = None) -> DataFrame:
     """Recall@10 of approximate against exact search, per request and overall (null id)."""
-    centroids, indexed = build(spark, root, cells)
-    q = vector_queries(spark, root, k=10).drop("metadata_filter")
-    approx = ann.approximate_nearest(q, indexed, centroids, nprobe)
-    exact = nearest(q, vectors(spark, root))
-    r = ann.recall(approx, exact)
+    approx = ann_knn(spark, root, nprobe, cells, index).withColumnRenamed("request_id", "query_id")
+    r = ann.recall(approx, knn(spark, root).withColumnRenamed("request_id", "query_id"))
     return r.select(F.col("query_id").alias("request_id"), "k", "found", "recall")
 
 

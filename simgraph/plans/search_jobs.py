@@ -40,6 +40,11 @@ def vector_queries(spark: SparkSession, root: str, k: int | None = 10) -> DataFr
     return r.select(F.col("request_id").alias("query_id"), "query_vector", kcol.cast("int").alias("k"), "metadata_filter")
 
 
+def filtered_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Requests with a valid query vector and a JSON object as filter."""
+    return vector_queries(spark, root, k=None).filter(is_json_object("metadata_filter")).withColumnRenamed("metadata_filter", "filter")
+
+
 def clamped_k(k, default: int = 10, max_k: int = MAX_K):
     return F.least(F.greatest(F.coalesce(k, F.lit(default)), F.lit(1)), F.lit(max_k))
 
@@ -63,9 +68,7 @@ def knn(spark: SparkSession, root: str) -> DataFrame:
 
 def knn_filtered(spark: SparkSession, root: str) -> DataFrame:
     """Top-k among vectors whose metadata contains the request's filter (filter first)."""
-    q = vector_queries(spark, root, k=None).filter(is_json_object("metadata_filter"))
-    q = q.withColumnRenamed("metadata_filter", "filter")
-    return _answer(nearest(q, vectors(spark, root)))
+    return _answer(nearest(filtered_queries(spark, root), vectors(spark, root)))
 
 
 def knn_by_id(spark: SparkSession, root: str) -> DataFrame:

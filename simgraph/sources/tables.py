@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_KEYS = 200_000
+"""Rows of a table of keys up to which joins may broadcast it, some 20 MB of ids."""
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,3 +84,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not df.sparkSession.sparkContext.getCheckpointDir():
         df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(keys: DataFrame, most_rows: int = BROADCAST_KEYS) -> DataFrame:
+    """``keys`` written once, and broadcast in joins when it has at most ``most_rows`` rows.
+
+    The other side of such a join is then not shuffled; larger tables are joined by key.
+    """
+    keys = cut_lineage(keys)
+    return F.broadcast(keys) if keys.count() <= most_rows else keys

@@ -7,12 +7,14 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from simgraph.functions.jsondoc import document_contains
 from simgraph.operators import hybrid as hy
+from simgraph.operators import knn
 from simgraph.operators.knn import nearest, within_distance
 from simgraph.plans import search_jobs
 
@@ -141,3 +143,30 @@ def test_strategies_agree_on_random_data(spark):
     c = sorted(tuple(r) for r in nearest(q, v, max_broadcast_bytes=100, block_rows=70).collect())
     assert a == b == c
     assert len(a) == sum(min(r.k, len(cands)) for r in q.collect())
+
+
+def test_tiles_do_not_change_a_result(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(f"c{i:03d}", rng.integers(-2, 3, 3).astype(float).tolist(), json.dumps({"n": i % 3})) for i in range(200)]
+    asked = [(i, rng.standard_normal(3).tolist(), int(rng.integers(0, 40)), '{"n": 1}' if i % 2 else None, f"c{i:03d}") for i in range(50)]
+    candidates = pa.table({"id": [r[0] for r in rows], "embedding": pa.array([r[1] for r in rows], pa.list_(pa.float32())), "metadata": [r[2] for r in rows]})
+    queries = {name: [a[n] for a in asked] for n, name in enumerate(["query_id", "query_vector", "k", "filter", "exclude_id"])}
+
+    def answer():
+        top = knn._TopK(knn._Queries(pa.table(queries), "bigint"))
+        top.add(candidates)
+        return top.result().to_pylist()
+
+    whole = answer()
+    monkeypatch.setattr(knn, "QUERY_TILE", 7)
+    monkeypatch.setattr(knn, "CANDIDATE_TILE", 13)
+    assert answer() == whole
+    for i, vector, k, text, own in asked:
+        want = brute_force(rows, vector, k, json.loads(text) if text else None, own)
+        assert [r["id"] for r in whole if r["query_id"] == i] == [w[0] for w in want]
+
+
+def test_hits_carry_columns_of_the_candidates(spark, vectors):
+    q = spark.createDataFrame([(1, [1.0, 0.0], 2)], "query_id bigint, query_vector array<float>, k int")
+    hits = nearest(q, vectors, returning=["metadata", "embedding"]).orderBy("rank").collect()
+    assert [(h.id, h.metadata, h.embedding) for h in hits] == [("v1", VECTORS[0][2], [1.0, 0.0]), ("v5", "{}", [2.0, 0.0])]

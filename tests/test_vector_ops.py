@@ -88,7 +88,7 @@ def _replay(root):
         v = r["embedding"] if r["embedding"] is not None else parse(r["embedding_text"])
         if op not in ("upsert", "insert", "update", "delete") or (op in ("update", "delete") and r["id"] is None):
             continue
-        if (op in ("upsert", "insert") and not given) or (op != "delete" and given and not ok(v)) or not obj(r["metadata"]):
+        if (op in ("upsert", "insert") and not given) or (given and not ok(v)) or not obj(r["metadata"]):
             continue
         i = r["id"] if r["id"] is not None else f"gen-{r['batch_id']}-{r['seq']}"
         m = r["metadata"]
