@@ -222,48 +222,42 @@ def jaccard(edges: DataFrame, pairs: DataFrame, depth: int = 1, labels: list[str
 def shortest_paths(edges: DataFrame, pairs: DataFrame, max_depth: int = 5) -> DataFrame:
     """(start_id, end_id, nodes, edge_ids, length): one shortest trail per pair.
 
-    Ties go to the smallest ``nodes`` array, then ``edge_ids``; the minimum is kept per
-    (start, vertex) at each hop, which is exact because every prefix of a smallest
-    shortest path is itself a smallest shortest path.  For start == end the shortest
-    closed trail is returned (see :func:`shortest_closed_trails`).  No trail within
-    ``max_depth``: no row.
+    Ties go to the smallest ``nodes`` array, then ``edge_ids``.  Distances are searched
+    outward from each distinct end, until all its starts are reached.  Every start then
+    walks back, at each hop to the smallest vertex that is one nearer, so that only one
+    path per pair is ever built.  For start == end the shortest closed trail is returned
+    (see :func:`shortest_closed_trails`).  No trail within ``max_depth``: no row.
     """
-    adj = cut_lineage(adjacency(edges), max_depth)
-    p = cut_lineage(pairs.select("start_id", "end_id").distinct(), max_depth)
+    adj = cut_lineage(adjacency(edges))
+    p = cut_lineage(pairs.select("start_id", "end_id").distinct())
     open_pairs = p.filter(F.col("start_id") != F.col("end_id"))
-    starts = open_pairs.select(F.col("start_id").alias("seed")).distinct()
-    state = starts.select(
-        "seed", F.col("seed").alias("v"), F.array("seed").alias("nodes"), F.array().cast("array<string>").alias("edge_ids")
+    frontier = open_pairs.select("end_id", F.col("end_id").alias("v"), F.lit(0).alias("dist")).distinct()
+    reached = frontier
+    wanted = pending = open_pairs.withColumnRenamed("start_id", "v")
+    hops = 0
+    while hops < max_depth and not pending.isEmpty():
+        hops += 1
+        step = frontier.join(pending.select("end_id").distinct(), "end_id", "left_semi").join(adj, "v")
+        step = step.select("end_id", F.col("u").alias("v")).distinct().join(reached, ["end_id", "v"], "left_anti")
+        frontier = cut_lineage(step.withColumn("dist", F.lit(hops)))
+        reached = reached.unionByName(frontier)
+        pending = wanted.join(reached, ["end_id", "v"], "left_anti")
+
+    nearer = reached.select("end_id", F.col("v").alias("u"), (F.col("dist") + 1).alias("left"))
+    walk = wanted.join(reached, ["end_id", "v"]).select(
+        F.col("v").alias("start_id"), "end_id", "v", F.array("v").alias("nodes"), F.array().cast("array<string>").alias("edge_ids"),
+        F.col("dist").alias("left"), F.col("dist").alias("length"),
     )
-    visited = state.select("seed", "v")
-    frontier = state
-    found = []
-    targets = open_pairs.select(F.col("start_id").alias("seed"), F.col("end_id").alias("v"))
-    pending = targets
-    for d in range(1, max_depth + 1):
-        step = frontier.join(pending.select("seed").distinct(), "seed", "left_semi").join(adj, "v").select(
-            "seed",
-            F.col("u").alias("v"),
-            F.concat("nodes", F.array("u")).alias("nodes"),
-            F.concat("edge_ids", F.array("eid")).alias("edge_ids"),
-        )
-        step = step.join(visited, ["seed", "v"], "left_anti")
-        frontier = step.groupBy("seed", "v").agg(F.min(F.struct("nodes", "edge_ids")).alias("_p")).select(
-            "seed", "v", "_p.nodes", "_p.edge_ids"
+    result = walk.where("left = 0")
+    for _ in range(hops):
+        steps = walk.where("left > 0").join(adj, "v").join(nearer, ["end_id", "u", "left"], "left_semi")
+        walk = steps.groupBy("start_id", "end_id", "nodes", "edge_ids", "left", "length").agg(F.min(F.struct("u", "eid")).alias("_s")).select(
+            "start_id", "end_id", F.col("_s.u").alias("v"), F.concat("nodes", F.array("_s.u")).alias("nodes"),
+            F.concat("edge_ids", F.array("_s.eid")).alias("edge_ids"), (F.col("left") - 1).alias("left"), "length",
         )
-        frontier = cut_lineage(frontier, d)
-        hit = frontier.join(pending, ["seed", "v"], "left_semi")
-        found.append(hit.withColumn("length", F.lit(d)))
-        pending = cut_lineage(pending.join(hit.select("seed", "v"), ["seed", "v"], "left_anti"), d)
-        visited = cut_lineage(visited.unionByName(frontier.select("seed", "v")), d)
-        if d < max_depth and pending.isEmpty():
-            break
-    out = found[0] if found else None
-    for f in found[1:]:
-        out = out.unionByName(f)
-    result = out.select(
-        F.col("seed").alias("start_id"), F.col("v").alias("end_id"), "nodes", "edge_ids", F.col("length").cast("int")
-    )
+        walk = cut_lineage(walk)
+        result = result.unionByName(walk.where("left = 0"))
+    result = result.select("start_id", "end_id", "nodes", "edge_ids", "length")
     closed = p.filter(F.col("start_id") == F.col("end_id"))
     if closed.isEmpty():
         return result

@@ -14,7 +14,7 @@ from simgraph.functions.jsondoc import is_json_object
 from simgraph.functions.vectors import cosine_similarity, is_valid_vector, vector_problem
 from simgraph.operators import hybrid as hy
 from simgraph.operators.knn import nearest, within_distance
-from simgraph.plans.graph_jobs import kept_entities, load_raw_graph
+from simgraph.plans.graph_jobs import accepted_edges, kept_entities, load_raw_graph
 from simgraph.sources.tables import latest_table, output_dir, read_table, write_table
 
 PEOPLE_TIES = ["region", "role", "level", "active"]
@@ -126,8 +126,8 @@ def hits_join_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _hybrid(spark: SparkSession, root: str, queries: DataFrame, region: str, labels: list[str] | None) -> DataFrame:
-    graph = load_raw_graph(spark, root).graph
-    edges = graph.edges if labels is None else graph.relationships()
+    # Types are never listed as neighbours, so relationships are all that one hop needs.
+    edges = accepted_edges(spark, root)
     out = hy.hybrid_query(queries, vectors(spark, root), people(spark, root), {"region": region}, edges, 1, labels)
     return out.select(F.col("query_id").alias("request_id"), "rank", "id", "score", "neighbors")
 

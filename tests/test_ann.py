@@ -76,3 +76,21 @@ def test_new_vectors_get_cells_without_training(spark, root, index):
     table = spark.createDataFrame([tuple(first), ("new", fresh), ("zero", [0.0] * 768)], "id string, embedding array<float>")
     got = ann.assign_new(table, *reversed(ann_jobs.stored_index(spark, index[0])))
     assert {r.id: r.cell for r in got.collect()} == {stored[0].id: stored[0].cell, "new": cell_of(np.float32(fresh), centroids)[1], "zero": None}
+
+
+def test_hybrid_query_through_the_stored_index(spark, root, index):
+    exact = {(r.request_id, r.id): r for r in search_jobs.hybrid_query(spark, root).collect()}
+    stored = {r.id: r for r in search_jobs.vectors(spark, root).collect()}
+    got = {(r.request_id, r.id): r for r in ann_jobs.hybrid_query_indexed(spark, root, index=index[0]).collect()}
+    assert len(exact.keys() & got.keys()) >= 0.9 * len(exact) > 0
+    for key, r in got.items():
+        assert (r.metadata, r.embedding) == (stored[r.id].metadata, stored[r.id].embedding)
+        assert r.sql_row.id == r.id and r.sql_row.region == "NA"
+        assert key not in exact or (r.score, r.neighbors) == (exact[key].score, exact[key].neighbors)
+
+
+def test_an_index_is_built_once_for_a_table(spark, data_dir, monkeypatch):
+    small = os.path.join(data_dir, "sf0.001")
+    first = sorted(map(tuple, ann_jobs.ann_knn(spark, small, cells=5).collect()))
+    monkeypatch.setattr(ann_jobs, "build", None)
+    assert sorted(map(tuple, ann_jobs.ann_knn(spark, small, cells=5).collect())) == first
