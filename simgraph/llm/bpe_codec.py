@@ -86,13 +86,19 @@ class BytePairs:
             if mark in self.special:
                 yield False, mark
                 continue
-            done = 0
+            # A piece must end where the pattern sees no more than it does in the whole text.  It looks ahead
+            # at white space only, so before a long part each match of white space is a piece of its own.
+            done, blanks = 0, []
             for m in regex.finditer(PATTERN, mark):
                 if m.end() - m.start() > LONG:
-                    if m.start() > done:
-                        yield False, mark[done : m.start()]
+                    before = blanks[0].start() if blanks else m.start()
+                    if before > done:
+                        yield False, mark[done:before]
+                    yield from ((False, b[0]) for b in blanks)
                     yield from ((i > 0, half) for i, half in enumerate(halves(m[0])))
-                    done = m.end()
+                    done, blanks = m.end(), []
+                else:
+                    blanks = [*blanks, m] if regex.fullmatch(r"\s+", m[0]) else []
             if done < len(mark):
                 yield False, mark[done:]
 

@@ -50,6 +50,20 @@ def test_equals_tokenizers_library_and_decodes_to_the_text(spark, path):
         assert row.text == text
 
 
+def test_white_space_before_long_parts(spark, path):
+    library = Tokenizer.from_file(path)
+    blanks = ["", "\n\n", " \n", "\t\t", "\n\n ", "\n \t\n"]
+    texts = [f"{start}{blank}{part * 70_000}{blank}end" for start in ("", "It's 1.") for blank in blanks for part in "=a"]
+    texts += ["x" + "\n" * 70_000 + "y", "\n\n" + "=" * 70_000 + "\n\n" + "a" * 70_000]
+    vocabulary = BytePairs.load(path)
+    for text in texts:
+        pieces = list(vocabulary.parts(text))
+        assert len(pieces) > 1 and "".join(piece for _, piece in pieces) == text
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(4)
+    for row in encode(docs, spark.sparkContext.broadcast(vocabulary)).collect():
+        assert np.frombuffer(row.token_ids, "<u4").tolist() == library.encode(texts[row.id], add_special_tokens=False).ids
+
+
 def test_empty_table_and_broken_bytes(spark, path):
     vocabulary = spark.sparkContext.broadcast(BytePairs.load(path))
     assert encode(spark.createDataFrame([], "id long, text string"), vocabulary).collect() == []
