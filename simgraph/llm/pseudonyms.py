@@ -39,6 +39,15 @@ FORMATS = {
     "phone": r"(?<![0-9+])(?:\+1[ .-]?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9](?:[ .-]?[0-9]){5,11}|(?:1[ .-])?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4})(?![0-9])",
 }
 _ALL = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in FORMATS.items()))
+ACCOUNT_LENGTHS = {
+    code[:2]: int(code[2:])
+    for code in """
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27 GB22
+    GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 MC27 MD24 ME22 MK19
+    MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 TN24 TR26 UA29 VA22 VG24 XK20
+    """.split()
+}
+"""Letters and digits of an international account number, by its country code."""
 CLUE = "[0-9@=:]|AKIA"
 """Every value of some format holds one of these."""
 REACH = 48
@@ -74,6 +83,16 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
 
 
+def account_ends(candidate: str) -> Iterator[int]:
+    """Where the account number that a run of capitals and digits begins with may end, the likeliest place first."""
+    length = ACCOUNT_LENGTHS.get(candidate[:2])
+    if length and (m := re.match(rf"(?: ?[A-Z0-9]){{{length}}}(?= |$)", candidate)):
+        yield m.end()
+    yield len(candidate)
+    if not length:
+        yield from (m.start() for m in reversed(list(re.finditer(" ", candidate))) if len(candidate[: m.start()].replace(" ", "")) >= 15)
+
+
 def fill(pattern: str, symbols: str, old: str) -> str:
     """Put ``symbols`` in the places of ``pattern`` that ``old`` has letters or digits of; keep the rest."""
     new = iter(symbols)
@@ -176,25 +195,28 @@ class Pseudonyms:
     def replace(self, text: str) -> tuple[str, Counter]:
         """The text with pseudonyms, and how many values of each kind it held."""
         found: Counter = Counter()
-
-        def one(m: re.Match) -> str:
-            new = self.of(m.lastgroup, m[0])
-            if new is None and m.lastgroup in ("card", "iban"):  # digits that fail one check may still be a phone number
-                inner = re.fullmatch(FORMATS["phone"], m[0])
-                kind, new = "phone", self.of("phone", m[0]) if inner else None
-            else:
-                kind = m.lastgroup
-            if new is None:
-                return m[0]
-            found[kind] += 1
-            return new
-
         pieces, done = [], 0
-        for start, end in places(text):
-            pieces += text[done:start], _ALL.sub(one, text[start:end])
-            done = end
+        for place, end in places(text):
+            while m := _ALL.search(text, place, end):
+                kind, value, new = self._first_valid(m.lastgroup, m[0])
+                if new is None:  # a valid value may begin within one that is not
+                    place = m.start() + 1
+                    continue
+                found[kind] += 1
+                pieces += text[done : m.start()], new
+                place = done = m.start() + len(value)
         return "".join([*pieces, text[done:]]), found
 
+    def _first_valid(self, kind: str, candidate: str) -> tuple[str, str, str | None]:
+        """The kind, the value and the pseudonym of what a candidate begins with; None if that isn't valid."""
+        if kind == "iban":
+            tried = ((kind, candidate[:end]) for end in account_ends(candidate))
+        elif kind == "card" and re.fullmatch(FORMATS["phone"], candidate):  # digits that fail one check may still be a phone number
+            tried = iter([(kind, candidate), ("phone", candidate)])
+        else:
+            tried = iter([(kind, candidate)])
+        return next(((k, value, new) for k, value in tried if (new := self.of(k, value)) is not None), (kind, candidate, None))
+
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data in ``text``: ``id, text, found`` (values replaced, by kind).

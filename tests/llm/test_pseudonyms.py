@@ -39,6 +39,15 @@ def test_invalid_values_stay():
     assert Pseudonyms(b"key").replace(text) == (text, {})
 
 
+def test_values_next_to_capitals_and_digits():
+    p = Pseudonyms(b"key")
+    account, card = "DE89 3704 0044 0532 0130 00", "4111 1111 1111 1111"
+    hidden, hidden_card = p.replace(account)[0], p.replace(card)[0]
+    assert hidden != account and hidden_card != card
+    assert p.replace(f"{account} BIC COBADEFF, {account} EUR 20") == (f"{hidden} BIC COBADEFF, {hidden} EUR 20", {"iban": 2})
+    assert p.replace(f"NR20 {card} and AB12 {account} OK") == (f"NR20 {hidden_card} and AB12 {hidden} OK", {"card": 1, "iban": 1})
+
+
 def test_rows(spark):
     rows = [(1, None), (2, ""), (None, "x 9.9.9.9"), (3, "x 9.9.9.9"), (3, "x 9.9.9.9"), (4, "word " * 100_000 + "9.9.9.9")]
     got = pseudonymise(spark.createDataFrame(rows, "id long, text string"), b"key").collect()
