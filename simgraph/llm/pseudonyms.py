@@ -148,6 +148,8 @@ class Pseudonyms:
     def _date(self, value: str) -> str | None:
         order = (0, 1, 2) if "-" in value else (2, 1, 0) if "." in value else (2, 0, 1)
         parts = re.split(r"[-./]", value)
+        if "/" in value and int(parts[0]) > 12:  # no month, so the day stands first
+            order = (2, 1, 0)
         try:
             day = date(*(int(parts[i]) for i in order))
         except ValueError:

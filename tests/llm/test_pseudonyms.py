@@ -39,6 +39,14 @@ def test_invalid_values_stay():
     assert Pseudonyms(b"key").replace(text) == (text, {})
 
 
+def test_dates_with_slashes_in_either_order():
+    p = Pseudonyms(b"key")
+    year, month, day = p.replace("1980-12-25")[0].split("-")
+    assert (year, month, day) != ("1980", "12", "25")
+    assert p.replace("12/25/1980, 25/12/1980") == (f"{month}/{day}/{year}, {day}/{month}/{year}", {"date": 2})
+    assert p.replace("31/02/1980, 25/13/1980") == ("31/02/1980, 25/13/1980", {})
+
+
 def test_values_next_to_capitals_and_digits():
     p = Pseudonyms(b"key")
     account, card = "DE89 3704 0044 0532 0130 00", "4111 1111 1111 1111"
