@@ -35,7 +35,11 @@ LABELS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|pager|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-"""Words in a class or id that mark an element beside the main text."""
+"""Words in a class or id that mark an element beside the main text, unless it wraps that text."""
+TALK = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+"""Those of elements that are often longer than the main text."""
+STATES = re.compile(r"(?:^|(?<=[\s_-]))(?:no|has|with|without)[_-]\S*|[^\s_-]+[_-](?:open|closed)(?![^\s_-])", re.IGNORECASE)
+"""Parts of a class or id that tell what else is on the page, such as ``no-sidebar`` or ``comments-open``."""
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(?:!|\?)[^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.DOTALL)
 ATTRIBUTE = re.compile(r"([a-zA-Z-]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
@@ -49,34 +53,79 @@ class Line:
     plain: int
     beside: bool
     article: bool
+    label: int
 
 
-def _beside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element stands beside the main text."""
+@dataclass
+class Label:
+    """An element marked by its class or id; the first one of a page stands for the page itself."""
+
+    within: int = 0
+    in_article: bool = False
+    talk: bool = False
+    plain: int = 0
+    article: int = 0
+    own_article: int = 0
+    beside: bool = False
+    has_article: bool = False
+
+
+def _beside(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
+    """Whether an element stands beside the main text, and the class and id if they mark it as such."""
     if tag in BESIDE or tag == "header" and not in_article:
-        return True
+        return True, ""
     if not attributes.strip() or tag in ("html", "body", "article", "main"):
-        return False
+        return False, ""
     values = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}
-    return (
+    names = STATES.sub(" ", f"{values.get('class', '')} {values.get('id', '')}")
+    beside = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or values.get("role", "").lower() in ROLES
         or bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", "")))
-        or any(LABELS.search(values.get(k, "")) for k in ("class", "id"))
     )
-
-
-def lines_of(html: str) -> Iterator[Line]:
-    """Strip markup; every block element starts and ends a line."""
+    return beside, names if LABELS.search(names) else ""
+
+
+def lines_of(html: str) -> list[Line]:
+    """Strip markup; every block element starts and ends a line.
+
+    Elements marked by their class or id stand beside the main text, except those that
+    wrap it: that hold most of the page's text, or an article where there is none outside.
+    """
+    labels = [Label()]
+    lines = list(_blocks(html, labels))
+    for line in lines:
+        if not line.beside:
+            labels[line.label].plain += line.plain
+            labels[line.label].own_article += line.plain * line.article
+    for label in reversed(labels):
+        label.article += label.own_article
+        if label is not labels[0]:
+            labels[label.within].plain += label.plain
+            labels[label.within].article += label.article
+    whole = labels[0].plain
+    labels[0].has_article = labels[0].own_article > 0
+    for label in labels[1:]:
+        outer = labels[label.within]
+        most = label.plain == whole or not label.talk and 2 * label.plain > whole
+        label.beside = outer.beside or not (most or label.article and not label.in_article and not outer.has_article)
+        label.has_article = outer.has_article or label.own_article > 0
+    for line in lines:
+        line.beside = line.beside or labels[line.label].beside
+    return lines
+
+
+def _blocks(html: str, labels: list[Label]) -> Iterator[Line]:
+    """The lines of a page; marked elements are added to ``labels``."""
     pieces: list[str] = []
     plain = place = 0
-    open_tags: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # tag, beside, link, article
+    open_tags: list[tuple[str, tuple[bool, int], bool, bool]] = [("", (False, 0), False, False)]  # tag, beside and label, link, article
 
     def flush() -> Line | None:
         nonlocal plain
         text = " ".join(unescape("".join(pieces)).split())
-        line = Line(text, plain, open_tags[-1][1], open_tags[-1][3]) if text else None
+        line = Line(text, plain, open_tags[-1][1][0], open_tags[-1][3], open_tags[-1][1][1]) if text else None
         pieces.clear()
         plain = 0
         return line
@@ -100,7 +149,7 @@ def lines_of(html: str) -> Iterator[Line]:
             yield line
         if closing:
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
-            changes = depth and open_tags[depth - 1][1:2] != open_tags[-1][1:2]
+            changes = depth and open_tags[depth - 1][1] != open_tags[-1][1]
             if changes and (line := flush()):
                 yield line
             if depth:
@@ -108,11 +157,14 @@ def lines_of(html: str) -> Iterator[Line]:
         elif tag not in VOID and not m[3].endswith("/"):
             if open_tags[-1][0] in CLOSED_BY_NEXT.get(tag, ()):
                 open_tags.pop()
-            _, beside, link, article = open_tags[-1]
-            inner = beside or _beside(tag, m[3], article)
-            if inner != beside and (line := flush()):
+            _, (beside, label), link, article = open_tags[-1]
+            inner, names = (True, "") if beside else _beside(tag, m[3], article)
+            if (names or inner != beside) and (line := flush()):
                 yield line
-            open_tags.append((tag, inner, link or tag == "a", article or tag in ("article", "main")))
+            if names:
+                labels.append(Label(label, article, bool(TALK.search(names))))
+                label = len(labels) - 1
+            open_tags.append((tag, (inner, label), link or tag == "a", article or tag in ("article", "main")))
     add(html[place:])
     if line := flush():
         yield line

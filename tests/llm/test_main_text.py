@@ -24,6 +24,15 @@ def test_surge_and_dive_without_article_element():
     assert main_text(page) == f"Title {LONG} Short. {LONG}"
 
 
+def test_marked_elements_that_wrap_the_main_text():
+    for name in ("site no-sidebar", "with-sidebar", "comments-open", "page_has-sidebar", "social", "widget"):
+        assert main_text(f"<body><div class='{name}'><div class='ad'>Buy</div><article><p>{LONG}</article></div>") == LONG
+        assert main_text(f"<body><div id='{name}'><div class='ad'>Buy</div><p>{LONG}<p>{LONG}</div><div>Imprint</div>").startswith(f"{LONG} {LONG}")
+    comments = f"<div id='comments'><article>{LONG}</article><article>{LONG}</article></div>"
+    assert main_text(f"<article><p>Short.</article>{comments}") == "Short."
+    assert main_text(f"<div class='widget'><article><p>{LONG}</article>{comments}</div>") == LONG
+
+
 def test_broken_markup():
     assert main_text("<article><p>one<p>two &am") == "one two &am"
     assert main_text("<article><p>one</p><script>x = 1; <p>two") == "one"
