@@ -4,12 +4,14 @@ Markup is stripped so that every block element becomes a line.  Lines inside ele
 that are never part of an article (menus, adverts, forms, comments and the like) count
 as empty, and text inside links counts for nothing.  Summing the lengths over a sliding
 window of lines gives a curve: the main text begins where it surges and ends where it
-dives.  All text between the two is kept, short lines included.
+dives.  All text between the two is kept, short lines and links included.  Several such
+stretches belong together if they have paragraphs in the same element.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -29,6 +31,7 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 DROPPED = set("head script style noscript template svg math iframe object canvas audio video map title".split())
 BESIDE = set("nav footer aside form button select textarea dialog menu fieldset".split())
+NESTED = set("p h1 h2 h3 h4 h5 h6 hgroup section blockquote pre ul ol li dl dt dd figure figcaption details summary".split())
 CLOSED_BY_NEXT = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
 LABELS = re.compile(
@@ -54,6 +57,8 @@ class Line:
     beside: bool
     article: bool
     label: int
+    parents: tuple[int, int]
+    """The element that the text stands in and the one around it; paragraphs, lists and sections count as text."""
 
 
 @dataclass
@@ -120,12 +125,14 @@ def _blocks(html: str, labels: list[Label]) -> Iterator[Line]:
     """The lines of a page; marked elements are added to ``labels``."""
     pieces: list[str] = []
     plain = place = 0
-    open_tags: list[tuple[str, tuple[bool, int], bool, bool]] = [("", (False, 0), False, False)]  # tag, beside and label, link, article
+    # Tag, beside and label, link, article, parents.
+    open_tags: list[tuple[str, tuple[bool, int], bool, bool, tuple[int, int]]] = [("", (False, 0), False, False, (0, 0))]
+    elements = 0
 
     def flush() -> Line | None:
         nonlocal plain
         text = " ".join(unescape("".join(pieces)).split())
-        line = Line(text, plain, open_tags[-1][1][0], open_tags[-1][3], open_tags[-1][1][1]) if text else None
+        line = Line(text, plain, open_tags[-1][1][0], open_tags[-1][3], open_tags[-1][1][1], open_tags[-1][4]) if text else None
         pieces.clear()
         plain = 0
         return line
@@ -157,14 +164,17 @@ def _blocks(html: str, labels: list[Label]) -> Iterator[Line]:
         elif tag not in VOID and not m[3].endswith("/"):
             if open_tags[-1][0] in CLOSED_BY_NEXT.get(tag, ()):
                 open_tags.pop()
-            _, (beside, label), link, article = open_tags[-1]
+            _, (beside, label), link, article, parents = open_tags[-1]
             inner, names = (True, "") if beside else _beside(tag, m[3], article)
             if (names or inner != beside) and (line := flush()):
                 yield line
             if names:
                 labels.append(Label(label, article, bool(TALK.search(names))))
                 label = len(labels) - 1
-            open_tags.append((tag, (inner, label), link or tag == "a", article or tag in ("article", "main")))
+            if tag not in INLINE:
+                elements += 1
+                parents = (parents[0] if tag in NESTED else elements, parents[0])
+            open_tags.append((tag, (inner, label), link or tag == "a", article or tag in ("article", "main"), parents))
     add(html[place:])
     if line := flush():
         yield line
@@ -172,21 +182,25 @@ def _blocks(html: str, labels: list[Label]) -> Iterator[Line]:
 
 def main_text(html: str | None) -> str:
     """The text between the surge and the dive of the page's line blocks, joined by spaces."""
-    lines = list(lines_of(html or ""))
-    marked = any(line.article and not line.beside for line in lines)
-    size = np.array([0 if line.beside or marked and not line.article else line.plain for line in lines], dtype=np.int64)
+    lines = [line for line in lines_of(html or "") if not line.beside]
+    marked = any(line.article for line in lines)
+    size = np.array([0 if marked and not line.article else line.plain for line in lines], dtype=np.int64)
     if not size.any():
         return ""
     total = np.convolve(size, np.ones(WINDOW, dtype=np.int64))  # total[i]: lines i - WINDOW + 1 to i
     # Inside an article element any text counts; elsewhere a surge takes more than a few short lines.
     surges = total >= (1 if marked else min(SURGE, total.max()))
     edges = np.flatnonzero(np.diff(np.concatenate([[0], surges.astype(np.int8), [0]])))
-    runs = edges.reshape(-1, 2)
-    if not marked:
-        runs = [max(runs.tolist(), key=lambda r: size[max(0, r[0] - WINDOW + 1) : r[1]].sum())]
-    first, dive = max(0, runs[0][0] - WINDOW + 1), runs[-1][1]
-    kept = [line.text for line, n in zip(lines[first:dive], size[first:dive], strict=False) if not line.beside and (n or line.article)]
-    return " ".join(kept)
+    runs = [(max(0, first - WINDOW + 1), min(dive, len(lines))) for first, dive in edges.reshape(-1, 2).tolist()]
+    if marked:
+        return " ".join(line.text for line in lines[runs[0][0] : runs[-1][1]] if line.article)
+    # An element with a single line is a paragraph of the one around it.
+    held = Counter(p for line in lines for p in set(line.parents))
+    parents = [{line.parents[held[line.parents[0]] == 1] for line, n in zip(lines[a:b], size[a:b], strict=True) if n} for a, b in runs]
+    largest = max(range(len(runs)), key=lambda i: size[slice(*runs[i])].sum())
+    joined = [run for run, p in zip(runs, parents, strict=True) if p & parents[largest]]
+    texts = np.flatnonzero(size[joined[0][0] : joined[-1][1]]) + joined[0][0]
+    return " ".join(line.text for line in lines[texts[0] : texts[-1] + 1])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -24,6 +24,21 @@ def test_surge_and_dive_without_article_element():
     assert main_text(page) == f"Title {LONG} Short. {LONG}"
 
 
+def test_text_on_both_sides_of_short_lines():
+    menu = "".join(f"<div><a href='/{i}'>Menu {i}</a></div>" for i in range(12))
+    items = "".join(f"<li>Item {i}</li>" for i in range(20))
+    links = "".join(f"<p><a href='/{i}'>Link {i}</a></p>" for i in range(9))
+    for between, kept in (
+        ("<div class='ad'>" + "<p>Buy</p>" * 9 + "</div>", ""),
+        (f"<ul>{items}</ul>", " ".join(f"Item {i}" for i in range(20)) + " "),
+        (links, " ".join(f"Link {i}" for i in range(9)) + " "),
+    ):
+        for start, end in (("<p>", "</p>"), ("<section><h2>", "</h2></section>"), ("<div>", "</div>")):
+            text = f"{start}{LONG}{end}"
+            page = f"<body>{menu}<div>{text * 3}{between}{text}</div>{menu}<div>Imprint</div></body>"
+            assert main_text(page) == f"{LONG} {LONG} {LONG} {kept}{LONG}"
+
+
 def test_marked_elements_that_wrap_the_main_text():
     for name in ("site no-sidebar", "with-sidebar", "comments-open", "page_has-sidebar", "social", "widget"):
         assert main_text(f"<body><div class='{name}'><div class='ad'>Buy</div><article><p>{LONG}</article></div>") == LONG
