@@ -6,18 +6,21 @@ Once that length reaches the window, the last words are an occurrence of item te
 Only runs of words that occur in some item can match, so all else is skipped in bulk.
 
 The automaton is shipped to every task, so its size is bounded: items are taken in
-blocks of at most ``BLOCK_WORDS`` words, and every document is held against every block.
+blocks of about ``BLOCK_WORDS`` words, and every document is held against every block.
+Tasks build the automata and store them in the shared folder; from there the driver passes
+them on packed, one at a time, and drops each once all documents were held against it.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,17 +125,48 @@ def build(items: list[tuple[str, np.ndarray]], window: int) -> tuple[np.ndarray,
     return known, automaton
 
 
-def _item_blocks(items: DataFrame, most_words: int) -> Iterator[list[tuple[str, np.ndarray]]]:
-    """The items as (id, word hashes), in blocks of bounded size, streamed through the driver."""
-    block, size = [], 0
-    for row in items.orderBy("item_id", "text").toLocalIterator():
-        words = word_hashes(pa.array([row.text]), LETTERS_AND_DIGITS)[0]
-        if block and size + len(words) > most_words:
-            yield block
-            block, size = [], 0
-        block.append((row.item_id, words))
-        size += len(words)
-    yield block
+class _Packed:
+    """A pickled value that is only unpacked by the tasks it is shipped to."""
+
+    def __init__(self, data: bytes):
+        self.data = data
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.data,)
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word hashes of items, and their number."""
+    for part in slices(batches):
+        words, bounds = word_hashes(part["text"], LETTERS_AND_DIGITS)
+        packed = pa.array([words[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+        yield pa.RecordBatch.from_arrays([part["item_id"], packed, pa.array(np.diff(bounds), pa.int64())], ["item_id", "words", "n"])
+
+
+def _automaton(items: pa.Table) -> pa.Table:
+    """Build and pack the automaton of one block."""
+    block = [(i, np.frombuffer(w, np.uint64)) for i, w in zip(items["item_id"].to_pylist(), items["words"].to_pylist(), strict=True)]
+    return pa.table({"automaton": pa.array([pickle.dumps(build(block, items["window"][0].as_py()), pickle.HIGHEST_PROTOCOL)], pa.binary())})
+
+
+def _automata(items: DataFrame, window: int, most_words: int) -> DataFrame:
+    """One packed automaton for each block of items, by the running count of their words."""
+    hashed = cut_lineage(items.mapInArrow(_hashed, "item_id string, words binary, n long").where("n > 0"))
+    sizes = dict(hashed.groupBy(F.spark_partition_id()).agg(F.sum("n")).collect())
+    before, total = {}, 0
+    for partition, n in sorted(sizes.items()):
+        before[partition], total = total, total + n
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = before.get(TaskContext.get().partitionId(), 0)
+        for batch in batches:
+            n = batch["n"].to_numpy()
+            first = done + np.cumsum(n) - n
+            done += int(n.sum())
+            yield pa.RecordBatch.from_arrays([batch["item_id"], batch["words"], pa.array(first // most_words, pa.int64())], ["item_id", "words", "block"])
+
+    blocks = hashed.mapInArrow(numbered, "item_id string, words binary, block long").withColumn("window", F.lit(window))
+    return cut_lineage(blocks.repartition(total // most_words + 1, "block").groupBy("block").applyInArrow(_automaton, "automaton binary"))
 
 
 def _spans(found: np.ndarray) -> list[list[int]]:
@@ -162,11 +196,18 @@ def item_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_
     Each row of ``docs`` gives one row.
     """
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
-    blocks = [docs.sparkSession.sparkContext.broadcast(build(b, window)) for b in _item_blocks(items, block_words)]
-    if len(blocks) == 1:
-        return _against(docs, blocks[0])
+    automata = _automata(items, window, block_words)
+    context, n_blocks = docs.sparkSession.sparkContext, automata.count()
+    if n_blocks < 2:
+        return _against(docs, context.broadcast(_Packed(automata.first().automaton) if n_blocks else build([], window)))
     numbered = cut_lineage(docs.select(F.struct(F.monotonically_increasing_id().alias("row"), "id").alias("id"), "text"))
-    parts = reduce(DataFrame.union, [_against(numbered, b) for b in blocks])
+    found = []
+    for row in automata.toLocalIterator():
+        shipped = context.broadcast(_Packed(row.automaton))
+        matches = _against(numbered, shipped)
+        found.append(cut_lineage(matches.where(F.size("spans") > 0) if found else matches))  # the first block keeps every document
+        shipped.destroy()
+    parts = reduce(DataFrame.union, found)
     merged = parts.groupBy("id").agg(F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     return merged.select("id.id", "n_words", _merge("spans").alias("spans"), "items")
 

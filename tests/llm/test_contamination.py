@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from simgraph.llm import contamination
 from simgraph.llm.contamination import item_matches, judged, without_matches
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -42,6 +43,17 @@ def test_matches_equal_search_for_every_window(spark, block_words):
     assert got == sorted((i, *brute_force(t, items, 6)) for i, t in docs)
 
 
+def test_automata_are_built_by_tasks(spark, monkeypatch):
+    def fail(*_):
+        raise AssertionError("built outside a task")
+
+    monkeypatch.setattr(contamination, "build", fail)
+    items = spark.createDataFrame([(i, f"one two three {i}") for i in range(5)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "one two three 4 and one two three 0"), (2, "one two")], "id long, text string")
+    for block_words in (200_000, 8):
+        assert sorted((r.id, r.n_words, r["items"]) for r in item_matches(docs, items, block_words=block_words).collect()) == [(1, 9, ["0", "4"]), (2, 2, [])]
+
+
 def test_spans_are_cut_out_and_share_of_words_decides(spark):
     items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "Été: One, two... THREE! rest"), (2, "one two"), (3, "x " * 58 + "one two three"), (4, "x " * 57 + "one two three")], "id long, text string")
