@@ -35,7 +35,7 @@ LONG = 65_536
 """Characters beyond which an unsplit part is halved."""
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable character that stands for each byte in a tokenizer file."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     moved = [b for b in range(256) if b not in plain]
@@ -54,7 +54,7 @@ class BytePairs:
     def load(cls, path: str) -> BytePairs:
         """Read a local ``tokenizer.json`` whose ids follow the order of its merges."""
         raw = json.loads(Path(path).read_text(encoding="utf-8"))
-        letters, model = _byte_letters(), raw["model"]
+        letters, model = byte_letters(), raw["model"]
         special = {t["content"]: t["id"] for t in raw["added_tokens"]}
         merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "", 1) for m in model["merges"]]
         if model["type"] != "BPE" or raw["normalizer"] or [model["vocab"][m] for m in merged] != list(range(256, 256 + len(merged))):

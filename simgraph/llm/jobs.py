@@ -1,4 +1,4 @@
-"""Jobs over the corpus tables ``documents``, ``pages``, ``benchmark`` and ``labels`` of a folder."""
+"""Jobs over the corpus tables ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings`` of a folder."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simgraph.llm import bpe_codec, contamination, main_text, maxent_lm, near_duplicates, pseudonyms, token_counts, toxicity, training_order
-from simgraph.sources.tables import output_dir, read_table
+from simgraph.llm import bpe_codec, contamination, main_text, maxent_lm, near_duplicates, packing, pseudonyms, token_alignment, token_counts, toxicity, training_order, whitening
+from simgraph.llm.word_tokens import WordTokenizer
+from simgraph.sources.tables import latest_table, output_dir, read_table, write_table
 
 PSEUDONYM_KEY = "SIMGRAPH_PSEUDONYM_KEY"
 """Environment variable with the secret key of pseudonyms; whoever knows it can undo them."""
@@ -16,6 +17,9 @@ ORDER_KEY = b"epoch-1"
 """Another key gives another training order."""
 TOKENIZER = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
+WORDS = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+"""Id behind every packed document."""
 
 
 def _documents(spark: SparkSession, root: str, id: str = "id") -> DataFrame:
@@ -115,3 +119,35 @@ def document_bpe(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def document_alignment(spark: SparkSession, root: str, out: str | None = None, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document; the aligned ids are written as ``aligned``."""
+    folder, files = output_dir(spark, "token_alignment", out), tokenizers or os.environ["TOKENIZER_DIR"]
+    pair = spark.sparkContext.broadcast(token_alignment.TokenizerPair(os.path.join(files, TOKENIZER), os.path.join(files, PIECES)))
+    write_table(token_alignment.align(_documents(spark, root), pair), folder, "aligned")
+    aligned = latest_table(spark, folder, "aligned")
+    scored = token_alignment.link_scores(aligned, token_alignment.link_counts(aligned))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return scored.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def document_packing(spark: SparkSession, root: str, out: str | None = None, path: str | None = None) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 4,096 tokens."""
+    tokenizer = spark.sparkContext.broadcast(WordTokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], WORDS)))
+    packed = packing.pack(_documents(spark, root), tokenizer, END_OF_DOCUMENT, output_dir(spark, "packing", out))
+    return packed.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("token_ids").alias("ids_crc32"), F.col("tokens").alias("doc_tokens"), "sequence_id", "offset")
+
+
+def embedding_whitening(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored embedding without correlation between its components: one row for each component.
+
+    ``deviation`` is null where it takes more than 64 bits.
+    """
+    vectors = whitening.usable(read_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")))
+    fitted = whitening.fit(vectors)
+    whitened = whitening.whiten(vectors, fitted)
+    error = whitening.identity_error(whitened)
+    rows = whitened.select("id", F.expr("try_cast(deviation as bigint)").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.element_at(F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>"), F.col("place") + 1)
+    return rows.select(F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(error).alias("identity_error"))
