@@ -12,25 +12,36 @@ other, so the two vocabularies alone limit how many pairs there are, whatever th
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simgraph.llm.bpe_codec import BytePairs
+from simgraph.llm.bpe_codec import PATTERN, BytePairs
 from simgraph.llm.words import slices
 
-MOST_PARTS = 400_000
-"""Parts of texts that a task remembers before it starts afresh, some 120 MB."""
+MOST_PARTS = 600_000
+"""Parts of texts that a task remembers before it starts afresh, some 180 MB."""
 _SPACE_AFTER_SPACE = re.compile(r"\s ").search
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )").split
 
 
+def _parts(text: str | None) -> list[str]:
+    """A space and the text, cut before each space behind other text; the space of each part is left out."""
+    if not text:
+        return []
+    text = " " + text
+    return [p[1:] for p in _BEFORE_SPACE(text)] if _SPACE_AFTER_SPACE(text) else text.split(" ")[1:]
+
+
 class TokenizerPair:
     """A byte-level BPE file (A) and a model of pieces that mark spaces (B), small enough to ship to every task.
 
@@ -40,47 +51,47 @@ class TokenizerPair:
     """
 
     def __init__(self, byte_pairs: str, pieces: str):
-        self._load(BytePairs(BytePairs.load(byte_pairs).ranks, {}), Path(pieces).read_bytes())
+        self._load(BytePairs.load(byte_pairs).ranks, Path(pieces).read_bytes())
 
-    def _load(self, a: BytePairs, model: bytes) -> None:
-        self.a, self.model, self.b = a, model, sentencepiece.SentencePieceProcessor(model_proto=model)
+    def _load(self, ranks: dict[bytes, int], model: bytes) -> None:
+        self.ranks, self.model = ranks, model
+        self.a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search("[^▁]▁", p) for p in pieces):
             raise ValueError("a piece of the model holds a space behind other text")
         self.space = self.b.piece_to_id("▁")
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.a_sizes = np.zeros(max(a.ranks.values()) + 1, np.int64)
-        self.a_sizes[list(a.ranks.values())] = [len(t) for t in a.ranks]
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_sizes[list(ranks.values())] = [len(t) for t in ranks]
         self.b_sizes = np.array([len(t) for t in self.b_bytes], np.int64)
         self.known: dict[str, tuple[bytes, bytes] | None] = {}
 
     def __getstate__(self) -> dict:
-        return {"a": self.a, "model": self.model}
+        return {"ranks": self.ranks, "model": self.model}
 
     def __setstate__(self, state: dict) -> None:
         self._load(**state)
 
-    def _part(self, part: str) -> tuple[bytes, bytes] | None:
+    def _ids(self, part: str, b: list[int]) -> tuple[bytes, bytes] | None:
         """Ids of a space and ``part`` in both vocabularies, or None if B writes other bytes."""
-        b = self.b.encode(part) if part else [self.space]
         if b"".join([self.b_bytes[i] for i in b]) != b" " + part.encode():
             return None
-        return np.array(self.a.encode(" " + part), "<u4").tobytes(), np.array(b, "<u4").tobytes()
-
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """Both encodings as little-endian unsigned 32-bit integers; none if the text is empty or B writes other bytes."""
-        if not text:
-            return b"", b""
-        text = " " + text
-        parts = [p[1:] for p in _BEFORE_SPACE(text)] if _SPACE_AFTER_SPACE(text) else text.split(" ")[1:]
+        return array("I", self.a.encode_ordinary(" " + part)).tobytes(), array("I", b).tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
+        """Both encodings of every text as little-endian unsigned 32-bit integers.
+
+        They are empty if a text is null or empty, or if B writes other bytes.
+        """
+        cut = [_parts(t) for t in texts]
         if len(self.known) > MOST_PARTS:
             self.known = {}
-        for part in set(parts).difference(self.known):
-            self.known[part] = self._part(part)
-        coded = [self.known[p] for p in parts]
-        if None in coded:
-            return b"", b""
-        return b"".join([c[0] for c in coded]), b"".join([c[1] for c in coded])
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
+        for part, b in zip(new, self.b.encode(new, num_threads=1), strict=True):
+            self.known[part] = self._ids(part, b or [self.space])
+        coded = [[self.known[p] for p in parts] for parts in cut]
+        return [(b"", b"") if None in c else (b"".join([a for a, _ in c]), b"".join([b for _, b in c])) for c in coded]
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -96,17 +107,18 @@ def shared_ends(a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarra
         middle, cut = (lo + hi - 2) // 2, np.full(len(lo), -1)
         looking, step = np.arange(len(lo)), 0
         while len(looking):
-            for at in (middle[looking] - step, middle[looking] + step):
-                inside = (at >= lo[looking]) & (at < hi[looking] - 1)
-                ends = a[np.where(inside, at, 0)]
-                shared = inside & (b[np.searchsorted(b, ends)] == ends)
+            for way in (-step, step) if step else (0,):
+                at = middle[looking] + way
+                ends = a[at]
+                shared = (at >= lo[looking]) & (at < hi[looking] - 1) & (b[np.searchsorted(b, ends)] == ends)
                 cut[looking[shared]] = at[shared]
+                looking = looking[~shared]
             step += 1
-            looking = looking[(cut[looking] < 0) & (middle[looking] + step < hi[looking] - 1)]
+            looking = looking[middle[looking] + step < hi[looking] - 1]
         divided = cut >= 0
         lo, cut, hi = lo[divided], cut[divided], hi[divided]
         found.append(cut)
-        lo, hi = np.concatenate([lo, cut + 1]), np.concatenate([cut + 1, hi])
+        lo, hi = np.column_stack([lo, cut + 1]).ravel(), np.column_stack([cut + 1, hi]).ravel()  # in order, which bisects faster
         long = hi - lo > 1
         lo, hi = lo[long], hi[long]
     return np.sort(np.concatenate(found))
@@ -127,7 +139,7 @@ def align(docs: DataFrame, pair: Broadcast) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            coded = [pair.value.encode(t) for t in part["text"].to_pylist()]
+            coded = pair.value.encode(part["text"].to_pylist())
             a, b = (np.frombuffer(b"".join([c[side] for c in coded]), "<u4") for side in (0, 1))
             a_bounds, b_bounds = (np.cumsum([0, *(len(c[side]) // 4 for c in coded)]) for side in (0, 1))
             a_ends, b_ends = np.cumsum(pair.value.a_sizes[a]), np.cumsum(pair.value.b_sizes[b])

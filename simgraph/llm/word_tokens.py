@@ -78,4 +78,6 @@ class WordTokenizer:
         return b"".join(map(self.words.__getitem__, self.split(part.lower())))
 
     def _word(self, word: str) -> bytes:
-        return b"".join([self.code[t.id] for t in self.model.tokenize("".join([self.letters[b] for b in word.encode()]))])
+        # Printable ASCII characters stand for themselves.
+        spelled = word if word.isascii() and word.isprintable() else "".join([self.letters[b] for b in word.encode()])
+        return b"".join([self.code[t.id] for t in self.model.tokenize(spelled)])
