@@ -28,6 +28,7 @@ from simgraph.operators.graph import (
     load_graph,
     type_vertices,
 )
+from simgraph.operators.replay import replay
 from simgraph.operators.traversal import cut_lineage
 from simgraph.sources.tables import latest_table, output_dir, read_table, write_table
 
@@ -79,6 +80,18 @@ def graph_load(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     return graph_elements(stored)
 
 
+def graph_apply_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run all graph requests in time order, inactive people removing their entities; one row per element left.
+
+    Writes the final ``vertices`` and ``edges`` tables.
+    """
+    requests = [read_table(spark, root, n) for n in ("entities", "kg_types", "memberships", "relationships")]
+    inactive = read_table(spark, root, "people").where("not active").select("id", F.col("updated_at").alias("at"))
+    folder = output_dir(spark, "graph_apply_changes", out)
+    write_graph(replay(*requests, inactive), folder)
+    return graph_elements(Graph(latest_table(spark, folder, "vertices"), latest_table(spark, folder, "edges")))
+
+
 def entity_create(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Add entities with ids as keys; repeats and reserved ids are written as rejects."""
     kept, rejects = keep_entities(read_table(spark, root, "entities"))

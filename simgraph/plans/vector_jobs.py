@@ -51,6 +51,11 @@ def vector_update(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return _persist(spark, "vector_update", out, table, rejects)
 
 
+def vector_change_results(spark: SparkSession, root: str) -> DataFrame:
+    """What each operation of the change log did to the stored vectors: one row per operation."""
+    return vo.change_results(_vectors(spark, root), read_table(spark, root, "vector_ops"))
+
+
 def vector_delete(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Delete the ids of 'delete' log rows; report requested, deleted and remaining."""
     ids = _ops(spark, root).filter(F.col("op") == "delete").select("id")
