@@ -417,3 +417,17 @@ def within_distance(
         return pa.Table.from_batches(_within(_Queries(qt, id_type), ct, max_distance) if qt.num_rows else [], columns)
 
     return qb.groupBy("_qb", "_cb").cogroup(cb.groupBy("_qb", "_cb")).applyInArrow(score_block, schema)
+
+
+def same_direction(vectors: DataFrame, max_distance: float) -> DataFrame:
+    """Links between vectors within ``max_distance`` of each other: ``a, b``.
+
+    Exact copies are linked to the smallest id among them, which stands for all, so that
+    many copies of one vector do not make links with each other.
+    """
+    rows = vectors.where(F.exists("embedding", lambda x: x != 0)).select("id", "embedding", F.sha2(F.array_join("embedding", ","), 256).alias("_copy"))
+    first = rows.groupBy("_copy").agg(F.min(F.struct("id", "embedding")).alias("first"))
+    copies = rows.select("id", "_copy").join(first.select("_copy", F.col("first.id").alias("b")), "_copy").where("id <> b").select(F.col("id").alias("a"), "b")
+    single = first.select("first.*")
+    near = within_distance(single.select(F.col("id").alias("query_id"), F.col("embedding").alias("query_vector")), single, max_distance)
+    return near.where("query_id < id").select(F.col("query_id").alias("a"), F.col("id").alias("b")).union(copies)

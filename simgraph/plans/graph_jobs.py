@@ -28,6 +28,7 @@ from simgraph.operators.graph import (
     load_graph,
     type_vertices,
 )
+from simgraph.operators.ranking import entity_ranks
 from simgraph.operators.replay import replay
 from simgraph.operators.traversal import cut_lineage
 from simgraph.sources.tables import latest_table, output_dir, read_table, write_table
@@ -229,6 +230,11 @@ def edge_delete(spark: SparkSession, root: str, out: str | None = None) -> DataF
     )
 
 
+def entity_rank(spark: SparkSession, root: str) -> DataFrame:
+    """How important every entity is in the graph of relationships: id, score."""
+    return entity_ranks(kept_entities(spark, root), accepted_edges(spark, root))
+
+
 def _vertices_only(spark: SparkSession, root: str) -> Graph:
     """The entities of the graph, for lookups that need no edges."""
     return Graph(entity_vertices(kept_entities(spark, root, materialize=False)), None)

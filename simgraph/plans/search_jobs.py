@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from simgraph import DIM, MAX_K
 from simgraph.functions.jsondoc import is_json_object
-from simgraph.functions.vectors import cosine_similarity, is_valid_vector, vector_problem
+from simgraph.functions.vectors import cosine_similarity, is_valid_vector, is_zero_vector, vector_problem
 from simgraph.operators import hybrid as hy
-from simgraph.operators.knn import nearest, within_distance
-from simgraph.plans.graph_jobs import accepted_edges, kept_entities, load_raw_graph
-from simgraph.sources.tables import latest_table, output_dir, read_table, write_table
+from simgraph.operators.connections import nearest_unconnected, shortest_connections
+from simgraph.operators.graph import Graph
+from simgraph.operators.knn import nearest, same_direction, within_distance
+from simgraph.operators.merge import merge_entities, merge_report
+from simgraph.plans.graph_jobs import accepted_edges, kept_entities, load_raw_graph, write_graph
+from simgraph.sources.tables import cut_lineage, latest_table, output_dir, read_table, write_table
 
 PEOPLE_TIES = ["region", "role", "level", "active"]
 
@@ -211,6 +214,34 @@ def similar_entities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     )
 
 
+def link_suggestions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each entity with a vector, the most similar ones that share no relationship or neighbour with it."""
+    ids = kept_entities(spark, root).select("id")
+    entities = vectors(spark, root).where(~is_zero_vector("embedding")).join(ids, "id", "left_semi")
+    return nearest_unconnected(entities, accepted_edges(spark, root), k)
+
+
+def search_explain(spark: SparkSession, root: str, most_edges: int = 5) -> DataFrame:
+    """How relationships connect each result of a search by anchor to the anchor: a shortest path, or nulls."""
+    anchors = requests(spark, root).select("request_id", F.col("source_id").alias("a"))
+    ids = kept_entities(spark, root).select("id")
+    hits = cut_lineage(knn_by_id(spark, root).join(anchors, "request_id").join(ids.withColumnRenamed("id", "a"), "a", "left_semi").select("request_id", "rank", "a", F.col("id").alias("b")))
+    paths = shortest_connections(accepted_edges(spark, root), hits, most_edges)
+    return hits.join(paths, ["a", "b"], "left").select("request_id", "rank", F.col("b").alias("id"), "nodes", "labels")
+
+
+def entity_merge(spark: SparkSession, root: str, out: str | None = None, max_distance: float = 1e-4) -> DataFrame:
+    """Merge entities whose vectors point the same way; one row per entity that stays.
+
+    Writes the merged ``vertices`` and the rewired ``edges``.
+    """
+    graph = load_raw_graph(spark, root).graph
+    merged, went = merge_entities(graph, same_direction(vectors(spark, root), max_distance))
+    folder = output_dir(spark, "entity_merge", out)
+    write_graph(merged, folder)
+    return merge_report(Graph(latest_table(spark, folder, "vertices"), latest_table(spark, folder, "edges")), went)
+
+
 def metadata_contains(spark: SparkSession, root: str) -> DataFrame:
     """(filter_no, id) for six fixed filter documents over stored metadata."""
     from simgraph.functions.jsondoc import contains_filter
