@@ -21,7 +21,7 @@ from simgraph import DIM
 from simgraph.functions.embedders import Embedder
 from simgraph.functions.ids import content_hash
 from simgraph.functions.vectors import is_valid_vector, vector_problem
-from simgraph.sources.tables import cut_lineage, latest_table, write_table
+from simgraph.sources.tables import all_versions, cut_lineage, write_table
 
 CACHE_KEY = ["model", "content_hash"]
 
@@ -61,19 +61,17 @@ def embed_keys(keys: DataFrame, embedder: Embedder) -> DataFrame:
 def model_outputs(needed: DataFrame, embedder: Embedder, folder: str | None) -> DataFrame:
     """The embedder's output for every needed key, called once for each.
 
-    With a ``folder``, outputs are kept there, invalid ones too, and a later run with the
-    same folder reads them instead of calling the embedder again.
+    With a ``folder``, outputs are kept there, invalid ones too.  A later run with the same
+    folder reads them and adds those of new keys.
     """
     if folder is None:
         return cut_lineage(embed_keys(needed, embedder))
     spark = needed.sparkSession
-    known = latest_table(spark, folder, "model_outputs")
-    if known is None:
-        fresh = embed_keys(needed, embedder)
-    else:
-        fresh = known.unionByName(embed_keys(needed.join(known.select(*CACHE_KEY), CACHE_KEY, "left_anti"), embedder))
-    write_table(fresh, folder, "model_outputs")
-    return latest_table(spark, folder, "model_outputs").join(needed.select(*CACHE_KEY), CACHE_KEY, "left_semi")
+    known = all_versions(spark, folder, "model_outputs")
+    new = needed if known is None else needed.join(known.select(*CACHE_KEY), CACHE_KEY, "left_anti")
+    if known is None or not new.isEmpty():
+        write_table(embed_keys(new, embedder), folder, "model_outputs")
+    return all_versions(spark, folder, "model_outputs").join(needed.select(*CACHE_KEY), CACHE_KEY, "left_semi")
 
 
 @dataclass

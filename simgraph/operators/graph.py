@@ -74,16 +74,16 @@ class GraphLoad:
 def keep_entities(entities: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Entity create requests -> (kept entities, rejects).
 
-    Ids are keys.  Empty ids and ids with the reserved 'type:' prefix are rejected as
-    'reserved id'.  Per id the row with the earliest ``ingested_at`` wins (ties: the
+    Ids are keys.  Rows without an id are rejected as 'empty id', and ids with the reserved
+    'type:' prefix as 'reserved id'.  Per id the row with the earliest ``ingested_at`` wins (ties: the
     smallest (name, description, type), nulls first); the rest are 'repeat'.  Values are
     kept exactly as given.  Kept rows carry (id, name, description, type, ingested_at).
     """
     cols = ["id", "name", "description", "type", "ingested_at"]
     rows = entities.select(*cols)
-    reserved = (F.col("id") == "") | F.col("id").startswith(TYPE_PREFIX)
-    bad = rows.filter(reserved).withColumn("reason", F.lit("reserved id"))
-    good = rows.filter(~reserved)
+    reason = F.when(F.coalesce("id", F.lit("")) == "", "empty id").when(F.col("id").startswith(TYPE_PREFIX), "reserved id")
+    bad = rows.withColumn("reason", reason).where("reason is not null")
+    good = rows.where(reason.isNull())
     kept, repeats = keep_first(good, ["id"], ["ingested_at", "name", "description", "type"])
     return kept, bad.unionByName(repeats)
 

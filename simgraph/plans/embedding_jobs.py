@@ -13,7 +13,7 @@ from simgraph.functions.embedders import Embedder, hashing_embedder
 from simgraph.operators import embedding as em
 from simgraph.operators.knn import nearest
 from simgraph.plans.graph_jobs import kept_entities
-from simgraph.sources.tables import latest_table, output_dir, read_table, write_table
+from simgraph.sources.tables import job_folder, latest_table, output_dir, read_table, write_table
 
 ENTITY_MODEL = "embed-small-v1"
 
@@ -23,8 +23,12 @@ def _embedder(embedder: Embedder | None) -> Embedder:
 
 
 def embed_text(spark: SparkSession, root: str, embedder: Embedder | None = None, out: str | None = None) -> DataFrame:
-    """Embed every submitted text, calling the model only for uncached keys; grow the cache."""
-    folder = output_dir(spark, "embed_text", out)
+    """Embed every submitted text, calling the model only for uncached keys; grow the cache.
+
+    What the model gave is kept in ``out``, or in a shared folder for ``root``, where the
+    next run finds it.  So a model's name must always stand for the same embeddings.
+    """
+    folder = out or job_folder(spark, "embed_text", root)
     res = em.embed_texts(read_table(spark, root, "texts"), read_table(spark, root, "embedding_cache"), _embedder(embedder), folder=folder)
     write_table(res.cache, folder, "embedding_cache")
     write_table(res.rejects, folder, "rejects")

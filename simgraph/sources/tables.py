@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -74,6 +75,17 @@ def latest_table(spark: SparkSession, folder: str, name: str) -> DataFrame | Non
     return spark.read.parquet(f"{folder}/{name}/version-{done[-1]:06d}") if done else None
 
 
+def all_versions(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The rows of every complete version of a table to which each run adds only what is new, or None."""
+    done = [f"{folder}/{name}/version-{n:06d}" for n, ok in _versions(spark, f"{folder}/{name}") if ok]
+    return spark.read.parquet(*done) if done else None
+
+
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The shared folder in which a job over the tables of ``root`` finds what its earlier runs have stored."""
+    return f"{shared_dir(spark).rstrip('/')}/simgraph-out/{job}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:32]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared folder.
 

@@ -1,9 +1,10 @@
 """Embedding texts as they are submitted, reusing and growing the cache.
 
 Each micro-batch embeds its new text ids against the start cache plus every entry
-written by earlier batches, then appends its new entries.  The new embeddings of a
-batch are written before anything reads them; a replayed batch reuses them instead of
-calling the embedder again, and a write that was cut short is not read.
+written by earlier batches, then appends its new entries.  All that the embedder gave,
+invalid output too, is kept in one table before anything reads it.  So neither a later
+batch nor a replayed one calls it again for the same text, and a write that was cut short
+is not read.
 """
 
 from __future__ import annotations
@@ -41,8 +42,7 @@ def embed_text_stream(
         cache = start_cache
         if grown is not None:
             cache = cache.unionByName(grown.filter(F.col("batch") != batch_id).drop("batch"))
-        batch_dir = f"{folder}/work/batch={batch_id}"
-        res = embed_texts(fresh, cache, model, folder=batch_dir)
+        res = embed_texts(fresh, cache, model, folder=folder)
         write_batch(res.rows, folder, "answers", batch_id)
         write_batch(res.new_entries, folder, "cache_added", batch_id)
         write_batch(res.rejects, folder, "rejects", batch_id)

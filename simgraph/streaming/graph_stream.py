@@ -7,15 +7,18 @@ batches.  Each batch recomputes, with the batch rules, only the elements it can
 and writes them as an overlay; the current graph is the newest row per element.  That
 is what lets an edge that arrived before its entity appear once the entity does, and
 makes arrival order and timestamp lateness irrelevant.  Generated edge ids come from
-row content, so they never change once written.  Each batch's ``rejects`` hold the
-rejected rows among the keys that batch recomputed.
+row content, so they never change once written.  Rejects are overlaid in the same way:
+:func:`current_rejects` leaves out what a later batch has accepted.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simgraph.functions.ids import sorted_props
 from simgraph.operators.graph import EDGE_COLUMNS, VERTEX_COLUMNS, Graph, graph_elements, load_graph
 from simgraph.sources.tables import read_table
 from simgraph.streaming.common import read_batches, run_until_caught_up, stream_folder, table_stream, write_batch
@@ -32,6 +35,26 @@ def _latest(changes: DataFrame | None, key: list[str], cols: list[str]) -> DataF
     return latest.select(*key, *[F.col(f"_l.{c}").alias(c) for c in cols if c not in key])
 
 
+def _rows(kind: str, rows: DataFrame, *more: str) -> DataFrame:
+    """Requests as JSON text in a fixed order of columns, so that a row is found again in any batch."""
+    if "props" in rows.columns:
+        rows = rows.withColumn("props", sorted_props("props"))
+    text = F.to_json(F.struct(*sorted(c for c in rows.columns if c != "reason")))
+    return rows.select(F.lit(kind).alias("input"), text.alias("row"), *more)
+
+
+def current_rejects(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The requests that are rejected by now: ``input, row, reason``; None before the first batch.
+
+    A request that later batches judged again counts as in the last of them.
+    """
+    judged, rejects = (read_batches(spark, folder, name) for name in ("judged", "rejects"))
+    if judged is None:
+        return None
+    last = judged.groupBy("input", "row").agg(F.max("batch").alias("batch"))
+    return rejects.join(last, ["input", "row", "batch"]).select("input", "row", "reason")
+
+
 def graph_changes_stream(
     spark: SparkSession,
     root: str,
@@ -74,16 +97,15 @@ def graph_changes_stream(
             .filter(F.col("id").isNotNull())
             .distinct()
         )
-        unnamed = rels.filter(F.col("id").isNull())
-        touched_rels = (
-            rels.join(near_ids, "id", "left_semi")
-            .unionByName(unnamed.join(src_new, "src", "left_semi"))
-            .unionByName(unnamed.join(dst_new, "dst", "left_semi"))
-            .unionByName(new["relationships"].filter(F.col("id").isNull()))
-        )
+        # Rows without an id are judged again when an end of theirs is named, each once.
+        unnamed = spark.read.parquet(f"{folder}/raw_relationships").where("id is null")
+        unnamed = unnamed.join(src_new.withColumn("_s", F.lit(True)), "src", "left").join(dst_new.withColumn("_d", F.lit(True)), "dst", "left")
+        unnamed = unnamed.where(F.col("_s").isNotNull() | F.col("_d").isNotNull() | (F.col("batch") == batch_id))
+        touched_rels = rels.join(near_ids, "id", "left_semi").unionByName(unnamed.select(*rels.columns))
         # Entities: the loader's rules over every row of the named ids.
-        ent_rows = raw["entities"].join(ent_ids, "id", "left_semi")
-        part = load_graph(ent_rows, kg_types, raw["memberships"].join(mem_ids.withColumnRenamed("id", "entity_id"), "entity_id", "left_semi"), touched_rels.limit(0))
+        ent_rows = raw["entities"].join(ent_ids, "id", "left_semi").unionByName(new["entities"].where("id is null"))
+        touched_members = raw["memberships"].join(mem_ids.withColumnRenamed("id", "entity_id"), "entity_id", "left_semi")
+        part = load_graph(ent_rows, kg_types, touched_members, touched_rels.limit(0))
         current = read_batches(spark, folder, "vertices")
         known = part.graph.entities().select("id")
         if current is not None:
@@ -93,15 +115,14 @@ def graph_changes_stream(
             kept_all.select("id", "name", F.lit(None).cast("string").alias("description"), F.lit(None).cast("string").alias("type"),
                             F.lit(None).cast("timestamp").alias("ingested_at")),
             kg_types,
-            raw["memberships"].join(mem_ids.withColumnRenamed("id", "entity_id"), "entity_id", "left_semi"),
+            touched_members,
             touched_rels,
         )
         write_batch(part.graph.vertices.select(*VERTEX_COLUMNS), folder, "vertices", batch_id)
         write_batch(edges_part.graph.edges.select(*EDGE_COLUMNS), folder, "edges", batch_id)
-        rejects = part.entity_rejects.select(F.lit("entities").alias("input"), F.to_json(F.struct("*")).alias("row"))
-        rejects = rejects.unionByName(edges_part.membership_rejects.select(F.lit("memberships").alias("input"), F.to_json(F.struct("*")).alias("row")))
-        rejects = rejects.unionByName(edges_part.relationship_rejects.select(F.lit("relationships").alias("input"), F.to_json(F.struct("*")).alias("row")))
-        write_batch(rejects, folder, "rejects", batch_id)
+        judged = {"entities": (ent_rows, part.entity_rejects), "memberships": (touched_members, edges_part.membership_rejects), "relationships": (touched_rels, edges_part.relationship_rejects)}
+        write_batch(reduce(DataFrame.union, (_rows(k, rows).distinct() for k, (rows, _) in judged.items())), folder, "judged", batch_id)
+        write_batch(reduce(DataFrame.union, (_rows(k, rows, "reason") for k, (_, rows) in judged.items())), folder, "rejects", batch_id)
 
     run_until_caught_up(tagged, handle, f"{folder}/_checkpoint", processing_time)
     vertices = _latest(read_batches(spark, folder, "vertices"), ["id"], VERTEX_COLUMNS)

@@ -28,12 +28,13 @@ def test_entity_keep_rules(spark):
         ("e2", "Aardvark", None, None, ts(2)),   # same time: smallest name wins
         ("type:x", "Bad", None, None, ts(1)),    # reserved prefix
         ("", "Empty", None, None, ts(1)),
+        (None, "Without id", None, None, ts(1)),
     ]
     kept, rejects = keep_entities(spark.createDataFrame(rows, ENT))
     got = {r.id: r.name for r in kept.collect()}
     assert got == {"e1": "Alpha", "e2": " Beta "}
-    reasons = sorted((r.id, r.reason) for r in rejects.collect())
-    assert reasons == [("", "reserved id"), ("e1", "repeat"), ("e1", "repeat"), ("e2", "repeat"), ("type:x", "reserved id")]
+    reasons = sorted((r.id or "", r.reason) for r in rejects.collect())
+    assert reasons == [("", "empty id"), ("", "empty id"), ("e1", "repeat"), ("e1", "repeat"), ("e2", "repeat"), ("type:x", "reserved id")]
 
 
 def test_relationship_rules(spark):
