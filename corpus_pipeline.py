@@ -34,10 +34,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles: that with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id stay.
+    Rows that repeat an id are judged by their own texts; of rows that repeat both, one stays.
+    Rows without an id stay.
     """
-    copies = near_duplicates.near_duplicates(docs.select("doc_id", "text")).where("not kept").select("doc_id").distinct()
-    return docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti").select(docs.columns).union(docs.where("doc_id is null"))
+    judged = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
+    copies = judged.where("not kept").select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).distinct()
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), _carried(docs).alias("row"))
+    left = rows.dropDuplicates(["id", "hash"]).join(copies, F.expr("id = copy_id and hash = copy_hash"), "left_anti")
+    return left.select(F.col("row").alias("id")).select(*_restored(docs)).union(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -99,7 +99,7 @@ def first_common_key(differ: np.ndarray) -> np.ndarray:
 
 
 def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
-    """id, n_shingles, the set's identity (two hashes) and its signature."""
+    """id, text_hash, n_shingles, the set's identity (two hashes) and its signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -108,9 +108,9 @@ def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
                 sums = (int(s.sum()) if len(s) else 0, int(mix(s ^ np.uint64(0x5BD1E995)).sum()) if len(s) else 0)
                 rows.append((len(s), *np.array(sums, dtype=np.uint64).view(np.int64).tolist(), signature(s).tobytes() if len(s) else None))
             n, a, b, sig = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(sig, pa.binary())], ["id", "n_shingles", "set_a", "set_b", "signature"])
+            yield pa.RecordBatch.from_arrays([part["id"], part["text_hash"], pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(sig, pa.binary())], ["id", "text_hash", "n_shingles", "set_a", "set_b", "signature"])
 
-    return docs.mapInArrow(run, "id long, n_shingles long, set_a long, set_b long, signature binary")
+    return docs.mapInArrow(run, "id long, text_hash long, n_shingles long, set_a long, set_b long, signature binary")
 
 
 def _keys(classes: DataFrame) -> DataFrame:
@@ -143,14 +143,16 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The full shingle sets of the documents whose ids are wanted."""
+def _sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """The full shingle set of each class, from its first document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             yield pa.RecordBatch.from_arrays([part["id"], pa.array([s.tobytes() for s in shingle_sets(part["text"], width)], pa.binary())], ["id", "shingles"])
 
-    return docs.dropDuplicates(["id"]).join(wanted, "id", "left_semi").mapInArrow(run, "id long, shingles binary")
+    first = classes.select(F.col("id").alias("class"), "first.id", "first.text_hash")
+    texts = docs.join(first, ["id", "text_hash"]).dropDuplicates(["class"]).select(F.col("class").alias("id"), "text")
+    return texts.mapInArrow(run, "id long, shingles binary")
 
 
 def _by_cell(rows: DataFrame, check: Callable[[pa.Table, np.ndarray], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -230,17 +232,20 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
     Words are runs without ASCII white space, with A-Z lower-cased.  Returns one row for
     each row of ``docs``: the id, ``n_shingles``, ``component_id`` (the smallest id
     reachable over links, the document itself included) and ``kept`` (it is that smallest
-    one).  Documents without words are linked with nothing.  A row without an id is in no
-    group and kept.  Rows that repeat an id are each returned.
+    one), and ``text_hash``, the xxhash64 of the text.  Documents without words are linked with
+    nothing.  A row without an id is in no group and kept.  Rows that repeat an id are each
+    returned and judged by their own text; if several texts of the smallest id are in one
+    group, that with the smallest hash is kept.
     """
-    docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     prints = cut_lineage(_fingerprints(docs, width))
     identity = ["set_a", "set_b", "n_shingles"]
-    classes = cut_lineage(prints.where("n_shingles > 0 and id is not null").groupBy(*identity).agg(F.min("id").alias("id"), F.min("signature").alias("signature")))
+    classes = prints.where("n_shingles > 0 and id is not null").groupBy(*identity).agg(F.min(F.struct("id", "text_hash")).alias("first"), F.min("signature").alias("signature"))
+    classes = cut_lineage(classes.withColumn("id", F.monotonically_increasing_id()))
 
     keys = _keys(classes)
     members = cut_lineage(keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
-    sets = cut_lineage(_sets(docs, members.select("id").distinct(), width))
+    sets = cut_lineage(_sets(docs, classes.join(members.select("id").distinct(), "id", "left_semi"), width))
 
     degree = members.groupBy("id").agg(F.sum("n").alias("degree"))
     hubs = members.join(degree, "id").groupBy("key").agg(F.max(F.struct("degree", -F.col("id"))).alias("hub")).select("key", (-F.col("hub.col2")).alias("hub"))
@@ -249,10 +254,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
     rest = _across(members.select("key", "id"), connected_components(links), classes, sets, percent)
     groups = connected_components(links.union(rest))
 
-    of_class = classes.join(groups, "id", "left").select(*identity, F.coalesce("component", "id").alias("component"))
-    return prints.join(of_class, identity, "left").select(
+    of_class = classes.join(groups, "id", "left").select(*identity, "first", F.coalesce("component", "id").alias("component"))
+    leaders = of_class.groupBy("component").agg(F.min("first").alias("leader"))
+    return prints.join(of_class.join(leaders, "component").select(*identity, "leader"), identity, "left").select(
         F.col("id").alias(id),
         "n_shingles",
-        F.coalesce("component", "id").alias("component_id"),
-        F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"),
+        F.coalesce("leader.id", "id").alias("component_id"),
+        F.coalesce((F.col("id") == F.col("leader.id")) & (F.col("text_hash") == F.col("leader.text_hash")), F.lit(True)).alias("kept"),
+        "text_hash",
     )

@@ -55,3 +55,13 @@ def test_empty_table_missing_ids_repeats_and_clashing_columns(spark):
     rows = [(None, "a b c", 1, "k", "s"), (5, "a b c", 1, "k", "s"), (5, "a b c", 1, "k", "s"), (4, "a b c", 2, "k", "s")]
     got = near_duplicates(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or 0, r.kept) for r in got) == [(0, True), (4, True), (5, False), (5, False)]
+
+
+def test_rows_that_repeat_an_id_are_judged_by_their_texts(spark):
+    # Texts made up for the test; the second text of 7 is a near copy of the first.
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(3, a), (5, a + " end"), (5, b), (7, c), (7, c + " end"), (8, c), (9, b + " end")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    groups = sorted((r.doc_id, r.component_id) for r in got)
+    assert groups == [(3, 3), (5, 3), (5, 5), (7, 7), (7, 7), (8, 7), (9, 5)]
+    assert sorted(r.doc_id for r in got if r.kept) == [3, 5, 7]

@@ -30,3 +30,10 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, data_dir):
         assert got.columns[: len(docs.columns)] == docs.columns, name
         assert sorted(r.doc_id or 0 for r in got.collect()) == ([0, 1, 2] if name == "near_duplicates" else [0, 1, 2, 2]), name
         assert stage(spark, docs.limit(0), root).collect() == [], name
+
+
+def test_texts_that_share_an_id_with_a_copy_stay(spark, data_dir):
+    a, b = (" ".join(f"{x}{i}" for i in range(40)) for x in "ab")
+    docs = spark.createDataFrame([(3, a, "s"), (5, a, "s"), (5, b, "s"), (5, b, "s")], "doc_id long, text string, hash string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, os.path.join(data_dir, "sf0.01")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(3, a), (5, b)]
