@@ -32,6 +32,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
 DROPPED = set("head script style noscript template svg math iframe object canvas audio video map title".split())
 BESIDE = set("nav footer aside form button select textarea dialog menu fieldset".split())
 NESTED = set("p h1 h2 h3 h4 h5 h6 hgroup section blockquote pre ul ol li dl dt dd figure figcaption details summary".split())
+TEXTS = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+ARTICLES = {"article": 1, "main": 2}
 CLOSED_BY_NEXT = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
 LABELS = re.compile(
@@ -55,7 +57,8 @@ class Line:
     text: str
     plain: int
     beside: bool
-    article: bool
+    article: int
+    """1 inside an article element, 2 inside the main element."""
     label: int
     parents: tuple[int, int]
     """The element that the text stands in and the one around it; paragraphs, lists and sections count as text."""
@@ -75,7 +78,7 @@ class Label:
     has_article: bool = False
 
 
-def _beside(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
+def _beside(tag: str, attributes: str, in_article: int) -> tuple[bool, str]:
     """Whether an element stands beside the main text, and the class and id if they mark it as such."""
     if tag in BESIDE or tag == "header" and not in_article:
         return True, ""
@@ -89,7 +92,9 @@ def _beside(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
         or values.get("role", "").lower() in ROLES
         or bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", "")))
     )
-    return beside, names if LABELS.search(names) else ""
+    # A paragraph or heading is marked by a whole name only: 'ad', but not 'share-price'.
+    marked = any(LABELS.fullmatch(n) for n in names.split()) if tag in TEXTS else LABELS.search(names)
+    return beside, names if marked else ""
 
 
 def lines_of(html: str) -> list[Line]:
@@ -103,7 +108,7 @@ def lines_of(html: str) -> list[Line]:
     for line in lines:
         if not line.beside:
             labels[line.label].plain += line.plain
-            labels[line.label].own_article += line.plain * line.article
+            labels[line.label].own_article += line.plain * (line.article > 0)
     for label in reversed(labels):
         label.article += label.own_article
         if label is not labels[0]:
@@ -126,7 +131,7 @@ def _blocks(html: str, labels: list[Label]) -> Iterator[Line]:
     pieces: list[str] = []
     plain = place = 0
     # Tag, beside and label, link, article, parents.
-    open_tags: list[tuple[str, tuple[bool, int], bool, bool, tuple[int, int]]] = [("", (False, 0), False, False, (0, 0))]
+    open_tags: list[tuple[str, tuple[bool, int], bool, int, tuple[int, int]]] = [("", (False, 0), False, 0, (0, 0))]
     elements = 0
 
     def flush() -> Line | None:
@@ -169,12 +174,12 @@ def _blocks(html: str, labels: list[Label]) -> Iterator[Line]:
             if (names or inner != beside) and (line := flush()):
                 yield line
             if names:
-                labels.append(Label(label, article, bool(TALK.search(names))))
+                labels.append(Label(label, article > 0, bool(TALK.search(names))))
                 label = len(labels) - 1
             if tag not in INLINE:
                 elements += 1
                 parents = (parents[0] if tag in NESTED else elements, parents[0])
-            open_tags.append((tag, (inner, label), link or tag == "a", article or tag in ("article", "main"), parents))
+            open_tags.append((tag, (inner, label), link or tag == "a", max(article, ARTICLES.get(tag, 0)), parents))
     add(html[place:])
     if line := flush():
         yield line
@@ -183,8 +188,9 @@ def _blocks(html: str, labels: list[Label]) -> Iterator[Line]:
 def main_text(html: str | None) -> str:
     """The text between the surge and the dive of the page's line blocks, joined by spaces."""
     lines = [line for line in lines_of(html or "") if not line.beside]
-    marked = any(line.article for line in lines)
-    size = np.array([0 if marked and not line.article else line.plain for line in lines], dtype=np.int64)
+    # With text in the main element, articles outside it are teasers of other pages.
+    marked = max((line.article for line in lines if line.plain), default=0)
+    size = np.array([0 if line.article < marked else line.plain for line in lines], dtype=np.int64)
     if not size.any():
         return ""
     total = np.convolve(size, np.ones(WINDOW, dtype=np.int64))  # total[i]: lines i - WINDOW + 1 to i
@@ -193,13 +199,15 @@ def main_text(html: str | None) -> str:
     edges = np.flatnonzero(np.diff(np.concatenate([[0], surges.astype(np.int8), [0]])))
     runs = [(max(0, first - WINDOW + 1), min(dive, len(lines))) for first, dive in edges.reshape(-1, 2).tolist()]
     if marked:
-        return " ".join(line.text for line in lines[runs[0][0] : runs[-1][1]] if line.article)
+        return " ".join(line.text for line in lines[runs[0][0] : runs[-1][1]] if line.article >= marked)
     # An element with a single line is a paragraph of the one around it.
     held = Counter(p for line in lines for p in set(line.parents))
     parents = [{line.parents[held[line.parents[0]] == 1] for line, n in zip(lines[a:b], size[a:b], strict=True) if n} for a, b in runs]
     largest = max(range(len(runs)), key=lambda i: size[slice(*runs[i])].sum())
     joined = [run for run, p in zip(runs, parents, strict=True) if p & parents[largest]]
-    texts = np.flatnonzero(size[joined[0][0] : joined[-1][1]]) + joined[0][0]
+    # All that stands in the same element as a paragraph of the stretch belongs to it, however short.
+    inside = {line.parents[0] for a, b in joined for line, n in zip(lines[a:b], size[a:b], strict=True) if n and held[line.parents[0]] > 1}
+    texts = [i for i, line in enumerate(lines) if size[i] and (joined[0][0] <= i < joined[-1][1] or line.parents[0] in inside)]
     return " ".join(line.text for line in lines[texts[0] : texts[-1] + 1])
 
 

@@ -48,6 +48,20 @@ def test_marked_elements_that_wrap_the_main_text():
     assert main_text(f"<div class='widget'><article><p>{LONG}</article>{comments}</div>") == LONG
 
 
+def test_short_and_marked_paragraphs_stay():
+    menu = "".join(f"<div><a href='/{i}'>Menu {i}</a></div>" for i in range(12))
+    words = [f"Word {i}." for i in range(30)]
+    for page in ("<body>{}</body>", f"<body>{menu}<div>{{}}</div>{menu}<div>Imprint</div></body>"):
+        assert main_text(page.format("".join(f"<p>{w}</p>" for w in words))) == " ".join(words)
+    marked = f"<h2 class='related-work'>Earlier work</h2><p class='share-price'>{LONG}</p><p class='ad'>{LONG}</p><div class='share-buttons'>Share</div>"
+    assert main_text(f"<article><p>{LONG}</p>{marked}</article>") == f"{LONG} Earlier work {LONG}"
+
+
+def test_articles_outside_the_main_element():
+    assert main_text(f"<main><article><p>{LONG}</article></main><article><p>Read on: {LONG}</article>") == LONG
+    assert main_text(f"<article><p>{LONG}</article><main></main>") == LONG
+
+
 def test_broken_markup():
     assert main_text("<article><p>one<p>two &am") == "one two &am"
     assert main_text("<article><p>one</p><script>x = 1; <p>two") == "one"
