@@ -17,6 +17,7 @@ from simgraph.operators.connections import nearest_unconnected, shortest_connect
 from simgraph.operators.graph import Graph
 from simgraph.operators.knn import nearest, same_direction, within_distance
 from simgraph.operators.merge import merge_entities, merge_report
+from simgraph.operators.reach import two_edges_around
 from simgraph.plans.graph_jobs import accepted_edges, kept_entities, load_raw_graph, write_graph
 from simgraph.sources.tables import cut_lineage, latest_table, output_dir, read_table, write_table
 
@@ -141,6 +142,15 @@ def hybrid_query(spark: SparkSession, root: str) -> DataFrame:
     return _hybrid(spark, root, q, "NA", None)
 
 
+def hybrid_query_deep(spark: SparkSession, root: str) -> DataFrame:
+    """As hybrid_query, with all entities within two edges, those that share a type included, and their number."""
+    q = vector_queries(spark, root, k=20).drop("metadata_filter")
+    hits = cut_lineage(hy.hybrid_query(q, vectors(spark, root), people(spark, root), {"region": "NA"}).select(F.col("query_id").alias("request_id"), "rank", "id", "score"))
+    reach = two_edges_around(load_raw_graph(spark, root).graph.edges, hits.select(F.col("id").alias("seed")))
+    around = reach.lists().join(reach.counts(), "seed").withColumnRenamed("seed", "id")
+    return hits.join(around, "id").select("request_id", "rank", "id", "score", "neighbor_count", "neighbors")
+
+
 def hybrid_query_by_id(spark: SparkSession, root: str) -> DataFrame:
     """10 nearest to a stored anchor (anchor kept), region 'EU', depth-1 neighbours."""
     a = anchor_queries(spark, root)
