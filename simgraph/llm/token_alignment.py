@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from simgraph.llm.bpe_codec import PATTERN, BytePairs
 from simgraph.llm.words import slices
 
-MOST_PARTS = 600_000
-"""Parts of texts that a task remembers before it starts afresh, some 180 MB."""
+MOST_PARTS = 300_000
+"""Parts of texts that a task remembers before it starts afresh, some 100 MB."""
 _SPACE_AFTER_SPACE = re.compile(r"\s ").search
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )").split
 
