@@ -151,7 +151,8 @@ def _sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part["id"], pa.array([s.tobytes() for s in shingle_sets(part["text"], width)], pa.binary())], ["id", "shingles"])
 
     first = classes.select(F.col("id").alias("class"), "first.id", "first.text_hash")
-    texts = docs.join(first, ["id", "text_hash"]).dropDuplicates(["class"]).select(F.col("class").alias("id"), "text")
+    # Repeated rows go by the keys of the join, so that texts are shuffled once.
+    texts = docs.dropDuplicates(["id", "text_hash"]).join(first, ["id", "text_hash"]).select(F.col("class").alias("id"), "text")
     return texts.mapInArrow(run, "id long, shingles binary")
 
 
