@@ -1,22 +1,26 @@
-"""Language-model scores from a hashed maximum-entropy model with word classes.
-
-The probability of a word is factored: that of its class after the classes of the three
-words before it, times that of the word within its class.
-
-* Words with alike endings fall under one of ``ENDINGS`` keys, and keys that have alike
-  neighbours in the training texts form a class.
-* The class probability is a softmax over hashed n-gram and skip features.  Its weights
-  are trained by distributed gradient updates over the counts of all class sequences.
-* The probability within a class comes from the word's training count plus one.  An
-  unseen word takes the share that its class leaves for unseen words.
-
+"""Language-model scores from a hashed maximum-entropy model over nested word classes.
+
+Words are the leaves of a binary tree of classes.  Words with alike endings share its upper
+levels and part further down; frequent words are soon nearly alone in a leaf.  The
+probability of a word is the product of the choices on the way to its leaf, times its
+share of the leaf:
+
+* Every choice is a softmax over two classes.  Its features are the word before, the word
+  two places back (a skip), both together, and the endings of both.  Each feature, joined
+  with the place in the tree, is hashed to one of ``WEIGHTS`` weights.  Without features a
+  choice follows the counts of the training words.
+* The share comes from the word's training count plus one.  An unseen word takes what its
+  leaf leaves for unseen words.
+
+Training passes once over the corpus, in ``ROUNDS`` updates that each read another part of
+the texts.  Tasks add up gradients by weight, and Spark sums them by block of weights.
 Word counts grow with the corpus and are joined to the texts by word; only the counts of
 the ``HEAD`` most frequent words are shipped to every task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,22 +34,22 @@ from simgraph.sources.tables import cut_lineage
 STRETCH = 8 << 20
 """Bytes of text whose words are counted or scored together."""
 ENDINGS = 4096
-CLASSES = 64
-"""Word classes; the last one is the end of a text."""
-NEIGHBOURS = 64
-"""Groups of keys that neighbours are told apart by."""
+LEVELS = 12
+"""Choices above each leaf; there are ``2 ** LEVELS`` leaves."""
+ENDING_LEVELS = 5
+"""Upper levels on which the ending of a word decides."""
 HEAD = 1 << 20
-FEATURES = 1 << 12
-"""Rows of the weight table that features are hashed to."""
-SHARED = 6
-"""Features that each prediction adds up."""
-ROUNDS = 10
+WEIGHTS = 1 << 21
+BLOCK = 1 << 14
+"""Weights whose gradients travel together."""
+ROUNDS = 3
 """Gradient updates."""
-TASKS = 6
-"""Tasks that share the contexts of an update; each sends a table of 1 MiB to the driver."""
+CALM = 4.0
+"""Evidence that a weight needs before it moves far."""
+TOKENS = 50_000
+"""Tokens that are walked down the tree at once."""
 
 END = np.uint64(0xE0D)
-LAST = CLASSES - 1
 
 
 def ending_keys(texts: pa.Array) -> np.ndarray:
@@ -68,26 +72,60 @@ def _sequence(values: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
     return out
 
 
-def _before(classes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """The classes one, two and three places before each word or end; before a text stands its end."""
-    sizes = np.diff(bounds) + 1
-    place = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return [np.where(place >= back, np.roll(classes, back), LAST) for back in (1, 2, 3)]
-
-
-def features(context: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for packed contexts: each class before, each pair of them, and the bias."""
-    one, two, three = context % CLASSES, context // CLASSES % CLASSES, context // CLASSES**2
-    zero = np.zeros_like(one)
-    kinds = [(one, zero), (two, zero), (three, zero), (one, two), (one, three), (zero, zero)]
-    return np.stack([(mix((np.uint64(k) << np.uint64(32) | (a * CLASSES + b).astype(np.uint64)) + np.uint64(1)) % np.uint64(FEATURES)).astype(np.int64) for k, (a, b) in enumerate(kinds)], axis=1)
+def leaves(words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """The leaf of each word: ``2 ** LEVELS`` and up, so that halving leads to the root, 1."""
+    upper = mix(endings.astype(np.uint64) + np.uint64(1)) >> np.uint64(64 - ENDING_LEVELS)
+    lower = mix(words + np.uint64(1)) >> np.uint64(64 - LEVELS + ENDING_LEVELS)
+    return (np.uint64(1 << LEVELS) | upper << np.uint64(LEVELS - ENDING_LEVELS) | lower).astype(np.int64)
 
 
-def log_probabilities(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the class probabilities after each packed context."""
-    logits = weights[features(context)].sum(axis=1)
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+@dataclass(frozen=True)
+class Tokens:
+    """The words of some texts, each text followed by its end, with their leaves and features."""
+
+    words: np.ndarray
+    leaf: np.ndarray
+    starts: np.ndarray
+    """Each text's first token, and one more entry for the end."""
+    features: list[np.ndarray]
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        words, bounds = word_hashes(texts)
+        words, endings = _sequence(words, bounds, END), _sequence(ending_keys(texts), bounds, ENDINGS)
+        starts = bounds + np.arange(len(bounds))
+        place = np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
+        # Before a text stands its end.
+        one, two = (np.where(place >= back, np.roll(words, back), END) for back in (1, 2))
+        near, far = (np.where(place >= back, np.roll(endings, back), ENDINGS).astype(np.uint64) for back in (1, 2))
+        features = [mix(one), mix(two + np.uint64(1)), mix(mix(one) + two), mix(near << np.uint64(32) | far)]
+        return cls(words, leaves(words, endings), starts, features)
+
+
+def choices(leaf: np.ndarray, features: list[np.ndarray], base: np.ndarray, weights: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Every choice on the way to the leaves, from the root down.
+
+    Yields the places of the weights that take part, whether the way goes right (1 or 0),
+    and the log-odds that the model gives to the right.
+    """
+    for level in range(LEVELS, 0, -1):
+        node = leaf >> level
+        salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        places = [(((f ^ salt) * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(40)).astype(np.int64) % WEIGHTS for f in features]
+        odds = base[node]
+        for at in places:
+            odds = odds + weights[at]
+        yield places, ((leaf >> (level - 1)) & 1).astype(np.float32), odds
+
+
+def log_probabilities(leaf: np.ndarray, features: list[np.ndarray], base: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of each leaf after its context."""
+    out = np.zeros(len(leaf))
+    for first in range(0, len(leaf), TOKENS):
+        part = slice(first, first + TOKENS)
+        for _, right, odds in choices(leaf[part], [f[part] for f in features], base, weights):
+            out[part] -= np.logaddexp(0, (1 - 2 * right) * odds)
+    return out
 
 
 def _tally(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -99,94 +137,58 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, most_bytes=2 * STRETCH):
             words, first, n = np.unique(word_hashes(part["text"])[0], return_index=True, return_counts=True)
-            yield from _tally({"word": words.view(np.int64), "ending": ending_keys(part["text"])[first], "n": n})
-            yield from _tally({"word": np.array([END]).view(np.int64), "ending": np.array([ENDINGS]), "n": np.array([part.num_rows])})
-
-    return texts.mapInArrow(run, "word long, ending long, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
-
-
-def _neighbours(texts: DataFrame) -> np.ndarray:
-    """How often each key stands before and after each group of keys."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(ENDINGS * 2 * NEIGHBOURS, dtype=np.int64)
-        for part in slices(batches, most_bytes=STRETCH):
-            keys = ending_keys(part["text"])
-            np.add.at(total, keys[:-1] * 2 * NEIGHBOURS + keys[1:] % NEIGHBOURS, 1)
-            np.add.at(total, (keys[1:] * 2 + 1) * NEIGHBOURS + keys[:-1] % NEIGHBOURS, 1)
-        cells = np.flatnonzero(total)
-        yield from _tally({"cell": cells, "n": total[cells]})
-
-    table = np.zeros(ENDINGS * 2 * NEIGHBOURS)
-    counted = texts.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    table[counted["cell"].to_numpy()] = counted["n"].to_numpy()
-    return table.reshape(ENDINGS, -1)
-
-
-def classes_of(neighbours: np.ndarray, rounds: int = 15) -> np.ndarray:
-    """A class for every key, by k-means over what stands around it; frequent keys weigh more."""
-    weight = neighbours.sum(axis=1)
-    points = np.sqrt(neighbours / np.maximum(weight, 1)[:, None])
-    centres = points[np.argsort(-weight, kind="stable")[:LAST]]
-    for _ in range(rounds):
-        nearest = (points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, points * np.sqrt(weight)[:, None])
-        total = np.bincount(nearest, np.sqrt(weight), minlength=LAST)[:, None]
-        centres = np.where(total > 0, sums / np.maximum(total, 1e-9), centres)
-    return np.append(nearest, LAST)
-
-
-def _sequences(texts: DataFrame, classes: np.ndarray) -> DataFrame:
-    """Counts of every context with the class that follows it."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, most_bytes=2 * STRETCH):
-            bounds = word_spans(part["text"])[3]
-            sequence = _sequence(classes[ending_keys(part["text"])], bounds, LAST)
-            one, two, three = _before(sequence, bounds)
-            events, n = np.unique(((three * CLASSES + two) * CLASSES + one) * CLASSES + sequence, return_counts=True)
-            yield from _tally({"event": events, "n": n})
+            yield from _tally({"word": words.view(np.int64), "leaf": leaves(words, ending_keys(part["text"])[first]), "n": n})
+            end = np.array([END])
+            yield from _tally({"word": end.view(np.int64), "leaf": leaves(end, np.array([ENDINGS])), "n": np.array([part.num_rows])})
 
-    return texts.mapInArrow(run, "event long, n long").groupBy("event").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "word long, leaf long, n long").groupBy("word").agg(F.min("leaf").alias("leaf"), F.sum("n").alias("n"))
 
 
-def _feature_sums(events: DataFrame, counts: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Add up ``counts`` of classes after each context by the features of the context."""
+def _gradients(texts: DataFrame, base: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivative of the log-likelihood for every weight."""
+    shipped = texts.sparkSession.sparkContext.broadcast((base, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((FEATURES, CLASSES))
-        for batch in batches:
-            event, n = batch["event"].to_numpy(), batch["n"].to_numpy()
-            contexts, at = np.unique(event // CLASSES, return_inverse=True)
-            value = counts(np.bincount(at * CLASSES + event % CLASSES, n, minlength=len(contexts) * CLASSES).reshape(-1, CLASSES), contexts)
-            for row in features(contexts).T:
-                order = np.argsort(row, kind="stable")
-                first = np.flatnonzero(np.concatenate([[True], np.diff(row[order]) > 0]))
-                sums[row[order][first]] += np.add.reduceat(value[order], first)
-        yield pa.RecordBatch.from_arrays([pa.array([sums.astype(np.float32).tobytes()], pa.binary())], ["sums"])
-
-    parts = events.mapInArrow(run, "sums binary").toArrow()["sums"]
-    return np.sum([np.frombuffer(t.as_buffer(), np.float32).astype(float) for t in parts], axis=0).reshape(FEATURES, CLASSES)
-
-
-def train(events: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Fit the weight table to counted class sequences.
-
-    The gradient of a weight is how often its feature and class were seen together, less
-    how often the model expects them.  Each round, tasks compute both for their share of
-    the contexts, the driver adds up these few tables of fixed size and moves every weight by the
-    gradient over the logarithmic mean of the two, shared among the features of a
-    prediction; no such step lowers the likelihood.  Contexts are at most
-    ``CLASSES ** 3``, however large the corpus is.
+        base, weights = shipped.value
+        total = np.zeros((2, WEIGHTS))
+        for batch in slices(batches, most_bytes=STRETCH):
+            tokens, sums = Tokens.of(batch["text"]), np.zeros((2, WEIGHTS), dtype=np.float32)
+            for first in range(0, len(tokens.leaf), TOKENS):
+                part = slice(first, first + TOKENS)
+                for places, right, odds in choices(tokens.leaf[part], [f[part] for f in tokens.features], base, weights):
+                    p = 1 / (1 + np.exp(-odds))
+                    for at in places:
+                        np.add.at(sums[0], at, right - p)
+                        np.add.at(sums[1], at, p * (1 - p))
+            total += sums
+        blocks = total.astype(np.float32).reshape(2, -1, BLOCK)
+        seen = np.flatnonzero(blocks[1].any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array([blocks[:, b].tobytes() for b in seen], pa.binary())], ["block", "sums"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(r.as_buffer(), np.float32).astype(float) for r in rows["sums"])
+        return pa.table({"block": rows["block"][:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    out = np.zeros((2, WEIGHTS // BLOCK, BLOCK), dtype=np.float32)
+    # One table of sums for each core, not for each file.
+    parts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "block long, sums binary")
+    summed = parts.groupBy("block").applyInArrow(add, "block long, sums binary").toArrow()
+    for block, sums in zip(summed["block"].to_pylist(), summed["sums"], strict=True):
+        out[:, block] = np.frombuffer(sums.as_buffer(), np.float32).reshape(2, BLOCK)
+    return out[0].reshape(-1), out[1].reshape(-1)
+
+
+def train(texts: DataFrame, base: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+    """Fit the weights in ``rounds`` updates, each on its own part of the texts.
+
+    A weight moves by its gradient over all the curvature it has met so far, shared among
+    the features of a choice, so steps shrink as evidence grows.
     """
-    events = cut_lineage(events.repartition(TASKS, F.expr(f"event div {CLASSES}")).coalesce(TASKS))
-    seen = _feature_sums(events, lambda seen, contexts: seen)
-    weights = np.zeros((FEATURES, CLASSES), dtype=np.float32)
-    for _ in range(rounds):
-        shipped = events.sparkSession.sparkContext.broadcast(weights)
-        expected = _feature_sums(events, lambda seen, contexts, shipped=shipped: np.exp(log_probabilities(shipped.value, contexts)) * seen.sum(axis=1, keepdims=True))
-        weights = weights + (np.log((seen + 0.5) / (expected + 0.5)) / SHARED).astype(np.float32)
+    weights, curve = np.zeros(WEIGHTS, dtype=np.float32), np.zeros(WEIGHTS, dtype=np.float32)
+    for r in range(rounds):
+        slope, bend = _gradients(texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == r), base, weights)
+        curve += bend
+        weights = weights + slope / (4 * curve + np.float32(CALM))
     return weights
 
 
@@ -194,10 +196,11 @@ def train(events: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
 class Model:
     """All that scoring needs besides the counts of rarer words."""
 
-    classes: np.ndarray
+    base: np.ndarray
+    """Log-odds of going right at every inner place of the tree, by word counts alone."""
     weights: np.ndarray
-    class_cost: np.ndarray
-    """Log10 of what each class divides its word counts by."""
+    leaf_cost: np.ndarray
+    """Log10 of what each leaf divides its word counts by."""
     head: np.ndarray
     head_counts: np.ndarray
     counts: DataFrame
@@ -207,19 +210,23 @@ class Model:
 
 def fit(texts: DataFrame, rounds: int = ROUNDS) -> Model:
     """Learn from every row's ``text``; null counts as empty."""
+    texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
     counts = cut_lineage(_word_counts(texts))
-    classes = classes_of(_neighbours(texts))
-    weights = train(_sequences(texts, classes), rounds)
-    tokens, words, classed = np.zeros(CLASSES), np.zeros(CLASSES), counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    for r in classed:
-        tokens[classes[r.ending]] += r.n
-        words[classes[r.ending]] += r.words
+    tokens, words = np.zeros(2 << LEVELS), np.zeros(2 << LEVELS)
+    for r in counts.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        tokens[r.leaf], words[r.leaf] = r.n, r.words
+    cost = np.log10(tokens + words + 1)
+    below = tokens.copy()
+    for node in range((1 << LEVELS) - 1, 0, -1):
+        below[node] = below[2 * node] + below[2 * node + 1]
+    base = np.log((below[1::2] + 0.5) / (below[::2] + 0.5)).astype(np.float32)
+    weights = train(texts, base, rounds)
     # The lowest count at which no more than HEAD words are left.
     sizes = sorted(((r.n, r["count"]) for r in counts.groupBy("n").count().collect()), reverse=True)
     kept = np.searchsorted(np.cumsum([size for _, size in sizes]), HEAD, side="right")
     least = sizes[kept - 1][0] if kept else float("inf")
     head = counts.where(F.col("n") >= F.lit(least)).select("word", "n").orderBy("word").toArrow()
-    return Model(classes, weights, np.log10(tokens + words + 1), head["word"].to_numpy(), head["n"].to_numpy(), counts.where(F.col("n") < F.lit(least)), int(tokens.sum()), int(words.sum()))
+    return Model(base, weights, cost, head["word"].to_numpy(), head["n"].to_numpy(), counts.where(F.col("n") < F.lit(least)), int(tokens.sum()), int(words.sum()))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -230,19 +237,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     counts alone.
     """
     context = docs.sparkSession.sparkContext
-    shipped = context.broadcast((model.classes, model.weights, model.class_cost, model.head, model.head_counts))
+    shipped = context.broadcast((model.base, model.weights, model.leaf_cost, model.head, model.head_counts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, weights, class_cost, head, head_counts = shipped.value
+        base, weights, leaf_cost, head, head_counts = shipped.value
         for part in slices(batches, most_bytes=STRETCH):
-            words, bounds = word_hashes(part["text"])
-            words = _sequence(words, bounds, END).view(np.int64)
-            sequence = _sequence(classes[ending_keys(part["text"])], bounds, LAST)
-            one, two, three = _before(sequence, bounds)
-            starts = bounds + np.arange(len(bounds))
-            contexts, at = np.unique((three * CLASSES + two) * CLASSES + one, return_inverse=True)
-            table = np.concatenate([log_probabilities(weights, contexts[i : i + 20_000]) for i in range(0, len(contexts), 20_000)])
-            value = table[at, sequence] / np.log(10) - class_cost[sequence]
+            tokens = Tokens.of(part["text"])
+            words, starts = tokens.words.view(np.int64), tokens.starts
+            value = log_probabilities(tokens.leaf, tokens.features, base, weights) / np.log(10) - leaf_cost[tokens.leaf]
             place = np.minimum(np.searchsorted(head, words), max(len(head) - 1, 0))
             known = head[place] == words if len(head) else np.zeros(len(words), dtype=bool)
             seen = np.where(known, np.log10(head_counts[place] + 1.0), 0.0) if len(head) else np.zeros(len(words))

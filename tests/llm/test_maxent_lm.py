@@ -7,11 +7,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from simgraph.llm import maxent_lm
-from simgraph.llm.maxent_lm import CLASSES, fit, log_probabilities, score
+from simgraph.llm.maxent_lm import LEVELS, Tokens, fit, log_probabilities, score
 
 
 def tokens(text):
@@ -34,9 +35,20 @@ def test_base_scores_and_gain_on_new_texts(spark, data_dir, monkeypatch, head):
         assert (rows[i].n_tokens, rows[i].n_known) == (len(words), sum(t in seen for t in words))
         assert math.isclose(rows[i].base_score, sum(math.log10(seen[t] + 1) - below for t in words), rel_tol=1e-9)
     gain = [rows[i].score - rows[i].base_score for i in texts if i % 7 == 0]
-    assert sum(gain) / sum(rows[i].n_tokens for i in texts if i % 7 == 0) > 0.1
-    sums = np.exp(log_probabilities(model.weights, np.arange(0, CLASSES**3, 997))).sum(axis=1)
-    assert np.allclose(sums, 1)
+    assert sum(gain) / sum(rows[i].n_tokens for i in texts if i % 7 == 0) > 0.15
+    some = Tokens.of(pa.array([docs.where("id = 1").first().text]))
+    leaves = np.arange(1 << LEVELS, 2 << LEVELS)
+    for at in range(0, len(some.leaf), 50):
+        context = [np.full(len(leaves), f[at]) for f in some.features]
+        assert math.isclose(np.exp(log_probabilities(leaves, context, model.base, model.weights)).sum(), 1, rel_tol=1e-4)
+
+
+def test_learns_which_words_follow_each_other(spark):
+    rows = [(i, f"a{i} new york b{i} old pork") for i in range(300)]
+    model = fit(spark.createDataFrame(rows, "id long, text string"))
+    asked = spark.createDataFrame([(1, "new york x old pork"), (2, "new pork x old york")], "id long, text string")
+    got = {r.id: r for r in score(asked, model).collect()}
+    assert got[1].score > got[2].score + 1 and math.isclose(got[1].base_score, got[2].base_score)
 
 
 def test_odd_texts(spark):
