@@ -39,13 +39,16 @@ LEVELS = 12
 ENDING_LEVELS = 5
 """Upper levels on which the ending of a word decides."""
 HEAD = 1 << 20
-WEIGHTS = 1 << 21
+WEIGHT_BITS = 21
+WEIGHTS = 1 << WEIGHT_BITS
 BLOCK = 1 << 14
 """Weights whose gradients travel together."""
 ROUNDS = 3
 """Gradient updates."""
 CALM = 4.0
 """Evidence that a weight needs before it moves far."""
+MOST_ODDS = np.float32(50)
+"""Log-odds of a choice at most; the product of all choices then stays within a double."""
 TOKENS = 50_000
 """Tokens that are walked down the tree at once."""
 
@@ -111,21 +114,21 @@ def choices(leaf: np.ndarray, features: list[np.ndarray], base: np.ndarray, weig
     for level in range(LEVELS, 0, -1):
         node = leaf >> level
         salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        places = [(((f ^ salt) * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(40)).astype(np.int64) % WEIGHTS for f in features]
+        places = [(((f ^ salt) * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64) for f in features]
         odds = base[node]
         for at in places:
             odds = odds + weights[at]
-        yield places, ((leaf >> (level - 1)) & 1).astype(np.float32), odds
+        yield places, ((leaf >> (level - 1)) & 1).astype(np.float32), np.clip(odds, -MOST_ODDS, MOST_ODDS)
 
 
 def log_probabilities(leaf: np.ndarray, features: list[np.ndarray], base: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Natural logarithm of the probability of each leaf after its context."""
-    out = np.zeros(len(leaf))
+    out = np.ones(len(leaf))
     for first in range(0, len(leaf), TOKENS):
         part = slice(first, first + TOKENS)
         for _, right, odds in choices(leaf[part], [f[part] for f in features], base, weights):
-            out[part] -= np.logaddexp(0, (1 - 2 * right) * odds)
-    return out
+            out[part] *= 1 + np.exp((1 - 2 * right) * odds)
+    return -np.log(out)
 
 
 def _tally(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
