@@ -1,10 +1,11 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Words are first mapped to kinds: insult, threat, target, negation, report.  Four small
-transducers read the kinds of a clause side by side: one emits insults and threats, the
-others remember whether the clause addresses somebody, negates, or reports what somebody
-said.  Each match leaves as one pattern, such as "insult, targeted, reported", and the
-weights of the patterns in a text add up to the log-odds of its score.
+Words are first mapped to kinds: insult, threat, target, negation, report or other.  Small
+transducers read the kinds of a clause: one marks insults and threats, the others mark
+whether the clause addresses somebody, whether a negation stands shortly before, and
+whether the words before report what somebody said.  They are composed into one
+transducer, which turns each match into a pattern such as "insult, targeted, reported".
+The weights of the patterns in a text add up to the log-odds of its score.
 
 Insults are learned from labelled texts: words that follow many different words in toxic
 texts and hardly occur in others.  Counting what stands before a word keeps copies of
@@ -19,6 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -35,22 +37,71 @@ CANDIDATES = 50_000
 LEAST_CONTEXTS = 6
 """Different words that an insult must follow in toxic texts, and ten times as many as texts without the label hold it."""
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]+(?:(?<=n)['’]t\b)?")
+"""Letters in a row; "isn't" and its like are one word."""
 CLAUSE = re.compile(r"[.,;:!?\n]+")
 
 THREATS = "kill murder stab shoot strangle hurt destroy töten umbringen erschießen tuer étrangler matar apuñalar".split()
 TARGETS = "you your yours he him she her they them du dich dir ihr euch sie er tu toi te vous il elle ils tú ti usted ustedes él ella ellos".split()
-NEGATIONS = "not no never isn't aren't nicht kein keine nie pas jamais ni nunca".split()
+NEGATIONS = "not no never nicht kein keine nie pas jamais ni nunca".split()
 REPORTS = "said says wrote called told claimed quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó".split()
 
-# What a transducer remembers: (state, kind of the word) -> next state; other words keep the state.
-TARGETED = {(0, "target"): 1}
-NEGATED = {(0, "negation"): 1, (1, "negation"): 0}
-REPORTED = {(0, "report"): 1}
-MEMORY = (TARGETED, NEGATED, REPORTED)
+KINDS = ("insult", "threat", "target", "negation", "report", "other")
+SCOPE = 3
+"""Words after a negation that it still denies."""
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """Reads kinds of words and writes a mark for each.
+
+    ``arcs`` leads from a state and a kind to the next state and the mark.  A clause is read
+    from every start; only ways that stop in one of ``ends`` count.
+    """
+
+    starts: frozenset
+    arcs: dict[tuple, tuple]
+    ends: frozenset
+
+
+def compose(*parts: Transducer) -> Transducer:
+    """One transducer that runs all parts together; its states and marks are tuples of theirs."""
+    starts = frozenset(product(*(p.starts for p in parts)))
+    arcs, open_states, met = {}, list(starts), set(starts)
+    while open_states:
+        state = open_states.pop()
+        for kind in KINDS:
+            steps = [p.arcs.get((s, kind)) for p, s in zip(parts, state, strict=True)]
+            if None in steps:
+                continue
+            after, marks = zip(*steps, strict=True)
+            arcs[state, kind] = (after, marks)
+            if after not in met:
+                met.add(after)
+                open_states.append(after)
+    return Transducer(starts, arcs, frozenset(s for s in met if all(x in p.ends for p, x in zip(parts, s, strict=True))))
+
+
+MATCH = Transducer(frozenset({0}), {(0, k): (0, k if k in ("insult", "threat") else None) for k in KINDS}, frozenset({0}))
+# A target may stand behind the match, so one way expects a target and the other expects none.
+TARGETED = Transducer(
+    frozenset({"none", "awaited"}),
+    {("none", k): ("none", 0) for k in KINDS if k != "target"}
+    | {("awaited", k): ("found" if k == "target" else "awaited", 1) for k in KINDS}
+    | {("found", k): ("found", 1) for k in KINDS},
+    frozenset({"none", "found"}),
+)
+# The state is how many words a negation still reaches; a second negation within reach lifts the first.
+NEGATED = Transducer(
+    frozenset({0}),
+    {(n, k): ((0 if n else SCOPE) if k == "negation" else max(n - 1, 0), int(n > 0)) for n in range(SCOPE + 1) for k in KINDS},
+    frozenset(range(SCOPE + 1)),
+)
+REPORTED = Transducer(frozenset({0}), {(s, k): (int(s or k == "report"), s) for s in (0, 1) for k in KINDS}, frozenset({0, 1}))
+CLAUSES = compose(MATCH, TARGETED, NEGATED, REPORTED)
 
 PRIOR = {"bias": -2.0, "insult": 2.0, "threat": 2.5, "targeted": 0.5, "negated": -0.5, "reported": -0.5}
-"""Log-odds of a text without matches, of each match, and what the state of its clause adds."""
+"""Log-odds of a text without matches, of each match, and what its other marks add."""
 
 
 def patterns() -> list[tuple[str, int, int, int]]:
@@ -58,6 +109,20 @@ def patterns() -> list[tuple[str, int, int, int]]:
     return [(kind, t, n, r) for kind in ("insult", "threat") for t in (0, 1) for n in (0, 1) for r in (0, 1)]
 
 
+def readings(kinds: list[str], grammar: Transducer = CLAUSES) -> list[list[tuple]]:
+    """The marks of every way through ``grammar`` that reads the whole clause."""
+    ways = [(start, []) for start in grammar.starts]
+    for kind in kinds:
+        # Every way has one next step at most, so there are never more ways than starts.
+        steps = [(grammar.arcs.get((state, kind)), marks) for state, marks in ways]
+        ways = []
+        for step, marks in steps:
+            if step:
+                marks.append(step[1])
+                ways.append((step[0], marks))
+    return [marks for state, marks in ways if state in grammar.ends]
+
+
 @dataclass(frozen=True)
 class Grammar:
     """The learned insults with their strengths (0 to 1), and the weights of all patterns, bias first."""
@@ -65,23 +130,24 @@ class Grammar:
     insults: dict[str, float]
     weights: tuple[float, ...]
 
-    def kind(self, word: str) -> str | None:
-        return "insult" if word in self.insults else _KINDS.get(word)
+    def kind(self, word: str) -> str:
+        if word in self.insults:
+            return "insult"
+        return "negation" if word.endswith(("'t", "’t")) else _KINDS.get(word, "other")
 
     def matches(self, text: str) -> Counter:
         """How strongly each pattern occurs in a text: the sum of its words' strengths."""
         found: Counter = Counter()
         for clause in CLAUSE.split(text.lower()):
-            kinds = [(k, w) for w in WORD.findall(clause) if (k := self.kind(w))]
-            if not any(k in ("insult", "threat") for k, _ in kinds):
+            words = WORD.findall(clause)
+            kinds = [self.kind(w) for w in words]
+            if "insult" not in kinds and "threat" not in kinds:
                 continue
-            states = [0, 0, 0]
-            for kind, _ in kinds:
-                states = [memory.get((s, kind), s) for memory, s in zip(MEMORY, states, strict=True)]
-            for kind, word in kinds:
-                # A threat without somebody it is aimed at is no threat.
-                if kind == "insult" or kind == "threat" and states[0]:
-                    found[(kind, *states)] += self.insults.get(word, 1)
+            for marks in readings(kinds):
+                for word, mark in zip(words, marks, strict=True):
+                    # A threat without somebody it is aimed at is no threat.
+                    if mark[0] == "insult" or mark[0] == "threat" and mark[1]:
+                        found[mark] += self.insults.get(word, 1)
         return found
 
     def features(self, text: str) -> list[float]:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
 from pyspark.sql import functions as F
 
-from simgraph.llm.toxicity import Grammar, fit, labelled_sample, prior_weights, score
+from simgraph.llm.toxicity import KINDS, MATCH, NEGATED, REPORTED, TARGETED, Grammar, fit, labelled_sample, prior_weights, readings, score
 from simgraph.sources.tables import read_table
 
 
@@ -20,6 +21,33 @@ def test_patterns_follow_the_clause():
     assert not grammar.matches("")
 
 
+def test_negation_denies_what_follows():
+    # The insult is made up for the test.
+    grammar = Grammar({"blorf": 1}, tuple(prior_weights()))
+    for text, negated in (("not a blorf", 1), ("a blorf is not here", 0), ("this isn't a blorf", 1), ("aren’t blorf", 1), ("not in this whole town a blorf", 0), ("never not blorf", 0)):
+        assert dict(grammar.matches(text)) == {("insult", 0, negated, 0): 1}, text
+    assert dict(grammar.matches("a blorf said hello")) == {("insult", 0, 0, 0): 1}
+
+
+def marks_by_definition(kinds):
+    """Marks of a clause, each found by looking at the whole clause."""
+    out = []
+    for i, kind in enumerate(kinds):
+        reach = 0
+        for before in kinds[:i]:
+            reach = (0 if reach else 3) if before == "negation" else max(reach - 1, 0)
+        out.append((kind if kind in ("insult", "threat") else None, int("target" in kinds), int(reach > 0), int("report" in kinds[:i])))
+    return out
+
+
+def test_composition_equals_all_ways_through_its_parts():
+    for size in range(5):
+        for kinds in itertools.product(KINDS, repeat=size):
+            parts = [readings(kinds, part) for part in (MATCH, TARGETED, NEGATED, REPORTED)]
+            together = [list(zip(*ways, strict=True)) for ways in itertools.product(*parts)]
+            assert readings(kinds) == together == [marks_by_definition(kinds)]
+
+
 def test_learns_insults_from_labels(spark):
     rng = random.Random(5)
     neutral = [f"{a}{b}{c}" for a in "bdgkm" for b in "aeiou" for c in ("rin", "sol", "tek", "nal")]
