@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from simgraph.functions.vectors import is_zero_vector, vector_to_text
 from simgraph.operators import vector_ops as vo
+from simgraph.operators.facets import facets
 from simgraph.plans.graph_jobs import kept_entities
 from simgraph.sources.tables import latest_table, output_dir, read_table, write_table
 
@@ -94,6 +95,11 @@ def vector_bulk_delete_report(spark: SparkSession, root: str) -> DataFrame:
     return requested.join(deleted, "batch_id", "left").select("batch_id", "requested", F.coalesce("deleted", F.lit(0)).cast("long").alias("deleted"))
 
 
+def metadata_facets(spark: SparkSession, root: str) -> DataFrame:
+    """What the stored vectors' metadata can be filtered by: every path and value, with its number of vectors."""
+    return facets(_vectors(spark, root))
+
+
 def orphan_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Stored vectors whose id is no kept entity."""
     return _vectors(spark, root).select("id").join(kept_entities(spark, root).select("id"), "id", "left_anti")
