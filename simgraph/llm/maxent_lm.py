@@ -36,6 +36,8 @@ STRETCH = 8 << 20
 ENDINGS = 4096
 LEVELS = 12
 """Choices above each leaf; there are ``2 ** LEVELS`` leaves."""
+ROW_LEVELS = 4
+"""Choices in a row whose weights of one feature lie side by side."""
 ENDING_LEVELS = 5
 """Upper levels on which the ending of a word decides."""
 HEAD = 1 << 20
@@ -49,7 +51,7 @@ CALM = 4.0
 """Evidence that a weight needs before it moves far."""
 MOST_ODDS = np.float32(50)
 """Log-odds of a choice at most; the product of all choices then stays within a double."""
-TOKENS = 50_000
+TOKENS = 16_000
 """Tokens that are walked down the tree at once."""
 
 END = np.uint64(0xE0D)
@@ -113,11 +115,16 @@ def choices(leaf: np.ndarray, features: list[np.ndarray], base: np.ndarray, weig
     """
     for level in range(LEVELS, 0, -1):
         node = leaf >> level
-        salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        places = [(((f ^ salt) * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64) for f in features]
+        below = (LEVELS - level) % ROW_LEVELS
+        if not below:
+            salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            hashed = (((f ^ salt) * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(64 - WEIGHT_BITS + ROW_LEVELS) for f in features)
+            rows = [h.astype(np.int64) << ROW_LEVELS for h in hashed]
+        within = node & ((1 << below) - 1) | 1 << below
+        places = [row + within for row in rows]
         odds = base[node]
         for at in places:
-            odds = odds + weights[at]
+            odds = odds + weights.take(at)
         yield places, ((leaf >> (level - 1)) & 1).astype(np.float32), np.clip(odds, -MOST_ODDS, MOST_ODDS)
 
 
