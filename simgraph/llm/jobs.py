@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ def _documents(spark: SparkSession, root: str, id: str = "id") -> DataFrame:
 
 
 def pseudonym_key() -> bytes:
-    return os.environ.get(PSEUDONYM_KEY, "not secret").encode()
+    """The secret from the environment, or a new one that nobody knows."""
+    named = os.environ.get(PSEUDONYM_KEY)
+    return named.encode() if named else secrets.token_bytes(32)
 
 
 def vocabulary(path: str | None = None) -> bpe_codec.BytePairs:
