@@ -54,14 +54,25 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     return sorted((int(p.getName()[8:]), ok) for p, ok in zip(names, done, strict=True))
 
 
+def new_version(spark: SparkSession, folder: str, name: str) -> str:
+    """Path of the version after all that lie under ``<folder>/<name>``, complete or not."""
+    versions = _versions(spark, f"{folder}/{name}")
+    return f"{folder}/{name}/version-{versions[-1][0] + 1 if versions else 1:06d}"
+
+
+def latest_version(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Path of the newest version that was written to its end, or None."""
+    done = [n for n, ok in _versions(spark, f"{folder}/{name}") if ok]
+    return f"{folder}/{name}/version-{done[-1]:06d}" if done else None
+
+
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to a new version under ``<folder>/<name>``; return its path.
 
     Earlier versions stay as they are, so a job can run again with the same folder, and
     a run that was stopped while writing leaves nothing that a reader would take.
     """
-    versions = _versions(df.sparkSession, f"{folder}/{name}")
-    path = f"{folder}/{name}/version-{versions[-1][0] + 1 if versions else 1:06d}"
+    path = new_version(df.sparkSession, folder, name)
     writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -71,8 +82,8 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
 
 def latest_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """The newest complete version of a table that :func:`write_table` wrote, or None."""
-    done = [n for n, ok in _versions(spark, f"{folder}/{name}") if ok]
-    return spark.read.parquet(f"{folder}/{name}/version-{done[-1]:06d}") if done else None
+    path = latest_version(spark, folder, name)
+    return spark.read.parquet(path) if path else None
 
 
 def all_versions(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
