@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simgraph.llm.feistel import Permutation
-from simgraph.sources.tables import latest_table, write_table
+from simgraph.sources.tables import latest_table, latest_version, new_version, write_table
 
 LENGTH = 2048
 """Tokens in a sequence."""
@@ -69,7 +69,7 @@ def pack(tokens: DataFrame, end_token: int, largest: int, length: int = LENGTH)
 
 
 def materialise(tokens: DataFrame, folder: str, key: bytes, end_token: int, largest: int, length: int = LENGTH, shard_slots: int = SHARD_SLOTS) -> DataFrame:
-    """Write all tokens in keyed order to ``<folder>/shards``, which must not exist yet.
+    """Write all tokens in keyed order to a new version under ``<folder>/shards``.
 
     Returns one row for each sequence: ``slot``, ``shard``, ``offset`` (bytes) and
     ``n_tokens``.  Packed sequences are stored first, so a lost executor cannot change
@@ -106,15 +106,15 @@ def materialise(tokens: DataFrame, folder: str, key: bytes, end_token: int, larg
         ranges = placed("sequence", "binary").repartitionById(tasks, F.expr(f"cast(shard * {tasks} div {shards} as int)")).sortWithinPartitions("shard", "slot")
         # The text writer puts the bytes of a string out as they are, valid or not.
         records = ranges.select("shard", "sequence").mapInArrow(unpack, "shard long, sequence binary")
-        records.select("shard", F.col("sequence").cast("string")).write.partitionBy("shard").option("lineSep", "\n").text(f"{folder}/shards")
+        records.select("shard", F.col("sequence").cast("string")).write.partitionBy("shard").option("lineSep", "\n").text(new_version(spark, folder, "shards"))
     return placed("n_tokens", "int").select("slot", "shard", F.expr(f"slot % {shard_slots} * {stride}").alias("offset"), "n_tokens")
 
 
 def read_slots(spark: SparkSession, folder: str, largest: int, first: int = 0, length: int = LENGTH, shard_slots: int = SHARD_SLOTS) -> DataFrame:
-    """All slots from ``first`` on, with their token ids; shards before it are not read."""
+    """All slots of the newest complete shards from ``first`` on, with their token ids; shards before it are not read."""
     kind = np.dtype(token_type(largest))
     stride = length * kind.itemsize + 1
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/shards").where(F.col("shard") >= first // shard_slots)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(latest_version(spark, folder, "shards")).where(F.col("shard") >= first // shard_slots)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

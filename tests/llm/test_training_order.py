@@ -29,5 +29,13 @@ def test_round_trip(spark, end, largest):
     assert resumed == {s: t for s, t in slots.items() if s >= 73}
 
 
+def test_a_second_run_in_one_folder_replaces_the_shards(spark):
+    folder, sizes = output_dir(spark, "order"), {"length": 4, "shard_slots": 2}
+    for text in ([1, 2, 3], [7, 8, 9, 10, 11]):
+        materialise(spark.createDataFrame([(bytearray(np.array(text, "<u4").tobytes()), "s", "s")], SCHEMA), folder, b"key", 0, 50, **sizes)
+        tokens = [t for r in read_slots(spark, folder, 50, **sizes).collect() for t in r.tokens]
+        assert sorted(t for t in tokens if t) == text
+
+
 def test_no_tokens(spark):
     assert materialise(spark.createDataFrame([], SCHEMA), output_dir(spark, "order"), b"key", 1, 1).collect() == []
