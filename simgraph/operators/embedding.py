@@ -24,6 +24,8 @@ from simgraph.functions.vectors import is_valid_vector, vector_problem
 from simgraph.sources.tables import all_versions, cut_lineage, write_table
 
 CACHE_KEY = ["model", "content_hash"]
+TEXTS_AT_ONCE = 256
+"""Texts that the embedder gets in one call, so that a task holds few embeddings at a time."""
 
 
 def valid_cache(cache: DataFrame, dim: int = DIM) -> DataFrame:
@@ -34,7 +36,7 @@ def valid_cache(cache: DataFrame, dim: int = DIM) -> DataFrame:
 def embed_keys(keys: DataFrame, embedder: Embedder) -> DataFrame:
     """(model, content_hash, content) -> (model, content_hash, embedding) via ``embedder``.
 
-    The embedder is called once per model per Arrow batch with that batch's texts.
+    The embedder is called with up to :data:`TEXTS_AT_ONCE` texts of one model.
     """
     schema = T.StructType(
         [
@@ -48,12 +50,12 @@ def embed_keys(keys: DataFrame, embedder: Embedder) -> DataFrame:
         for pdf in batches:
             if pdf.empty:
                 continue
-            out = []
             for model, group in pdf.groupby("model", sort=False):
-                vectors = embedder(model, group["content"].tolist())
-                for h, v in zip(group["content_hash"], vectors):
-                    out.append((model, h, None if v is None else [float(x) for x in v]))
-            yield pd.DataFrame(out, columns=["model", "content_hash", "embedding"])
+                for start in range(0, len(group), TEXTS_AT_ONCE):
+                    part = group.iloc[start : start + TEXTS_AT_ONCE]
+                    vectors = embedder(model, part["content"].tolist())
+                    out = [(model, h, None if v is None else [float(x) for x in v]) for h, v in zip(part["content_hash"], vectors)]
+                    yield pd.DataFrame(out, columns=["model", "content_hash", "embedding"])
 
     return keys.select("model", "content_hash", "content").mapInPandas(run, schema)
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark.sql import functions as F
+
 from simgraph.functions.embedders import hashing_embedder
-from simgraph.operators.embedding import decode_responses, embed_texts
+from simgraph.operators.embedding import decode_responses, embed_keys, embed_texts
 
 
 def counting_embedder(spark, dim):
@@ -59,3 +61,10 @@ def test_service_reply_shapes(spark):
     ok, rejects = decode_responses(df, dim=2)
     assert {r.request_id: r.embedding for r in ok.collect()} == {i: [1.0, 2.0] for i in range(5)}
     assert sorted(r.request_id for r in rejects.collect()) == [5, 6, 7, 8, 9, 10, 99]
+
+
+def test_the_embedder_gets_few_texts_at_once(spark):
+    keys = spark.range(0, 600, 1, 1).select(F.lit("m").alias("model"), F.col("id").cast("string").alias("content_hash"), F.col("id").cast("string").alias("content"))
+    sizes = embed_keys(keys, lambda model, texts: [[float(len(texts)), float(t)] for t in texts]).collect()
+    assert sorted(int(r.embedding[1]) for r in sizes) == list(range(600))
+    assert max(r.embedding[0] for r in sizes) <= 256
