@@ -194,3 +194,14 @@ def test_neighbors_by_depth_match_trails(spark):
         (s, d, nodes[-1]) for s, d in pairs for nodes, _ in all_trails(edges, s, d) if not nodes[-1].startswith("type:")
     }
     assert got == want
+
+
+def test_edges_of_a_busy_vertex_are_split_without_loss(spark):
+    ends = [("hub", f"n{i}") for i in range(40)] + [("n1", "n2"), ("n2", "n2")]
+    edges = spark.createDataFrame([(f"e{i}", s, d, "L") for i, (s, d) in enumerate(ends)], "id string, src string, dst string, label string")
+    adj = tr.adjacency(edges)
+    frontier = spark.createDataFrame([("a", "hub"), ("b", "hub"), ("b", "n2"), ("c", "nowhere")], "seed string, v string")
+    busy = tr.busy_parts(adj, most=10)
+    assert [(r.v, r.parts) for r in busy.collect()] == [("hub", 4)]
+    rows = sorted(tr.step_along(frontier, adj, busy).select("seed", "v", "u", "eid").collect())
+    assert rows == sorted(tr.step_along(frontier, adj).select("seed", "v", "u", "eid").collect()) and len(rows) == 83
