@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from simgraph.functions.jsondoc import document_contains
 from simgraph.operators import hybrid as hy
 from simgraph.operators import knn
-from simgraph.operators.knn import nearest, within_distance
+from simgraph.operators.knn import close_pairs, nearest, nearest_others, within_distance
 from simgraph.plans import search_jobs
 
 # Vectors and metadata are made up for the test.
@@ -170,3 +170,37 @@ def test_hits_carry_columns_of_the_candidates(spark, vectors):
     q = spark.createDataFrame([(1, [1.0, 0.0], 2)], "query_id bigint, query_vector array<float>, k int")
     hits = nearest(q, vectors, returning=["metadata", "embedding"]).orderBy("rank").collect()
     assert [(h.id, h.metadata, h.embedding) for h in hits] == [("v1", VECTORS[0][2], [1.0, 0.0]), ("v5", "{}", [2.0, 0.0])]
+
+
+@pytest.fixture(scope="module")
+def alike(spark):
+    """Vectors with exact copies, near copies and zero vectors, made up for the test."""
+    rng = np.random.default_rng(3)
+    base = rng.standard_normal((60, 8))
+    rows = np.concatenate([base, base[:20], base[:20] + 1e-3, np.zeros((3, 8))])
+    return spark.createDataFrame([(f"v{i:03d}", r.tolist()) for i, r in enumerate(rows)], "id string, embedding array<float>").cache()
+
+
+def test_blocks_that_meet_once_find_the_nearest_in_both_directions(alike):
+    queries = alike.select(F.col("id").alias("query_id"), F.col("embedding").alias("query_vector"), F.lit(7).alias("k"), F.col("id").alias("exclude_id"))
+    want = sorted(map(tuple, nearest(queries, alike).collect()), key=lambda r: r[:2])
+    assert len(want) == 7 * alike.count()
+    for limits in ({}, {"max_broadcast_bytes": 100, "block_rows": 20}):
+        assert sorted(map(tuple, nearest_others(alike, 7, **limits).collect()), key=lambda r: r[:2]) == want
+
+
+def test_blocks_that_meet_once_find_all_close_pairs(alike):
+    queries = alike.select(F.col("id").alias("query_id"), F.col("embedding").alias("query_vector"))
+    want = sorted(map(tuple, within_distance(queries, alike, 1e-4).where("query_id < id").collect()))
+    assert len(want) >= 60
+    for limits in ({}, {"max_broadcast_bytes": 100, "block_rows": 20}):
+        assert sorted(map(tuple, close_pairs(alike, 1e-4, **limits).collect())) == want
+
+
+def test_exact_sums_equal_fsum():
+    rng = np.random.default_rng(4)
+    plain = rng.standard_normal((500, 300))
+    spread = plain * 10.0 ** rng.integers(-30, 30, plain.shape)
+    cancelling = np.concatenate([plain, -plain, 1e-20 * plain[:, :1]], axis=1)
+    for terms in (plain, spread, cancelling, np.zeros((3, 5))):
+        assert knn._exact_sums(terms).tolist() == [math.fsum(row) for row in terms.tolist()]
