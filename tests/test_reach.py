@@ -26,6 +26,20 @@ def test_equals_all_trails(spark, busy):
     reach = two_edges_around(spark.createDataFrame(edges, "id string, src string, dst string, label string, props map<string,string>"), seeds, busy)
     assert {r.seed: r.neighbors for r in reach.lists().collect()} == want
     assert {r.seed: r.neighbor_count for r in reach.counts().collect()} == {n: len(v) for n, v in want.items()}
+    pairs = [(a, b) for a in ["n03", "n05", "n21", "alone"] for b in [*nodes, "alone"]]
+    common = {(a, b): len({*want[a]} & {*want[b]}) / (len({*want[a], *want[b]}) or 1) for a, b in pairs}
+    got = reach.jaccard(spark.createDataFrame(pairs, "a string, b string")).collect()
+    assert len(got) == len(pairs) and {(r.a, r.b): r.jaccard for r in got} == pytest.approx(common)
+
+
+def test_members_of_a_type_are_listed_once_for_seeds_near_different_hubs(spark):
+    people = [f"p{i:03}" for i in range(100)]
+    hubs = [f"hub{i % 10}" for i in range(100)]
+    edges = [(f"t{p}", p, "type:a") for p in people] + [(f"h{p}", p, h) for p, h in zip(people, hubs, strict=True)]
+    reach = two_edges_around(spark.createDataFrame(edges, "id string, src string, dst string"), spark.createDataFrame([(p,) for p in people], "seed string"), busy=5)
+    assert {r.neighbor_count for r in reach.counts().collect()} == {100}
+    # The type's members, and each hub once for those next to it.
+    assert reach.members.count() == 100 + 100
 
 
 def test_deep_query_holds_the_direct_neighbours(spark, sf0001):
