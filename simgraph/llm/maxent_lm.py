@@ -20,6 +20,7 @@ the ``HEAD`` most frequent words are shipped to every task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -154,24 +155,26 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, leaf long, n long").groupBy("word").agg(F.min("leaf").alias("leaf"), F.sum("n").alias("n"))
 
 
-def _gradients(texts: DataFrame, base: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and second derivative of the log-likelihood for every weight."""
+def _gradients(texts: DataFrame, base: np.ndarray, weights: np.ndarray, tables: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivative of the log-likelihood for every weight, summed up in so many ``tables`` first."""
     shipped = texts.sparkSession.sparkContext.broadcast((base, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, weights = shipped.value
-        total = np.zeros((2, WEIGHTS))
+        total = np.zeros(WEIGHTS, dtype=np.complex128)
         for batch in slices(batches, most_bytes=STRETCH):
-            tokens, sums = Tokens.of(batch["text"]), np.zeros((2, WEIGHTS), dtype=np.float32)
+            tokens, sums = Tokens.of(batch["text"]), np.zeros(WEIGHTS, dtype=np.complex64)
             for first in range(0, len(tokens.leaf), TOKENS):
                 part = slice(first, first + TOKENS)
                 for places, right, odds in choices(tokens.leaf[part], [f[part] for f in tokens.features], base, weights):
                     p = 1 / (1 + np.exp(-odds))
+                    # As the parts of one complex number, both derivatives are added in one step.
+                    both = np.empty(len(p), dtype=np.complex64)
+                    both.real, both.imag = right - p, p * (1 - p)
                     for at in places:
-                        np.add.at(sums[0], at, right - p)
-                        np.add.at(sums[1], at, p * (1 - p))
+                        np.add.at(sums, at, both)
             total += sums
-        blocks = total.astype(np.float32).reshape(2, -1, BLOCK)
+        blocks = np.stack([total.real, total.imag]).astype(np.float32).reshape(2, -1, BLOCK)
         seen = np.flatnonzero(blocks[1].any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array([blocks[:, b].tobytes() for b in seen], pa.binary())], ["block", "sums"])
 
@@ -180,8 +183,7 @@ def _gradients(texts: DataFrame, base: np.ndarray, weights: np.ndarray) -> tuple
         return pa.table({"block": rows["block"][:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
     out = np.zeros((2, WEIGHTS // BLOCK, BLOCK), dtype=np.float32)
-    # One table of sums for each core, not for each file.
-    parts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "block long, sums binary")
+    parts = texts.coalesce(tables).mapInArrow(run, "block long, sums binary")
     summed = parts.groupBy("block").applyInArrow(add, "block long, sums binary").toArrow()
     for block, sums in zip(summed["block"].to_pylist(), summed["sums"], strict=True):
         out[:, block] = np.frombuffer(sums.as_buffer(), np.float32).reshape(2, BLOCK)
@@ -195,8 +197,10 @@ def train(texts: DataFrame, base: np.ndarray, rounds: int = ROUNDS) -> np.ndarra
     the features of a choice, so steps shrink as evidence grows.
     """
     weights, curve = np.zeros(WEIGHTS, dtype=np.float32), np.zeros(WEIGHTS, dtype=np.float32)
+    # An update reads a share of every partition, so one table of sums serves several; more than cores are of no use.
+    tables = min(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(texts.rdd.getNumPartitions() / rounds) or 1)
     for r in range(rounds):
-        slope, bend = _gradients(texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == r), base, weights)
+        slope, bend = _gradients(texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == r), base, weights, tables)
         curve += bend
         weights = weights + slope / (4 * curve + np.float32(CALM))
     return weights
