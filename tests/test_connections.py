@@ -8,12 +8,14 @@ from itertools import product
 import numpy as np
 import pytest
 
+from simgraph.operators import ranking
 from simgraph.operators.connections import nearest_unconnected, shortest_connections
 from simgraph.operators.graph import Graph
 from simgraph.operators.knn import same_direction
 from simgraph.operators.merge import merge_entities, merge_report
 from simgraph.operators.ranking import entity_ranks
 from simgraph.plans.search_jobs import entity_merge, knn_by_id, link_suggestions, search_explain
+from simgraph.sources.tables import cut_lineage
 
 EDGES = "id string, src string, dst string, label string, props map<string,string>"
 
@@ -85,6 +87,16 @@ def test_ranks_solve_their_equations(spark, seed):
     assert np.abs(np.array([got[a] for a in nodes]) / want - 1).max() < 0.01 and abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_rank_passes_carry_no_ids(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(ranking, "cut_lineage", lambda df: kept.append(df) or cut_lineage(df))
+    edges = [("e1", "a", "b", "L", None), ("e2", "b", "a", "L", None), ("e3", "a", "c", "L", None)]
+    ranks = entity_ranks(spark.createDataFrame([("a",), ("b",), ("c",)], "id string"), spark.createDataFrame(edges, EDGES))
+    assert {r.id for r in ranks.collect()} == {"a", "b", "c"}
+    passes = [df for df in kept if "id" not in df.columns]
+    assert len(passes) > 2 and not [name for df in passes for name, kind in df.dtypes if kind == "string"]
+
+
 def test_ranks_without_edges(spark):
     ids = spark.createDataFrame([("a",), ("b",)], "id string")
     none = spark.createDataFrame([], EDGES)
