@@ -127,6 +127,14 @@ def test_shortest_paths_match_trails(spark):
         assert got == want
 
 
+def test_shortest_paths_that_meet_in_one_type(spark):
+    members = [f"m{i:03}" for i in range(300)]
+    edges = [(f"t{m}", m, "type:T", "HAS_TYPE") for m in members] + [("a", "m007", "end", "R"), ("b", "m003", "end", "R")]
+    pairs = spark.createDataFrame([(m, "end") for m in members], "start_id string, end_id string")
+    got = {r.start_id: r.nodes for r in tr.shortest_paths(spark.createDataFrame(edges, EDGE_SCHEMA), pairs, 5).collect()}
+    assert got == {m: [m, "end"] if m in ("m003", "m007") else [m, "type:T", "m003", "end"] for m in members}
+
+
 @pytest.mark.parametrize("direction", ["both", "out", "in"])
 def test_trails_match_enumeration(spark, direction):
     for verts, edges in GRAPHS[:3]:
