@@ -37,6 +37,21 @@ def test_entity_keep_rules(spark):
     assert reasons == [("", "empty id"), ("", "empty id"), ("e1", "repeat"), ("e1", "repeat"), ("e2", "repeat"), ("type:x", "reserved id")]
 
 
+def test_loading_shuffles_relationships_once(spark, capsys):
+    ents = spark.createDataFrame([("a",), ("b",)], "id string")
+    rows = [("r1", "a", "b", "KNOWS", {}, ts(1)), ("r2", "a", None, "KNOWS", {}, ts(1)), ("r3", "zz", "b", "KNOWS", {}, ts(1))]
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges, rejects, _ = accept_relationships(spark.createDataFrame(rows, REL), ents)
+        edges.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert [r.id for r in edges.collect()] == ["r1"]
+    assert sorted((r.id, r.reason) for r in rejects.collect()) == [("r2", "dangling"), ("r3", "dangling")]
+
+
 def test_relationship_rules(spark):
     ents = spark.createDataFrame([("a",), ("b",)], "id string")
     rows = [
