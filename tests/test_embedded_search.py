@@ -11,6 +11,7 @@ from simgraph.functions.embedders import hashing_embedder
 from simgraph.operators.vector_ops import update_vectors
 from simgraph.plans import embedding_jobs
 from simgraph.plans.graph_jobs import kept_entities
+from simgraph.plans.search_jobs import anchor_vectors
 from simgraph.sources.tables import read_table
 
 MODEL = embedding_jobs.ENTITY_MODEL
@@ -67,3 +68,17 @@ def test_updates_replace_only_what_they_give(spark):
     table, rejects = update_vectors(start, log, dim=2)
     assert sorted(map(tuple, table.collect())) == [("a", [6.0, 7.0], '{"z":2}'), ("b", [2.0, 2.0], "{}")]
     assert [r.seq for r in rejects.collect()] == [4]
+
+
+def test_only_named_vectors_are_shuffled(spark, capsys):
+    stored = spark.createDataFrame([("a", [1.0]), ("b", [2.0]), ("c", [3.0])], "id string, embedding array<float>")
+    asking = spark.createDataFrame([("b",), ("b",), ("zz",), (None,)], "source_id string")
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        named = anchor_vectors(asking, stored)
+        named.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert [tuple(r) for r in named.collect()] == [("b", [2.0])]
